@@ -26,3 +26,31 @@ def bad_feed_date(text: Column | str) -> Column:
     """True when a date is present but is not a feed date (false when absent)."""
     c = F.col(text) if isinstance(text, str) else text
     return c.isNotNull() & feed_timestamp(c).isNull()
+
+
+_MINUTE = 60_000_000
+_HOUR = 3_600_000_000
+_DAY = 86_400_000_000
+
+
+def _floor_micros(ts: Column, step: int) -> Column:
+    micros = F.unix_micros(ts)
+    return micros - F.pmod(micros, F.lit(step))
+
+
+def utc_minute(ts: Column | str) -> Column:
+    """Start of the UTC minute of a timestamp, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_micros(_floor_micros(c, _MINUTE))
+
+
+def utc_hour(ts: Column | str) -> Column:
+    """Start of the UTC hour of a timestamp."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_micros(_floor_micros(c, _HOUR))
+
+
+def utc_day(ts: Column | str) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date((_floor_micros(c, _DAY) / F.lit(_DAY)).cast("int"))

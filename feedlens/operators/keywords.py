@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.text import keyword_of, tokens
 from feedlens.operators.parse import embedded, expanded_urls, post_text
+from feedlens.operators.staging import compute_once
 
 INLINE_KEYWORD_LIMIT = 2000
 
@@ -87,18 +88,16 @@ def match_text(post: Column, retweeted: Column, quoted: Column) -> Column:
 def with_match_tokens(posts: DataFrame, post_col: str = "post") -> DataFrame:
     """Add ``match_tokens`` (distinct tokens matched against keywords)."""
     p = F.col(post_col)
-    staged = (posts.withColumn("_rt", embedded(p["retweeted_status"]))
-              .withColumn("_qt", embedded(p["quoted_status"])))
-    return (staged.withColumn("match_tokens",
-                              F.array_distinct(tokens(match_text(p, F.col("_rt"), F.col("_qt")))))
-            .drop("_rt", "_qt"))
+    staged = compute_once(posts, _rt=embedded(p["retweeted_status"]), _qt=embedded(p["quoted_status"]))
+    text = match_text(p, F.col("_rt"), F.col("_qt"))
+    return compute_once(staged, match_tokens=F.array_distinct(tokens(text))).drop("_rt", "_qt")
 
 
 def track_keywords(posts: DataFrame, keywords: KeywordSet, post_col: str = "post",
                    keep_unmatched: bool = False) -> DataFrame:
     """Add ``matched`` (ascending keywords); drop posts with none unless asked."""
-    out = with_match_tokens(posts, post_col).withColumn("matched", keywords.matched(F.col("match_tokens")))
-    out = out.drop("match_tokens")
+    staged = with_match_tokens(posts, post_col)
+    out = compute_once(staged, matched=keywords.matched(F.col("match_tokens"))).drop("match_tokens")
     return out if keep_unmatched else out.where(F.size("matched") > 0)
 
 

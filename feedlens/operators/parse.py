@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.dates import feed_timestamp
 from feedlens.functions.jsontext import has_key, is_nonempty_object, is_object, nonempty_text, top_level_keys
 from feedlens.functions.text import blank
+from feedlens.operators.staging import compute_once
 from feedlens.schemas import EMBEDDED_POST_SCHEMA, FEED_POST_SCHEMA, JSON_OPTIONS
 
 LINE_KINDS = ("blank", "malformed", "delete", "limit", "post")
@@ -49,12 +50,9 @@ def parse_lines(lines: DataFrame, text_col: str = "data") -> DataFrame:
     rewritten into extra copies of the JSON parse.
     """
     text = F.col(text_col)
-    keys = top_level_keys(text)
-    parsed = F.struct(
-        keys.alias("keys"),
-        F.from_json(text, FEED_POST_SCHEMA, JSON_OPTIONS).alias("post"),
-    )
-    return lines.select("*", F.inline(F.array(parsed))).withColumn("kind", line_kind(text, F.col("keys")))
+    parsed = compute_once(lines, keys=top_level_keys(text),
+                          post=F.from_json(text, FEED_POST_SCHEMA, JSON_OPTIONS))
+    return parsed.withColumn("kind", line_kind(text, F.col("keys")))
 
 
 def feed_posts(lines: DataFrame, text_col: str = "data") -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from feedlens.functions.sentiment import NEGATORS, WEIGHT_SCALE, lexicon_map, score_struct, signed_hits, sum_of
 from feedlens.functions.text import tokens
+from feedlens.operators.staging import compute_once
 
 INLINE_LEXICON_LIMIT = 5000
 
@@ -63,8 +64,8 @@ def score_sentiment(df: DataFrame, text: Column, lexicon: Lexicon, out: str = "s
     With ``hits_col`` the number of lexicon hits is added as well (null for
     null text).
     """
-    staged = (df.withColumn("_sent_tokens", tokens(text))
-              .withColumn("_sent_hits", signed_hits(F.col("_sent_tokens"), lexicon.as_map())))
+    staged = compute_once(df, _sent_tokens=tokens(text))
+    staged = compute_once(staged, _sent_hits=signed_hits(F.col("_sent_tokens"), lexicon.as_map()))
     hits = F.col("_sent_hits")
     n = F.size(hits)
     result = F.when(F.col("_sent_tokens").isNotNull(), score_struct(sum_of(hits), sum_of(hits, True), n))
@@ -165,6 +166,7 @@ def score_with_model(df: DataFrame, text: Column, factory: Callable[[], Model],
             pairs = _score_batch(model, values)
             yield pd.DataFrame({"score": [p[0] for p in pairs], "magnitude": [p[1] for p in pairs]})
 
+    _ship_by_value()
     udf = F.pandas_udf(run, SENTIMENT_TYPE).asNondeterministic()
     staged = df.withColumn("_model_out", udf(text))
     result = F.when(F.col("_model_out")["score"].isNotNull() & F.col("_model_out")["magnitude"].isNotNull(),
@@ -172,6 +174,16 @@ def score_with_model(df: DataFrame, text: Column, factory: Callable[[], Model],
     return staged.withColumn(out, result).drop("_model_out")
 
 
+def _ship_by_value() -> None:
+    """Serialise this package's functions with the UDF itself, so Python
+    workers need no copy of the package installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["feedlens"])
+
+
 class LexiconModel:
     """A plain-Python lexicon scorer with the same rules as the Spark scorer.
 

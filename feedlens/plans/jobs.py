@@ -25,6 +25,7 @@ from feedlens.operators.filters import extended_ok, language_ok, original_ok
 from feedlens.operators.keywords import KeywordSet, track_keywords
 from feedlens.operators.parse import parse_lines
 from feedlens.operators.records import fill_defaults, project_schema, shape_rows, unparseable_dates
+from feedlens.operators.staging import compute_once
 from feedlens.operators.scoring import Lexicon, drop_on_failure, neutral_on_failure, score_sentiment
 from feedlens.operators.windows import assign_window
 from feedlens.schemas import JSON_OPTIONS, ORIGINALITY_FIELDS, SCORED_TABLE_FIELDS, TYPED_POST_SCHEMA, struct_from_fields
@@ -73,8 +74,7 @@ def parse_with_fields(messages: DataFrame, fields: list[dict[str, Any]], text_co
         if extra.name not in schema.fieldNames():
             schema = schema.add(extra)
     text = F.col(text_col)
-    parsed = F.struct(top_level_keys(text).alias("keys"), F.from_json(text, schema, JSON_OPTIONS).alias("post"))
-    return messages.select("*", F.inline(F.array(parsed)))
+    return compute_once(messages, keys=top_level_keys(text), post=F.from_json(text, schema, JSON_OPTIONS))
 
 
 def schema_rows(parsed: DataFrame, lexicon: Lexicon, fields: list[dict[str, Any]] = SCORED_TABLE_FIELDS,
@@ -119,7 +119,7 @@ def bind_typed(messages: DataFrame, text_col: str = "value") -> DataFrame:
     for a declared field, binds to null.
     """
     raw = F.from_json(F.col(text_col), TYPED_POST_SCHEMA, JSON_OPTIONS)
-    staged = messages.select("*", F.inline(F.array(F.struct(raw.alias("post")))))
+    staged = compute_once(messages, post=raw)
     ok = F.col("post").isNotNull() & F.col("post")["_corrupt_record"].isNull()
     return staged.withColumn("post", F.when(ok, F.col("post").dropFields("_corrupt_record")))
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlens.functions.dates import utc_day
 from feedlens.operators.records import to_epoch_seconds
 from feedlens.schemas import SCORED_SCHEMA
 
@@ -139,7 +140,7 @@ def archive_by_day(scored: DataFrame, path: str, time_col: str = "created_at") -
     each task writes few day folders; the rebalance hint lets adaptive
     execution split a day that holds a large share of the rows.
     """
-    with_day = scored.withColumn("day", F.to_date(F.col(time_col)))
+    with_day = scored.withColumn("day", utc_day(F.col(time_col)))
     (with_day.hint("rebalance", "day")
      .write.mode("overwrite").partitionBy("day").parquet(path))
 

@@ -16,12 +16,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer splits than cores.
+
+    Raw JSON tables are CPU-bound to parse.  A large table already has far
+    more splits than cores and is returned unchanged, with no shuffle; a
+    small one (a single row group) would otherwise be parsed by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "feed_lines")
+    return spread(read_table(spark, tables_dir, "feed_lines"))
 
 
 def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "topic_messages")
+    return spread(read_table(spark, tables_dir, "topic_messages"))
 
 
 def scored_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
