@@ -168,3 +168,90 @@ def close(a, b):
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
     return a == b
+
+
+# ------------------------------------------------------------------ feed reports
+
+from collections import Counter, defaultdict  # noqa: E402
+from datetime import timedelta  # noqa: E402
+from urllib.parse import urlsplit  # noqa: E402
+
+import pyarrow.parquet as pq  # noqa: E402
+
+
+def naive(ts):
+    return None if ts is None else ts.astimezone(timezone.utc).replace(tzinfo=None)
+
+
+def read_rows(folder, name):
+    rows = pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+    for r in rows:
+        for k, v in list(r.items()):
+            if isinstance(v, datetime):
+                r[k] = naive(v)
+    return rows
+
+
+def feed_posts(folder):
+    out = []
+    for r in read_rows(folder, "feed_lines"):
+        obj = load_object(r["data"])
+        if is_post(obj):
+            out.append((r, obj))
+    return out
+
+
+def nonempty(v):
+    return v is not None and v != ""
+
+
+def kind(obj):
+    rt = obj.get("retweeted_status")
+    if isinstance(rt, dict) and rt:
+        return "retweet"
+    if nonempty(obj.get("in_reply_to_status_id_str")) or nonempty(obj.get("in_reply_to_user_id_str")):
+        return "reply"
+    if isinstance(obj.get("quoted_status"), dict):
+        return "quote"
+    return "original"
+
+
+def full_text(obj):
+    ext = obj.get("extended_tweet")
+    return ext.get("full_text") if isinstance(ext, dict) else None
+
+
+def user_of(obj):
+    u = obj.get("user")
+    return u if isinstance(u, dict) else {}
+
+
+def hour(dt):
+    return dt.replace(minute=0, second=0, microsecond=0)
+
+
+def minute(dt):
+    return dt.replace(second=0, microsecond=0)
+
+
+def host_of(url):
+    if not isinstance(url, str):
+        return None
+    try:
+        h = urlsplit(url).hostname
+    except ValueError:
+        return None
+    return h or None
+
+
+def line_kind(data):
+    if data is None or data.strip() == "" and all(c in " \t\n\r\f\v" for c in data):
+        return "blank"
+    obj = load_object(data)
+    if obj is None:
+        return "malformed"
+    if "delete" in obj:
+        return "delete"
+    if "limit" in obj:
+        return "limit"
+    return "post"
