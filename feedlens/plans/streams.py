@@ -84,4 +84,4 @@ def sentiment_by_minute_stream(spark: SparkSession, tables_dir: str) -> DataFram
     summary = f"{run}/summary"
     jobs.start_minute_summary(messages, lexicon, summary, f"{run}/checkpoint")
     jobs.close_open_windows(spark, typed_rows_from_topic(spark, tables_dir), summary)
-    return spark.read.parquet(summary)
+    return jobs.read_minute_summary(spark, summary)

@@ -114,23 +114,40 @@ def minute_summary(rows: DataFrame, watermark: str = "10 minutes", duration: str
 def start_minute_summary(messages: DataFrame, lexicon: Lexicon, summary_path: str, checkpoint: str,
                          watermark: str = "10 minutes", text_col: str = "value"):
     """Typed rows summarised per one-minute window; each window is appended
-    once, when the watermark passes its end, and never revised."""
+    once, when the watermark passes its end, and never revised.
+
+    The stream writes ``<summary_path>/emitted`` through the file sink; read
+    the summary with :func:`read_minute_summary`.
+    """
     rows = typed_job(messages, lexicon, text_col=text_col, window=None)
     writer = minute_summary(rows, watermark).writeStream.outputMode("append").format("parquet") \
-        .option("path", summary_path)
+        .option("path", f"{summary_path}/emitted")
     return run_until_caught_up(writer, checkpoint)
 
 
 def close_open_windows(spark: SparkSession, rows: DataFrame, summary_path: str) -> None:
-    """At the end of a bounded replay, append the windows the watermark has
-    not closed yet.
+    """At the end of a bounded replay, add the windows the watermark has not
+    closed yet.
 
-    ``rows`` are the summarised rows read as a batch.  Windows already in
-    the summary are left as they are; the rest are computed from all rows.
+    ``rows`` are the summarised rows read as a batch.  Windows already
+    emitted are left as they are; the rest are computed from all rows and
+    written to ``<summary_path>/closed`` (a folder of its own, because
+    readers of a file-sink folder only see the files its log committed).
     """
-    emitted = spark.read.parquet(summary_path).select("window_start")
+    emitted = spark.read.parquet(f"{summary_path}/emitted").select("window_start")
     batch = minute_summary_batch(rows)
-    batch.join(emitted, "window_start", "left_anti").write.mode("append").parquet(summary_path)
+    batch.join(emitted, "window_start", "left_anti").write.mode("overwrite").parquet(f"{summary_path}/closed")
+
+
+def read_minute_summary(spark: SparkSession, summary_path: str) -> DataFrame:
+    """The per-minute summary: windows the stream emitted plus those closed
+    at the end of a bounded replay."""
+    emitted = spark.read.parquet(f"{summary_path}/emitted")
+    try:
+        closed = spark.read.schema(emitted.schema).parquet(f"{summary_path}/closed")
+    except Exception:
+        return emitted
+    return emitted.unionByName(closed)
 
 
 def minute_summary_batch(rows: DataFrame, duration: str = "1 minute") -> DataFrame:
