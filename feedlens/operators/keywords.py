@@ -48,11 +48,10 @@ class KeywordSet:
 
     @classmethod
     def from_terms(cls, tracked_terms: DataFrame, limit: int = INLINE_KEYWORD_LIMIT) -> "KeywordSet":
-        table = keyword_table(tracked_terms)
-        n = table.count()
-        if n > limit:
-            raise ValueError(f"{n} keywords exceed the inline limit {limit}; use match_by_join")
-        rows = sorted(table.collect(), key=lambda r: r["keyword"])
+        rows = keyword_table(tracked_terms).limit(limit + 1).collect()
+        if len(rows) > limit:
+            raise ValueError(f"more than {limit} keywords; use match_by_join")
+        rows = sorted(rows, key=lambda r: r["keyword"])
         return cls(tuple((r["keyword"], tuple(r["tokens"])) for r in rows))
 
     @property

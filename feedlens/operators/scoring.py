@@ -45,10 +45,10 @@ class Lexicon:
         """Collect a ``(word, weight)`` table after checking its size."""
         words = table.select(F.lower(F.trim("word")).alias("word"), "weight").where(
             F.col("word").isNotNull() & F.col("weight").isNotNull())
-        n = words.count()
-        if n > limit:
-            raise ValueError(f"lexicon of {n} words exceeds the inline limit {limit}; use score_by_join")
-        return cls(tuple(sorted((r["word"], int(r["weight"])) for r in words.collect())))
+        rows = words.limit(limit + 1).collect()
+        if len(rows) > limit:
+            raise ValueError(f"lexicon of more than {limit} words; use score_by_join")
+        return cls(tuple(sorted((r["word"], int(r["weight"])) for r in rows)))
 
     def as_map(self) -> Column:
         return lexicon_map(self.entries)

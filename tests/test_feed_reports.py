@@ -331,3 +331,33 @@ def test_reply_thread_roots(spark, scale):
             cur, depth = None, None
         exp.append((node, cur, depth))
     check(exp, threads.reply_thread_roots(spark, f))
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_lexicon_label_agreement(spark, scale):
+    from feedlens.plans import learning
+
+    f = data_dir(scale)
+    lex = _lex(f)
+    once = {}
+    for r in pm.read_rows(f, "sentiment_labels"):
+        once.setdefault(r["label_id"], r)
+    votes = defaultdict(Counter)
+    for r in once.values():
+        label = (r["label"] or "").strip().lower()
+        if label in ("positive", "negative", "neutral"):
+            votes[r["id_str"]][label] += 1
+    texts = {}
+    for r, o in pm.feed_posts(f):
+        if o.get("id_str") is not None and pm.full_text(o) is not None:
+            texts[o["id_str"]] = pm.full_text(o)
+    c = Counter()
+    for i, v in votes.items():
+        top = v.most_common()
+        if len(top) > 1 and top[0][1] == top[1][1]:
+            continue
+        if i not in texts:
+            continue
+        s = pm.lexicon_score(texts[i], lex)[0]
+        c[(top[0][0], "positive" if s > 0 else "negative" if s < 0 else "neutral")] += 1
+    check([k + (n,) for k, n in c.items()], learning.lexicon_label_agreement(spark, f))
