@@ -30,6 +30,9 @@ from feedlens.operators.staging import compute_once
 
 INLINE_KEYWORD_LIMIT = 2000
 
+# Post fields the match reads (for narrowing the post parse).
+MATCH_FIELDS = ["text", "extended_tweet", "entities.urls", "retweeted_status", "quoted_status"]
+
 
 def keyword_table(tracked_terms: DataFrame) -> DataFrame:
     """Distinct keywords of the active phrases, with their token arrays."""

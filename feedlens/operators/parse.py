@@ -21,7 +21,7 @@ from feedlens.functions.dates import feed_timestamp
 from feedlens.functions.jsontext import has_key, is_nonempty_object, is_object, nonempty_text, top_level_keys
 from feedlens.functions.text import blank
 from feedlens.operators.staging import compute_once
-from feedlens.schemas import EMBEDDED_POST_SCHEMA, FEED_POST_SCHEMA, JSON_OPTIONS
+from feedlens.schemas import EMBEDDED_POST_SCHEMA, FEED_POST_SCHEMA, JSON_OPTIONS, prune_schema
 
 LINE_KINDS = ("blank", "malformed", "delete", "limit", "post")
 
@@ -42,22 +42,23 @@ def classify_lines(lines: DataFrame, text_col: str = "data") -> DataFrame:
     return with_keys.withColumn("kind", line_kind(text, F.col("keys")))
 
 
-def parse_lines(lines: DataFrame, text_col: str = "data") -> DataFrame:
+def parse_lines(lines: DataFrame, text_col: str = "data", fields: list[str] | None = None) -> DataFrame:
     """Classify raw lines and bind each JSON object to the feed post schema.
 
-    Adds ``keys``, ``kind`` and ``post``.  The parse sits behind a one-row
+    Adds ``keys``, ``kind`` and ``post``.  ``fields`` (dotted paths) narrows
+    the parse to what the caller reads.  The parse sits behind a one-row
     generator so that later filters on ``kind`` or on post fields are not
     rewritten into extra copies of the JSON parse.
     """
     text = F.col(text_col)
-    parsed = compute_once(lines, keys=top_level_keys(text),
-                          post=F.from_json(text, FEED_POST_SCHEMA, JSON_OPTIONS))
+    schema = prune_schema(FEED_POST_SCHEMA, fields) if fields else FEED_POST_SCHEMA
+    parsed = compute_once(lines, keys=top_level_keys(text), post=F.from_json(text, schema, JSON_OPTIONS))
     return parsed.withColumn("kind", line_kind(text, F.col("keys")))
 
 
-def feed_posts(lines: DataFrame, text_col: str = "data") -> DataFrame:
+def feed_posts(lines: DataFrame, text_col: str = "data", fields: list[str] | None = None) -> DataFrame:
     """Lines that are posts (JSON objects other than notices), parsed."""
-    return parse_lines(lines, text_col).where(F.col("kind") == "post")
+    return parse_lines(lines, text_col, fields).where(F.col("kind") == "post")
 
 
 def post_text(post: Column) -> Column:

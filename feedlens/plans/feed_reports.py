@@ -15,7 +15,7 @@ from feedlens.functions.dates import feed_timestamp, utc_day, utc_hour, utc_minu
 from feedlens.functions.jsontext import is_nonempty_object
 from feedlens.operators.aggregate import counts_by_label, summarize_sentiment, top_k_per_group
 from feedlens.operators.filters import extended_ok, language_ok
-from feedlens.operators.keywords import track_keywords
+from feedlens.operators.keywords import MATCH_FIELDS, track_keywords
 from feedlens.operators.parse import (embedded, expanded_urls, feed_posts, parse_lines, post_kind, post_text)
 from feedlens.operators.scoring import neutral_on_failure, score_sentiment
 from feedlens.plans.common import load_keywords, load_lexicon
@@ -24,8 +24,9 @@ from feedlens.schemas import SCORED_TABLE_FIELDS
 from feedlens.sources import tables
 
 
-def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed_posts(tables.feed_lines(spark, tables_dir))
+def _posts(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
+    """Feed posts parsed for ``fields`` (dotted paths; all fields when none)."""
+    return feed_posts(tables.feed_lines(spark, tables_dir), fields=list(fields) or None)
 
 
 # ----------------------------------------------------------------- per post
@@ -33,13 +34,13 @@ def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def match_tracked_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag each feed post with the tracked keywords it matches (text, links
     and embedded posts); posts with no match are left out."""
-    tagged = track_keywords(_posts(spark, tables_dir), load_keywords(spark, tables_dir))
+    tagged = _tagged_posts(spark, tables_dir, "id_str")
     return tagged.select("line_id", F.col("post")["id_str"].alias("id_str"), "matched")
 
 
 def lexicon_sentiment_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lexicon score of every feed post's long text; null without one."""
-    posts = _posts(spark, tables_dir)
+    posts = _posts(spark, tables_dir, "id_str", "extended_tweet.full_text")
     scored = score_sentiment(posts, F.col("post")["extended_tweet"]["full_text"],
                              load_lexicon(spark, tables_dir), hits_col="n_hits")
     return scored.select("line_id", F.col("post")["id_str"].alias("id_str"),
@@ -80,7 +81,7 @@ def id_consistency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts whose numeric id disagrees with ``id_str``; ``diff`` is the exact
     64-bit difference, null when ``id_str`` is not a 64-bit decimal."""
     p = F.col("post")
-    ids = _posts(spark, tables_dir).select("line_id", p["id_str"].alias("id_str"), p["id"].alias("id"))
+    ids = _posts(spark, tables_dir, "id", "id_str").select("line_id", p["id_str"].alias("id_str"), p["id"].alias("id"))
     digits = F.regexp_like(F.col("id_str"), F.lit("^[0-9]+$"))
     value = F.when(digits, F.expr("try_cast(id_str as bigint)"))
     consistent = F.coalesce(digits & (value == F.col("id")), F.lit(False))
@@ -98,7 +99,7 @@ LINE_KINDS = ("blank", "malformed", "delete", "limit", "post")
 def ingest_gate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed lines counted by why the ingest gate kept or dropped them; all
     seven outcomes are listed, zeros included."""
-    lines = parse_lines(tables.feed_lines(spark, tables_dir))
+    lines = parse_lines(tables.feed_lines(spark, tables_dir), fields=MATCH_FIELDS + ["lang"])
     tagged = track_keywords(lines, load_keywords(spark, tables_dir), keep_unmatched=True)
     kind = F.col("kind")
     outcome = (F.when(kind == "blank", F.lit("blank"))
@@ -114,7 +115,7 @@ def ingest_gate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_lines_by_minute_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per UTC arrival minute and kind; undelivered counts from limit
     notices."""
-    lines = parse_lines(tables.feed_lines(spark, tables_dir))
+    lines = parse_lines(tables.feed_lines(spark, tables_dir), fields=["limit.track"])
     track = F.when(F.col("kind") == "limit", F.coalesce(F.col("post")["limit"]["track"], F.lit(0)))
     return (lines.groupBy(utc_minute("received_at").alias("minute_start"), "kind")
             .agg(F.count(F.lit(1)).alias("n_lines"),
@@ -123,14 +124,16 @@ def feed_lines_by_minute_kind(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # ----------------------------------------------------------------- keyword reports
 
-def _tagged_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return track_keywords(_posts(spark, tables_dir), load_keywords(spark, tables_dir))
+def _tagged_posts(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
+    """Feed posts with their ``matched`` keywords (posts matching none dropped)."""
+    posts = _posts(spark, tables_dir, *MATCH_FIELDS, *fields)
+    return track_keywords(posts, load_keywords(spark, tables_dir))
 
 
 def approx_distinct_authors_by_keyword_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct authors per keyword and UTC day (HyperLogLog++
     with 1% relative standard deviation, near-exact for small counts)."""
-    tagged = _tagged_posts(spark, tables_dir)
+    tagged = _tagged_posts(spark, tables_dir, "user.id")
     per_kw = tagged.select(utc_day("received_at").alias("day"), F.explode("matched").alias("keyword"),
                            F.col("post")["user"]["id"].alias("user_id"))
     return per_kw.groupBy("day", "keyword").agg(
@@ -139,7 +142,7 @@ def approx_distinct_authors_by_keyword_day(spark: SparkSession, tables_dir: str)
 
 def keyword_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, distinct posts and distinct authors per keyword and UTC hour."""
-    tagged = _tagged_posts(spark, tables_dir)
+    tagged = _tagged_posts(spark, tables_dir, "id_str", "user.id")
     per_kw = tagged.select(utc_hour("received_at").alias("hour_start"), F.explode("matched").alias("keyword"),
                            F.col("post")["id_str"].alias("id_str"), F.col("post")["user"]["id"].alias("user_id"))
     return per_kw.groupBy("hour_start", "keyword").agg(
@@ -153,7 +156,7 @@ def keyword_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     Pairs come from each post's own (small, sorted) keyword list, so the
     work per post is bounded by the keyword configuration.
     """
-    tagged = _tagged_posts(spark, tables_dir).where(F.size("matched") > 1)
+    tagged = _tagged_posts(spark, tables_dir, "id_str").where(F.size("matched") > 1)
     m = F.col("matched")
     pairs = F.flatten(F.transform(
         m, lambda a, i: F.transform(F.slice(m, i + 2, F.size(m)),
@@ -182,7 +185,7 @@ def daily_keyword_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lexicon_hit_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of English feed posts with long text that the lexicon can score."""
-    posts = _posts(spark, tables_dir)
+    posts = _posts(spark, tables_dir, "lang", "extended_tweet.full_text")
     full = F.col("post")["extended_tweet"]["full_text"]
     english = posts.where(language_ok(F.col("post")["lang"]) & full.isNotNull())
     scored = score_sentiment(english, full, load_lexicon(spark, tables_dir), hits_col="n_hits")
@@ -195,7 +198,7 @@ def lexicon_hit_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def url_domain_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines linking to each host per UTC day (own links, each host once per line)."""
-    posts = _posts(spark, tables_dir)
+    posts = _posts(spark, tables_dir, "entities.urls", "extended_tweet.entities.urls")
     hosts = F.transform(expanded_urls(F.col("post")), lambda u: F.lower(F.try_parse_url(u, F.lit("HOST"))))
     distinct_hosts = F.array_distinct(F.filter(hosts, lambda h: h.isNotNull() & (h != "")))
     per_host = posts.select(utc_day("received_at").alias("day"), F.explode(distinct_hosts).alias("host"))
@@ -209,7 +212,8 @@ def top_hashtags_daily(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
                     F.coalesce(p["extended_tweet"]["entities"]["hashtags"], F.array()))
     names = F.transform(tags, lambda h: F.replace(F.lower(h["text"]), F.lit("#"), F.lit("")))
     distinct_names = F.array_distinct(F.filter(names, lambda h: h.isNotNull() & (h != "")))
-    per_tag = _posts(spark, tables_dir).select(utc_day("received_at").alias("day"),
+    per_tag = _posts(spark, tables_dir, "entities.hashtags", "extended_tweet.entities.hashtags").select(
+        utc_day("received_at").alias("day"),
                                                F.explode(distinct_names).alias("hashtag"))
     counts = per_tag.groupBy("day", "hashtag").agg(F.count(F.lit(1)).alias("n_posts"))
     ranked = top_k_per_group(counts, ["day"], [F.col("n_posts").desc(), F.col("hashtag")], k)
@@ -218,7 +222,7 @@ def top_hashtags_daily(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
 
 def language_mix_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of feed posts per language per UTC day."""
-    counts = (_posts(spark, tables_dir)
+    counts = (_posts(spark, tables_dir, "lang")
               .groupBy(utc_day("received_at").alias("day"), F.col("post")["lang"].alias("lang"))
               .agg(F.count(F.lit(1)).alias("n_posts")))
     total = F.sum("n_posts").over(Window.partitionBy("day"))
@@ -230,7 +234,7 @@ def language_mix_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_accounts_daily(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most active authors per UTC day, with their latest screen name."""
     p = F.col("post")
-    rows = _posts(spark, tables_dir).where(p["user"]["id"].isNotNull()).select(
+    rows = _posts(spark, tables_dir, "user.id", "user.screen_name").where(p["user"]["id"].isNotNull()).select(
         utc_day("received_at").alias("day"), p["user"]["id"].alias("user_id"),
         p["user"]["screen_name"].alias("screen_name"), "line_id")
     counts = rows.groupBy("day", "user_id").agg(
@@ -242,7 +246,7 @@ def top_accounts_daily(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
 
 def new_authors_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Authors posting each UTC day, and how many of them appear for the first time."""
-    pairs = (_posts(spark, tables_dir).where(F.col("post")["user"]["id"].isNotNull())
+    pairs = (_posts(spark, tables_dir, "user.id").where(F.col("post")["user"]["id"].isNotNull())
              .select(F.col("post")["user"]["id"].alias("user_id"), utc_day("received_at").alias("day"))
              .distinct())
     first = F.min("day").over(Window.partitionBy("user_id"))
@@ -255,7 +259,7 @@ def latest_user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current profile per author, from the author's latest post."""
     p = F.col("post")
     u = p["user"]
-    rows = _posts(spark, tables_dir).where(u["id"].isNotNull()).select(
+    rows = _posts(spark, tables_dir, "user").where(u["id"].isNotNull()).select(
         u["id"].alias("user_id"), "received_at", "line_id",
         F.struct(u["name"].alias("name"), u["screen_name"].alias("screen_name"),
                  u["verified"].alias("verified"), u["followers_count"].alias("followers_count"),
@@ -270,7 +274,7 @@ def latest_user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts delivered more than once, with the spread of their arrivals."""
     p = F.col("post")
-    rows = _posts(spark, tables_dir).where(p["id_str"].isNotNull())
+    rows = _posts(spark, tables_dir, "id_str").where(p["id_str"].isNotNull())
     grouped = rows.groupBy(p["id_str"].alias("id_str")).agg(
         F.count(F.lit(1)).alias("n_lines"), F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
@@ -281,7 +285,8 @@ def duplicate_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame
 def most_retweeted_posts(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` posts the feed retweets most (distinct retweets), over the span."""
     p = F.col("post")
-    retweets = _posts(spark, tables_dir).where(is_nonempty_object(p["retweeted_status"])).select(
+    retweets = _posts(spark, tables_dir, "id_str", "retweeted_status").where(
+        is_nonempty_object(p["retweeted_status"])).select(
         p["id_str"].alias("retweet_id"), embedded(p["retweeted_status"]).alias("rt"))
     per_post = (retweets.where(F.col("rt")["id_str"].isNotNull())
                 .groupBy(F.col("rt")["id_str"].alias("id_str"))

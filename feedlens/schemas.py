@@ -1,9 +1,9 @@
 """Declared schemas: input tables, parse schemas for posts, and the scored table.
 
 No reader in this library infers a schema.  Posts arrive as JSON text, so
-each job parses them with a declared ``StructType``; Catalyst prunes the
-fields a query does not use out of ``from_json`` (``OptimizeJsonExprs``),
-so one wide parse schema serves every report.
+each job parses them with a declared ``StructType``.  Reports that read only
+a few fields pass their dotted paths (:func:`prune_schema`) so the parse
+binds nothing else.
 """
 
 from __future__ import annotations
@@ -243,3 +243,25 @@ ORIGINALITY_FIELDS = T.StructType([
 ])
 
 JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+
+
+def prune_schema(schema: T.StructType, paths: list[str]) -> T.StructType:
+    """The part of ``schema`` holding the dotted ``paths`` (a path to a struct
+    keeps all of it).  A narrower parse schema lets the JSON reader skip the
+    values a report does not use."""
+    wanted: dict[str, list[str]] = {}
+    for path in paths:
+        head, _, rest = path.partition(".")
+        wanted.setdefault(head, [])
+        if rest:
+            wanted[head].append(rest)
+    fields = []
+    for f in schema.fields:
+        if f.name not in wanted:
+            continue
+        sub = wanted[f.name]
+        if sub and isinstance(f.dataType, T.StructType) and all(sub):
+            fields.append(T.StructField(f.name, prune_schema(f.dataType, sub), f.nullable))
+        else:
+            fields.append(f)
+    return T.StructType(fields)
