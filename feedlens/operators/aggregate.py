@@ -49,3 +49,31 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     w = Window.partitionBy(*group).orderBy(*order)
     ranked = df.withColumn(rank_name, F.row_number().over(w))
     return ranked.where(F.col(rank_name) <= k)
+
+
+def sentiment_by_window(df: DataFrame, duration: str = "1 minute", by: Sequence[Column | str] = (),
+                        watermark: str | None = None, time_col: str = "created_at",
+                        sentiment: str = "sentiment") -> DataFrame:
+    """Post count and sentiment mix per tumbling window of ``time_col`` (and
+    ``by`` keys), for batch or streaming input.
+
+    With a ``watermark`` the aggregation keeps state only for open windows and,
+    in append mode, emits each window once when the watermark passes it.
+    Rows with a null time are left out.
+    """
+    rows = df.where(F.col(time_col).isNotNull())
+    if watermark:
+        rows = rows.withWatermark(time_col, watermark)
+    s = F.col(sentiment)
+    grouped = rows.groupBy(F.window(F.col(time_col), duration).alias("_w"), *by).agg(
+        *sentiment_measures(s["score"], s["magnitude"]))
+    keys = [c for c in grouped.columns if c not in ("_w", "n_posts", "n_positive", "n_negative", "n_neutral",
+                                                    "avg_score", "avg_magnitude")]
+    return grouped.select(F.col("_w")["start"].alias("window_start"), F.col("_w")["end"].alias("window_end"),
+                          *keys, "n_posts", "n_positive", "n_negative", "n_neutral", "avg_score", "avg_magnitude")
+
+
+def outcome_counts(df: DataFrame, outcome: Column, outcomes: Sequence[str]) -> DataFrame:
+    """``(outcome, n)`` for every name in ``outcomes``, zeros included; the
+    counts sum to the number of rows of ``df`` when every row has an outcome."""
+    return counts_by_label(df, outcome, outcomes, "outcome", "n")

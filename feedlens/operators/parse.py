@@ -56,6 +56,24 @@ def parse_lines(lines: DataFrame, text_col: str = "data", fields: list[str] | No
     return parsed.withColumn("kind", line_kind(text, F.col("keys")))
 
 
+def parse_dynamic(df: DataFrame, text_col: str = "value", on_error: str = "drop", out: str = "doc") -> DataFrame:
+    """Parse JSON text without a schema into a ``VARIANT`` column ``out``.
+
+    Fields are then read with ``variant_get``/``try_variant_get``.
+    ``on_error``: ``'fail'`` raises on the first bad document, ``'null'``
+    keeps the row with a null ``out`` and ``'drop'`` removes it.
+    """
+    text = F.col(text_col)
+    if on_error == "fail":
+        return df.withColumn(out, F.parse_json(text))
+    parsed = compute_once(df, **{out: F.try_parse_json(text)})
+    if on_error == "null":
+        return parsed
+    if on_error == "drop":
+        return parsed.where(F.col(out).isNotNull())
+    raise ValueError("on_error must be 'fail', 'null' or 'drop'")
+
+
 def feed_posts(lines: DataFrame, text_col: str = "data", fields: list[str] | None = None) -> DataFrame:
     """Lines that are posts (JSON objects other than notices), parsed."""
     return parse_lines(lines, text_col, fields).where(F.col("kind") == "post")

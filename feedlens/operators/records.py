@@ -57,6 +57,18 @@ def unparseable_dates(parsed: str, fields: list[dict[str, Any]]) -> Column:
     return cond
 
 
+def normalize_timestamps(df: DataFrame, parsed: str, fields: list[dict[str, Any]]) -> DataFrame:
+    """Drop rows whose TIMESTAMP fields hold a date that is present but not a
+    feed date; :func:`project_schema` then converts the rest to UTC."""
+    return df.where(~unparseable_dates(parsed, fields))
+
+
+def format_timestamp_text(ts: Column) -> Column:
+    """A timestamp as ``YYYY-MM-DD HH:MM:SS`` text of its UTC wall clock,
+    whatever the session time zone."""
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
+
+
 def fill_defaults(df: DataFrame) -> DataFrame:
     """Missing or null counters become 0 and a missing ``verified`` false."""
     out = df

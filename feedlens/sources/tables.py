@@ -23,8 +23,13 @@ def spread(df: DataFrame) -> DataFrame:
     more splits than cores and is returned unchanged, with no shuffle; a
     small one (a single row group) would otherwise be parsed by one task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores)
 

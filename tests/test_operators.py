@@ -93,3 +93,31 @@ def test_python_lexicon_model_agrees_with_spark_scorer(spark):
         else:
             assert abs(r.sentiment.score - p[0]) < 1e-12 and abs(r.sentiment.magnitude - p[1]) < 1e-12
     assert Counter(x is None for x in py)[False] > 0
+
+
+def test_named_operators_of_the_inventory(spark):
+    import os
+    import tempfile
+
+    from feedlens.operators.aggregate import sentiment_by_window
+    from feedlens.operators.parse import parse_dynamic
+    from feedlens.operators.records import format_timestamp_text
+    from feedlens.sources.sinks import publish_raw
+
+    # Made-up documents: one good, one broken.
+    df = spark.createDataFrame([('{"a": {"b": 5}}',), ('{"a": ',)], "value string")
+    assert parse_dynamic(df).count() == 1
+    assert parse_dynamic(df, on_error="null").count() == 2
+    got = parse_dynamic(df).select(F.try_variant_get("doc", "$.a.b", "int").alias("b")).first()["b"]
+    assert got == 5
+
+    scored = tables.scored_posts(spark, data_dir("odd"))
+    by_day = sentiment_by_window(scored, "1 day").collect()
+    assert sum(r.n_posts for r in by_day) == scored.where(F.col("created_at").isNotNull()).count()
+
+    out = os.path.join(tempfile.mkdtemp(), "topic")
+    publish_raw(spark.range(1200).select(F.col("id").cast("string").alias("value")).coalesce(1), out)
+    assert len([f for f in os.listdir(out) if f.startswith("part-")]) == 3
+
+    ts = spark.createDataFrame([("2026-03-02 10:00:05",)], "s string").select(F.to_timestamp("s").alias("t"))
+    assert ts.select(format_timestamp_text(F.col("t"))).first()[0] == "2026-03-02 10:00:05"
