@@ -296,3 +296,91 @@ def most_retweeted_posts(spark: SparkSession, tables_dir: str, k: int = 20) -> D
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("n_retweets").desc(), F.col("id_str"))))
     return ranked.select(F.col("rank").cast("int").alias("rank"), "id_str", "author_id", "n_retweets")
+
+
+# ----------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered under their own names)
+# stating what some of the reports above return; the tests compare the two.
+
+_FEED_POSTS_SQL = """
+feed_posts AS (
+  SELECT line_id, timezone('UTC', received_at) AS received_at, data
+  FROM feed_lines
+  WHERE json_valid(data) AND json_type(data) = 'OBJECT'
+    AND NOT list_contains(json_keys(data), 'delete') AND NOT list_contains(json_keys(data), 'limit'))
+"""
+
+FEED_LINES_BY_MINUTE_KIND_SQL = """
+WITH kinds AS (
+  SELECT date_trunc('minute', timezone('UTC', received_at)) AS minute_start, data,
+         CASE WHEN data IS NULL OR regexp_full_match(data, '\\s*') THEN 'blank'
+              WHEN NOT json_valid(data) OR json_type(data) <> 'OBJECT' THEN 'malformed'
+              WHEN list_contains(json_keys(data), 'delete') THEN 'delete'
+              WHEN list_contains(json_keys(data), 'limit') THEN 'limit'
+              ELSE 'post' END AS kind
+  FROM feed_lines)
+SELECT minute_start, kind, count(*) AS n_lines,
+       CAST(coalesce(sum(CASE WHEN kind = 'limit'
+                              THEN coalesce(TRY_CAST(json_extract_string(data, '$.limit.track') AS BIGINT), 0)
+                         END), 0) AS BIGINT) AS n_undelivered
+FROM kinds GROUP BY 1, 2
+"""
+
+LANGUAGE_MIX_DAILY_SQL = f"""
+WITH {_FEED_POSTS_SQL},
+counts AS (SELECT CAST(received_at AS DATE) AS day, json_extract_string(data, '$.lang') AS lang,
+                  count(*) AS n_posts FROM feed_posts GROUP BY 1, 2)
+SELECT day, lang, n_posts, n_posts / sum(n_posts) OVER (PARTITION BY day) AS share FROM counts
+"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = f"""
+WITH {_FEED_POSTS_SQL}
+SELECT json_extract_string(data, '$.id_str') AS id_str, count(*) AS n_lines,
+       min(received_at) AS first_received, max(received_at) AS last_received,
+       count(DISTINCT data) = 1 AS identical
+FROM feed_posts WHERE json_extract_string(data, '$.id_str') IS NOT NULL
+GROUP BY 1 HAVING count(*) >= 2
+"""
+
+ID_CONSISTENCY_REPORT_SQL = f"""
+WITH {_FEED_POSTS_SQL},
+ids AS (
+  SELECT line_id, json_extract_string(data, '$.id_str') AS id_str,
+         CASE WHEN json_type(data, '$.id') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(data, '$.id') AS BIGINT) END AS id
+  FROM feed_posts),
+parsed AS (
+  SELECT *, CASE WHEN regexp_full_match(id_str, '[0-9]+') THEN TRY_CAST(id_str AS HUGEINT) END AS v FROM ids)
+SELECT line_id, id_str, id,
+       CASE WHEN v IS NOT NULL AND v <= 9223372036854775807
+                 AND CAST(id AS HUGEINT) - v BETWEEN -9223372036854775808 AND 9223372036854775807
+            THEN CAST(CAST(id AS HUGEINT) - v AS BIGINT) END AS diff
+FROM parsed
+WHERE id IS NOT NULL AND id_str IS NOT NULL AND NOT coalesce(v = id, false)
+"""
+
+NEW_AUTHORS_DAILY_SQL = f"""
+WITH {_FEED_POSTS_SQL},
+authors AS (SELECT CAST(received_at AS DATE) AS day, received_at,
+                   CASE WHEN json_type(data, '$.user.id') IN ('BIGINT', 'UBIGINT')
+                        THEN TRY_CAST(json_extract_string(data, '$.user.id') AS BIGINT) END AS user_id
+            FROM feed_posts),
+firsts AS (SELECT user_id, CAST(min(received_at) AS DATE) AS first_day FROM authors
+           WHERE user_id IS NOT NULL GROUP BY 1)
+SELECT a.day, count(DISTINCT a.user_id) AS n_authors,
+       count(DISTINCT CASE WHEN f.first_day = a.day THEN a.user_id END) AS n_new
+FROM authors a JOIN firsts f USING (user_id) GROUP BY 1
+"""
+
+TOP_ACCOUNTS_DAILY_SQL = f"""
+WITH {_FEED_POSTS_SQL},
+rows AS (SELECT CAST(received_at AS DATE) AS day, line_id,
+                CASE WHEN json_type(data, '$.user.id') IN ('BIGINT', 'UBIGINT')
+                     THEN TRY_CAST(json_extract_string(data, '$.user.id') AS BIGINT) END AS user_id,
+                json_extract_string(data, '$.user.screen_name') AS screen_name
+         FROM feed_posts),
+counts AS (SELECT day, user_id, count(*) AS n_posts, arg_max(screen_name, line_id) AS screen_name
+           FROM rows WHERE user_id IS NOT NULL GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY n_posts DESC, user_id) AS rank FROM counts)
+SELECT day, CAST(rank AS INTEGER) AS rank, user_id, screen_name, n_posts FROM ranked WHERE rank <= 10
+"""

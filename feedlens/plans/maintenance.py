@@ -114,3 +114,14 @@ def upsert_topic_scores(spark: SparkSession, tables_dir: str, table: str, versio
 def purge_feed_deletes(spark: SparkSession, tables_dir: str, table: str, versions_dir: str) -> DataFrame:
     """Remove from ``table`` every post a feed delete notice names."""
     return purge_deleted(spark, table, deleted_ids(tables.feed_lines(spark, tables_dir)), versions_dir)
+
+
+# Reference SQL (DuckDB, tables registered under their names): the scored
+# table after purging the posts named by feed delete notices.
+PURGE_DELETED_POSTS_SQL = """
+WITH deleted AS (
+  SELECT DISTINCT json_extract_string(data, '$.delete.status.id_str') AS id_str FROM feed_lines
+  WHERE json_valid(data) AND json_type(data) = 'OBJECT' AND list_contains(json_keys(data), 'delete'))
+SELECT * FROM scored_posts s
+WHERE s.id_str IS NULL OR s.id_str NOT IN (SELECT id_str FROM deleted WHERE id_str IS NOT NULL)
+"""
