@@ -17,7 +17,7 @@ from feedlens.operators.aggregate import counts_by_label, summarize_sentiment, t
 from feedlens.operators.filters import extended_ok, language_ok
 from feedlens.operators.keywords import MATCH_FIELDS, track_keywords
 from feedlens.operators.parse import (embedded, expanded_urls, feed_posts, parse_lines, post_kind, post_text)
-from feedlens.operators.scoring import neutral_on_failure, score_sentiment
+from feedlens.operators.scoring import score_sentiment
 from feedlens.plans.common import load_keywords, load_lexicon
 from feedlens.plans.jobs import schema_rows
 from feedlens.schemas import SCORED_TABLE_FIELDS

@@ -7,7 +7,10 @@ from __future__ import annotations
 import json
 import math
 import re
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
+from urllib.parse import urlsplit
+
+import pyarrow.parquet as pq
 
 TOKEN = re.compile("[a-z0-9_]+")
 NEGATORS = {"not", "no", "never"}
@@ -172,11 +175,6 @@ def close(a, b):
 
 # ------------------------------------------------------------------ feed reports
 
-from collections import Counter, defaultdict  # noqa: E402
-from datetime import timedelta  # noqa: E402
-from urllib.parse import urlsplit  # noqa: E402
-
-import pyarrow.parquet as pq  # noqa: E402
 
 
 def naive(ts):
