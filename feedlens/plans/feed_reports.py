@@ -181,6 +181,33 @@ def daily_keyword_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summarize_sentiment(per_kw, ["day", "keyword"])
 
 
+def keyword_share_of_voice_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each keyword's share of the day's keyword mentions in the feed.
+
+    A feed post mentioning several keywords counts once for each; repeated
+    lines count again.  ``share`` is the keyword's mentions over all
+    mentions that UTC day of arrival.
+    """
+    tagged = _tagged_posts(spark, tables_dir)
+    per_kw = tagged.select(utc_day("received_at").alias("day"), F.explode("matched").alias("keyword"))
+    counts = per_kw.groupBy("day", "keyword").agg(F.count(F.lit(1)).alias("n_mentions"))
+    return counts.withColumn("share", F.col("n_mentions") / F.sum("n_mentions").over(Window.partitionBy("day")))
+
+
+def keyword_sentiment_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-over-day movement of each keyword's average sentiment.
+
+    Built on :func:`daily_keyword_sentiment`: for every keyword and day with
+    posts, the previous day with posts for that keyword, its average score
+    and the change since then (null on a keyword's first day).
+    """
+    daily = daily_keyword_sentiment(spark, tables_dir).select("day", "keyword", "n_posts", "avg_score")
+    w = Window.partitionBy("keyword").orderBy("day")
+    return (daily.withColumn("previous_day", F.lag("day").over(w))
+            .withColumn("previous_avg_score", F.lag("avg_score").over(w))
+            .withColumn("change", F.col("avg_score") - F.col("previous_avg_score")))
+
+
 # ----------------------------------------------------------------- lexicon coverage
 
 def lexicon_hit_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

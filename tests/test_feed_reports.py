@@ -361,3 +361,29 @@ def test_lexicon_label_agreement(spark, scale):
         s = pm.lexicon_score(texts[i], lex)[0]
         c[(top[0][0], "positive" if s > 0 else "negative" if s < 0 else "neutral")] += 1
     check([k + (n,) for k, n in c.items()], learning.lexicon_label_agreement(spark, f))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_keyword_share_of_voice_and_shift(spark, scale):
+    f = data_dir(scale)
+    kws = _kws(f)
+    c, totals = Counter(), Counter()
+    for r, o in pm.feed_posts(f):
+        for k in pm.matched(o, kws):
+            c[(r["received_at"].date(), k)] += 1
+            totals[r["received_at"].date()] += 1
+    check([(d, k, n, n / totals[d]) for (d, k), n in c.items()], feed_reports.keyword_share_of_voice_daily(spark, f))
+    daily = {(r.day, r.keyword): r for r in feed_reports.daily_keyword_sentiment(spark, f).collect()}
+    exp = []
+    by_kw = defaultdict(list)
+    for (d, k), r in daily.items():
+        by_kw[k].append((d, r))
+    for k, rows in by_kw.items():
+        rows.sort(key=lambda x: x[0])
+        prev = None
+        for d, r in rows:
+            exp.append((d, k, r.n_posts, r.avg_score, prev[0] if prev else None,
+                        prev[1].avg_score if prev else None,
+                        r.avg_score - prev[1].avg_score if prev else None))
+            prev = (d, r)
+    check(exp, feed_reports.keyword_sentiment_shift(spark, f))
