@@ -48,7 +48,7 @@ def ingest_selection(lines: DataFrame, keywords: KeywordSet, languages: Sequence
 
 
 def ingest_job(lines: DataFrame, keywords: KeywordSet, languages: Sequence[str] = ("en",),
-               observation: Observation | None = None) -> DataFrame:
+               observation: Observation | str | None = None) -> DataFrame:
     """``(line_id, value)``: accepted feed lines, payload unchanged byte for byte."""
     if observation is not None:
         lines = lines.observe(observation, F.count(F.lit(1)).alias("lines"))
@@ -96,7 +96,7 @@ def schema_rows(parsed: DataFrame, lexicon: Lexicon, fields: list[dict[str, Any]
 
 
 def schema_job(messages: DataFrame, lexicon: Lexicon, fields: list[dict[str, Any]] = SCORED_TABLE_FIELDS,
-               text_col: str = "value", observation: Observation | None = None,
+               text_col: str = "value", observation: Observation | str | None = None,
                keep: list[str] | None = None) -> DataFrame:
     """Score original posts of ``messages`` under a run-time field list.
 
@@ -156,7 +156,7 @@ def typed_rows(bound: DataFrame, lexicon: Lexicon, keep: list[str] | None = None
 
 
 def typed_job(messages: DataFrame, lexicon: Lexicon, text_col: str = "value",
-              observation: Observation | None = None, keep: list[str] | None = None,
+              observation: Observation | str | None = None, keep: list[str] | None = None,
               window: str | None = "1 minute") -> DataFrame:
     """Score every post of ``messages`` that binds to the fixed schema.
 

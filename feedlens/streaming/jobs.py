@@ -16,7 +16,7 @@ from feedlens.plans.topic_reports import PROCESSING_OUTCOMES, tag_outcomes
 from feedlens.schemas import SCORED_COLUMNS, SCORED_TABLE_FIELDS
 from feedlens.sources.messages import decode_messages
 from feedlens.sources.sinks import TableMissingError
-from feedlens.streaming.runner import run_until_caught_up
+from feedlens.streaming.runner import log_progress, run_until_caught_up
 
 LEDGER_SCHEMA = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("value", T.StringType())])
 
@@ -30,8 +30,8 @@ def start_ingest(lines: DataFrame, keywords: KeywordSet, ledger: str, checkpoint
     The file sink records each committed micro-batch in its log, so readers
     of the ledger (and a restarted query) see every accepted line once.
     """
-    accepted = ingest_job(lines, keywords, languages).observe(
-        "ingest", F.count(F.lit(1)).alias("accepted"))
+    accepted = ingest_job(lines, keywords, languages, observation="ingest_lines").observe(
+        "ingest_accepted", F.count(F.lit(1)).alias("accepted"))
     writer = accepted.writeStream.format("parquet").option("path", ledger)
     return run_until_caught_up(writer, checkpoint)
 
@@ -49,8 +49,8 @@ def start_schema_scoring(messages: DataFrame, lexicon: Lexicon, table: str, loca
                          text_col: str = "value"):
     """Schema-driven scoring appended to ``table`` (created at ``location``
     on first use); malformed payloads are counted in the query progress."""
-    rows = schema_job(messages, lexicon, SCORED_TABLE_FIELDS, text_col=text_col)
-    rows = rows.observe("schema_scoring", F.count(F.lit(1)).alias("rows"))
+    rows = schema_job(messages, lexicon, SCORED_TABLE_FIELDS, text_col=text_col, observation="schema_messages")
+    rows = rows.observe("schema_rows", F.count(F.lit(1)).alias("rows"))
     writer = rows.select(*SCORED_COLUMNS).writeStream.format("parquet").option("path", location)
     return _to_table(writer, table, checkpoint)
 
@@ -59,6 +59,7 @@ def _to_table(writer, table: str, checkpoint: str):
     """Append every micro-batch to a catalog table (a bounded catch-up run)."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).toTable(table)
     query.awaitTermination()
+    log_progress(query)
     return query
 
 
@@ -67,7 +68,7 @@ def start_typed_scoring(spark: SparkSession, messages: DataFrame, lexicon: Lexic
     """Typed scoring appended to an existing ``table``; never creates it."""
     if not spark.catalog.tableExists(table):
         raise TableMissingError(f"table {table} does not exist; this job never creates it")
-    rows = typed_job(messages, lexicon, text_col=text_col)
+    rows = typed_job(messages, lexicon, text_col=text_col, observation="typed_messages")
     writer = rows.select(*SCORED_COLUMNS).writeStream.format("parquet")
     return _to_table(writer, table, checkpoint)
 

@@ -18,7 +18,18 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, **start_kwarg
     query = (writer.option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start(**start_kwargs))
     query.awaitTermination()
-    progress = query.lastProgress
-    if progress and progress.get("observedMetrics"):
-        log.info("%s: %s", query.name or query.id, progress["observedMetrics"])
+    log_progress(query)
     return query
+
+
+def log_progress(query: StreamingQuery) -> dict:
+    """Log and return the counters observed in each micro-batch of ``query``."""
+    metrics: dict = {}
+    for progress in query.recentProgress:
+        for name, values in (progress.get("observedMetrics") or {}).items():
+            row = values.asDict() if hasattr(values, "asDict") else dict(values)
+            for key, value in row.items():
+                metrics[f"{name}.{key}"] = metrics.get(f"{name}.{key}", 0) + (value or 0)
+    if metrics:
+        log.info("%s: %s", query.name or query.id, metrics)
+    return metrics
