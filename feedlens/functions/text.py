@@ -21,6 +21,11 @@ def keyword_of(phrase: Column | str) -> Column:
     return F.array_join(tokens(phrase), " ")
 
 
+# Unicode white space (as Python's str.isspace counts it): the Unicode
+# White_Space characters plus the information separators U+001C..U+001F.
+_BLANK = r"(?U)^[\s\x{1c}-\x{1f}]*$"
+
+
 def blank(text: Column) -> Column:
     """True for empty or white-space-only text (null stays null)."""
-    return F.regexp_like(text, F.lit(r"^\s*$"))
+    return F.regexp_like(text, F.lit(_BLANK))

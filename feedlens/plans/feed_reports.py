@@ -337,10 +337,13 @@ feed_posts AS (
     AND NOT list_contains(json_keys(data), 'delete') AND NOT list_contains(json_keys(data), 'limit'))
 """
 
-FEED_LINES_BY_MINUTE_KIND_SQL = """
+# White space as the library counts it (Unicode White_Space plus U+001C..U+001F).
+_BLANK_CLASS = "[\\s\\x{0b}\\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
+
+FEED_LINES_BY_MINUTE_KIND_SQL = f"""
 WITH kinds AS (
   SELECT date_trunc('minute', timezone('UTC', received_at)) AS minute_start, data,
-         CASE WHEN data IS NULL OR regexp_full_match(data, '\\s*') THEN 'blank'
+         CASE WHEN data IS NULL OR regexp_full_match(data, '{_BLANK_CLASS}*') THEN 'blank'
               WHEN NOT json_valid(data) OR json_type(data) <> 'OBJECT' THEN 'malformed'
               WHEN list_contains(json_keys(data), 'delete') THEN 'delete'
               WHEN list_contains(json_keys(data), 'limit') THEN 'limit'
