@@ -16,7 +16,7 @@ from feedlens.plans.jobs import ingest_job, parse_with_fields, schema_job, schem
 from feedlens.schemas import SCORED_SCHEMA, SCORED_TABLE_FIELDS
 from feedlens.sources import tables
 from feedlens.sources.messages import decode_messages
-from feedlens.sources.sinks import append_existing, append_or_create, create_table, write_text
+from feedlens.sources.sinks import append_existing, append_or_create, create_table, publish_raw
 from feedlens.workspace import new_run_dir
 
 
@@ -24,18 +24,22 @@ def ingest_feed_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Select on-topic English posts with long text from the raw feed and
     republish each payload unchanged to a topic folder of text files.
 
-    Returns ``(line_id, value)`` for the accepted lines.  The numbers of
-    accepted and rejected lines are logged.
+    The accepted lines are written once, with their ids, to a Parquet ledger
+    beside the topic; the topic files are then written from the ledger, so
+    the feed is parsed a single time.  Returns the ledger ``(line_id,
+    value)``; the numbers of accepted and rejected lines are logged.
     """
     lines = tables.feed_lines(spark, tables_dir)
     seen, kept = Observation("ingest_lines"), Observation("ingest_accepted")
     accepted = ingest_job(lines, load_keywords(spark, tables_dir), observation=seen)
-    topic = f"{new_run_dir(spark, 'ingest_feed_batch')}/topic"
-    write_text(accepted.observe(kept, F.count(F.lit(1)).alias("accepted")), topic)
+    run = new_run_dir(spark, "ingest_feed_batch")
+    accepted.observe(kept, F.count(F.lit(1)).alias("accepted")).write.mode("errorifexists").parquet(f"{run}/ledger")
+    ledger = spark.read.parquet(f"{run}/ledger")
+    publish_raw(ledger, f"{run}/topic")
     total = report_metrics(seen, "ingest_feed_batch").get("lines", 0)
     n_accepted = report_metrics(kept, "ingest_feed_batch").get("accepted", 0)
     log.info("ingest_feed_batch: accepted %d, rejected %d", n_accepted, total - n_accepted)
-    return accepted
+    return ledger
 
 
 def score_posts_schema_driven(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,7 +88,7 @@ def _publish_selection(spark: SparkSession, tables_dir: str, label: str) -> str:
     lines = tables.feed_lines(spark, tables_dir)
     accepted = ingest_job(lines, load_keywords(spark, tables_dir))
     topic = f"{new_run_dir(spark, label)}/topic"
-    write_text(accepted, topic)
+    publish_raw(accepted, topic)
     return topic
 
 
