@@ -7,7 +7,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Observation, SparkSession
 
 from feedlens.operators.keywords import KeywordSet
 from feedlens.operators.scoring import Lexicon
@@ -41,6 +41,3 @@ def report_metrics(observation: Observation, label: str) -> dict:
     log.info("%s: %s", label, metrics)
     return metrics
 
-
-def read_back(spark: SparkSession, name: str) -> DataFrame:
-    return spark.table(name)

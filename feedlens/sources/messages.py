@@ -58,3 +58,33 @@ def read_text_stream(spark: SparkSession, path: str, files_per_trigger: int | No
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.text(path)
+
+
+def kafka_envelope(records: DataFrame) -> DataFrame:
+    """Kafka records as broker messages.
+
+    ``message_id`` is ``<topic>/<partition>/<offset>`` (unique per record,
+    equal for a redelivered record), ``publish_time`` the record timestamp,
+    ``payload`` the value bytes and ``attributes`` the record headers.
+    Works on batch (``spark.read.format("kafka")``) and streaming
+    (``spark.readStream.format("kafka")``) reads alike; the Kafka connector
+    must be on the classpath.
+    """
+    headers = F.coalesce(F.col("headers"), F.array().cast("array<struct<key:string,value:binary>>"))
+    return records.select(
+        F.concat_ws("/", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
+        .alias("message_id"),
+        F.col("timestamp").alias("publish_time"),
+        F.coalesce(F.col("value"), F.lit(b"").cast("binary")).alias("payload"),
+        F.transform(headers, lambda h: F.struct(h["key"].alias("key"), utf8_text(h["value"]).alias("value")))
+        .alias("attributes"),
+    )
+
+
+def read_kafka_stream(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
+    """A Kafka topic read as a stream of broker messages (needs the connector)."""
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic).option("includeHeaders", "true"))
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    return kafka_envelope(reader.load())

@@ -121,3 +121,20 @@ def test_named_operators_of_the_inventory(spark):
 
     ts = spark.createDataFrame([("2026-03-02 10:00:05",)], "s string").select(F.to_timestamp("s").alias("t"))
     assert ts.select(format_timestamp_text(F.col("t"))).first()[0] == "2026-03-02 10:00:05"
+
+
+def test_kafka_records_map_to_the_message_envelope(spark):
+    from datetime import datetime
+
+    from feedlens.sources.messages import kafka_envelope
+
+    # Made-up Kafka records with the connector's column layout.
+    records = spark.createDataFrame(
+        [("topic-a", 3, 17, datetime(2026, 3, 2, 10, 0), b'{"a": 1}', [("origin", b"ingest")]),
+         ("topic-a", 3, 18, datetime(2026, 3, 2, 10, 1), None, None)],
+        "topic string, partition int, offset long, timestamp timestamp, value binary, "
+        "headers array<struct<key:string,value:binary>>")
+    rows = kafka_envelope(records).collect()
+    assert rows[0].message_id == "topic-a/3/17" and rows[0].payload == bytearray(b'{"a": 1}')
+    assert [tuple(a) for a in rows[0].attributes] == [("origin", "ingest")]
+    assert rows[1].payload == bytearray(b"") and rows[1].attributes == []
