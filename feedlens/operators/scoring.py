@@ -36,24 +36,35 @@ SENTIMENT_TYPE = T.StructType([
 
 @dataclass(frozen=True)
 class Lexicon:
-    """A word -> integer weight list small enough to inline."""
+    """Word weights: a collected list small enough to inline, or, past the
+    size limit, the ``(word, weight)`` table itself for the join plan."""
 
     entries: tuple[tuple[str, int], ...]
+    table: DataFrame | None = None
 
     @classmethod
     def from_table(cls, table: DataFrame, limit: int = INLINE_LEXICON_LIMIT) -> "Lexicon":
-        """Collect a ``(word, weight)`` table after checking its size."""
+        """Collect at most ``limit + 1`` words; more than ``limit`` selects
+        the join plan and nothing is collected."""
         words = table.select(F.lower(F.trim("word")).alias("word"), "weight").where(
             F.col("word").isNotNull() & F.col("weight").isNotNull())
         rows = words.limit(limit + 1).collect()
         if len(rows) > limit:
-            raise ValueError(f"lexicon of more than {limit} words; use score_by_join")
+            return cls((), words)
         return cls(tuple(sorted((r["word"], int(r["weight"])) for r in rows)))
 
+    @property
+    def inline(self) -> bool:
+        return self.table is None
+
     def as_map(self) -> Column:
+        if not self.inline:
+            raise ValueError("lexicon too large to inline")
         return lexicon_map(self.entries)
 
     def as_dict(self) -> dict[str, int]:
+        if not self.inline:
+            raise ValueError("lexicon too large to collect")
         return dict(self.entries)
 
 
@@ -62,8 +73,12 @@ def score_sentiment(df: DataFrame, text: Column, lexicon: Lexicon, out: str = "s
     """Add ``out`` = ``{score, magnitude}`` of ``text``; null text gives null.
 
     With ``hits_col`` the number of lexicon hits is added as well (null for
-    null text).
+    null text).  A lexicon past the inline limit is applied with
+    :func:`score_by_join`.
     """
+    if not lexicon.inline:
+        staged = compute_once(df, _sent_text=text)
+        return score_by_join(staged, "_sent_text", lexicon.table, out, hits_col).drop("_sent_text")
     staged = compute_once(df, _sent_tokens=tokens(text))
     staged = compute_once(staged, _sent_hits=signed_hits(F.col("_sent_tokens"), lexicon.as_map()))
     hits = F.col("_sent_hits")

@@ -85,7 +85,10 @@ def _sql_literal(text: str) -> str:
 
 def lexicon_feature_stage(lexicon: Lexicon, text_col: str = "text") -> SQLTransformer:
     """An ML stage adding lexicon features (summed weight, positive and
-    negative hit counts) computed by the same rules as the scorer."""
+    negative hit counts) computed by the same rules as the scorer.  The
+    lexicon is written into the stage, so it must be within the inline limit."""
+    if not lexicon.inline:
+        raise ValueError("lexicon features need a lexicon within the inline limit")
     pairs = ", ".join(f"{_sql_literal(w)}, {int(v)}" for w, v in lexicon.entries) or "'', 0"
     negators = ", ".join(_sql_literal(n) for n in NEGATORS)
     weights = (f"filter(transform(_toks, (t, i) -> IF(i > 0 AND array_contains(array({negators}), "

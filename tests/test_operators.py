@@ -37,11 +37,15 @@ def test_inline_limits_are_enforced(spark):
     import pytest
 
     terms = spark.createDataFrame([(i, f"word{i}", True) for i in range(5)], "term_id long, phrase string, active boolean")
+    keywords = KeywordSet.from_terms(terms, limit=3)
+    assert not keywords.inline and keywords.keywords == ()
     with pytest.raises(ValueError):
-        KeywordSet.from_terms(terms, limit=3)
+        keywords.names
     lex = spark.createDataFrame([(f"w{i}", 1) for i in range(5)], "word string, weight int")
+    lexicon = Lexicon.from_table(lex, limit=3)
+    assert not lexicon.inline
     with pytest.raises(ValueError):
-        Lexicon.from_table(lex, limit=3)
+        lexicon.as_map()
 
 
 class FlakyModel:
@@ -138,3 +142,28 @@ def test_kafka_records_map_to_the_message_envelope(spark):
     assert rows[0].message_id == "topic-a/3/17" and rows[0].payload == bytearray(b'{"a": 1}')
     assert [tuple(a) for a in rows[0].attributes] == [("origin", "ingest")]
     assert rows[1].payload == bytearray(b"") and rows[1].attributes == []
+
+
+def test_large_configuration_switches_to_join_plans(spark):
+    """Past the size limits nothing is collected and the join plans give the
+    same rows as the inline ones."""
+    from feedlens.operators.keywords import keywords_in_text
+
+    folder = data_dir("odd")
+    posts = feed_posts(tables.feed_lines(spark, folder))
+    terms, lexicon = tables.tracked_terms(spark, folder), tables.lexicon(spark, folder)
+    small_kw, large_kw = KeywordSet.from_terms(terms), KeywordSet.from_terms(terms, limit=2)
+    assert small_kw.inline and not large_kw.inline
+    a = track_keywords(posts, small_kw, keep_unmatched=True).select("line_id", "matched")
+    b = track_keywords(posts, large_kw, keep_unmatched=True).select("line_id", "matched")
+    assert bag(a.collect()) == bag(b.collect())
+    scored = tables.scored_posts(spark, folder)
+    c = keywords_in_text(scored, F.col("text"), small_kw).select("id_str", "text", "matched")
+    d = keywords_in_text(scored, F.col("text"), large_kw).select("id_str", "text", "matched")
+    assert bag(c.collect()) == bag(d.collect())
+    small_lex, large_lex = Lexicon.from_table(lexicon), Lexicon.from_table(lexicon, limit=5)
+    assert small_lex.inline and not large_lex.inline
+    text = F.col("post")["extended_tweet"]["full_text"]
+    e = score_sentiment(posts, text, small_lex, hits_col="n").select("line_id", "sentiment", "n")
+    f = score_sentiment(posts, text, large_lex, hits_col="n").select("line_id", "sentiment", "n")
+    assert bag(e.collect()) == bag(f.collect())
