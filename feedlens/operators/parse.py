@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.dates import feed_timestamp
 from feedlens.functions.jsontext import has_key, is_nonempty_object, is_object, nonempty_text, top_level_keys
 from feedlens.functions.text import blank
 from feedlens.operators.staging import compute_once
@@ -35,13 +34,6 @@ def line_kind(text: Column, keys: Column) -> Column:
             .otherwise(F.lit("post")))
 
 
-def classify_lines(lines: DataFrame, text_col: str = "data") -> DataFrame:
-    """Add ``keys`` (top-level JSON keys) and ``kind`` to raw lines."""
-    text = F.col(text_col)
-    with_keys = lines.withColumn("keys", top_level_keys(text))
-    return with_keys.withColumn("kind", line_kind(text, F.col("keys")))
-
-
 def parse_lines(lines: DataFrame, text_col: str = "data", fields: list[str] | None = None) -> DataFrame:
     """Classify raw lines and bind each JSON object to the feed post schema.
 
@@ -114,7 +106,3 @@ def is_original(retweeted_status: Column, reply_status: Column, reply_user: Colu
     """
     no_retweet = retweeted_status.isNull() | (retweeted_status == F.lit("{}"))
     return no_retweet & ~nonempty_text(reply_status) & ~nonempty_text(reply_user)
-
-
-def created_at_utc(post: Column) -> Column:
-    return feed_timestamp(post["created_at"])

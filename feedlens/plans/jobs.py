@@ -169,9 +169,3 @@ def typed_job(messages: DataFrame, lexicon: Lexicon, text_col: str = "value",
         bound = bound.observe(observation, F.count(F.lit(1)).alias("messages"),
                               F.count_if(F.col("post").isNull()).alias("unparseable"))
     return typed_rows(bound, lexicon, keep, window)
-
-
-def table_rows(df: DataFrame) -> DataFrame:
-    """Only the scored table's columns, for sinks."""
-    return shape_rows(df)
-

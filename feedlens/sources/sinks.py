@@ -51,11 +51,6 @@ def append_existing(df: DataFrame, name: str) -> None:
     _in_table_order(spark, df, name).write.insertInto(name)
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location").collect()
-    return rows[0]["data_type"]
-
-
 def replace_table(spark: SparkSession, name: str, df: DataFrame, versions_dir: str) -> str:
     """Replace the contents of table ``name`` with ``df``.
 

@@ -14,7 +14,6 @@ from feedlens.operators.scoring import Lexicon
 from feedlens.plans.jobs import ingest_job, schema_job, typed_job
 from feedlens.plans.topic_reports import PROCESSING_OUTCOMES, tag_outcomes
 from feedlens.schemas import SCORED_COLUMNS, SCORED_TABLE_FIELDS
-from feedlens.sources.messages import decode_messages
 from feedlens.sources.sinks import TableMissingError
 from feedlens.streaming.runner import log_progress, run_until_caught_up
 
@@ -157,7 +156,3 @@ def minute_summary_batch(rows: DataFrame, duration: str = "1 minute") -> DataFra
         *sentiment_measures(s["score"], s["magnitude"]))
     return grouped.select(F.col("w")["start"].alias("window_start"), F.col("w")["end"].alias("window_end"),
                           "n_posts", "n_positive", "n_negative", "n_neutral", "avg_score", "avg_magnitude")
-
-
-def decoded_stream(messages: DataFrame) -> DataFrame:
-    return decode_messages(messages)

@@ -33,12 +33,6 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/feedlens/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable, using the shared work folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/feedlens/rdd-checkpoints")
-
-
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet under ``path`` and read it back.
 
