@@ -325,7 +325,7 @@ def most_retweeted_posts(spark: SparkSession, tables_dir: str, k: int = 20) -> D
     return ranked.select(F.col("rank").cast("int").alias("rank"), "id_str", "author_id", "n_retweets")
 
 
-# ----------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------- expected-result SQL
 # DuckDB statements over the raw tables (registered under their own names)
 # stating what some of the reports above return; the tests compare the two.
 

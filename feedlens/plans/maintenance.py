@@ -116,7 +116,7 @@ def purge_feed_deletes(spark: SparkSession, tables_dir: str, table: str, version
     return purge_deleted(spark, table, deleted_ids(tables.feed_lines(spark, tables_dir)), versions_dir)
 
 
-# Reference SQL (DuckDB, tables registered under their names): the scored
+# Expected-result SQL (DuckDB, tables registered under their names): the scored
 # table after purging the posts named by feed delete notices.
 PURGE_DELETED_POSTS_SQL = """
 WITH deleted AS (
