@@ -18,6 +18,7 @@ from feedlens.operators.filters import extended_ok, language_ok
 from feedlens.operators.keywords import MATCH_FIELDS, track_keywords
 from feedlens.operators.parse import (embedded, expanded_urls, feed_posts, parse_lines, post_kind, post_text)
 from feedlens.operators.scoring import score_sentiment
+from feedlens.operators.staging import compute_once
 from feedlens.plans.common import load_keywords, load_lexicon
 from feedlens.plans.jobs import schema_rows
 from feedlens.schemas import SCORED_TABLE_FIELDS
@@ -62,15 +63,17 @@ def flatten_feed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_embedded_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts embedded in retweets and quotes, two levels deep, as rows."""
     p = F.col("post")
-    staged = _posts(spark, tables_dir).select(
-        "line_id",
-        F.when(is_nonempty_object(p["retweeted_status"]), embedded(p["retweeted_status"])).alias("rt"),
-        F.when(is_nonempty_object(p["quoted_status"]), embedded(p["quoted_status"])).alias("qt"))
-    rt_qt = F.when(is_nonempty_object(F.col("rt")["quoted_status"]), embedded(F.col("rt")["quoted_status"]))
+    posts = _posts(spark, tables_dir, "retweeted_status", "quoted_status")
+    staged = compute_once(
+        posts,
+        rt=F.when(is_nonempty_object(p["retweeted_status"]), embedded(p["retweeted_status"])),
+        qt=F.when(is_nonempty_object(p["quoted_status"]), embedded(p["quoted_status"])))
+    rt_quoted = F.col("rt")["quoted_status"]
+    staged = compute_once(staged, rt_qt=F.when(is_nonempty_object(rt_quoted), embedded(rt_quoted)))
     roles = F.array(
         F.struct(F.lit("retweeted").alias("role"), F.col("rt").alias("e")),
         F.struct(F.lit("quoted").alias("role"), F.col("qt").alias("e")),
-        F.struct(F.lit("retweeted_quoted").alias("role"), rt_qt.alias("e")))
+        F.struct(F.lit("retweeted_quoted").alias("role"), F.col("rt_qt").alias("e")))
     rows = staged.select("line_id", F.inline(F.filter(roles, lambda r: r["e"].isNotNull())))
     e = F.col("e")
     return rows.select("line_id", "role", e["id_str"].alias("id_str"), e["user"]["id"].alias("user_id"),
@@ -312,9 +315,8 @@ def duplicate_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame
 def most_retweeted_posts(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` posts the feed retweets most (distinct retweets), over the span."""
     p = F.col("post")
-    retweets = _posts(spark, tables_dir, "id_str", "retweeted_status").where(
-        is_nonempty_object(p["retweeted_status"])).select(
-        p["id_str"].alias("retweet_id"), embedded(p["retweeted_status"]).alias("rt"))
+    posts = _posts(spark, tables_dir, "id_str", "retweeted_status").where(is_nonempty_object(p["retweeted_status"]))
+    retweets = compute_once(posts.select(p["id_str"].alias("retweet_id"), p), rt=embedded(p["retweeted_status"]))
     per_post = (retweets.where(F.col("rt")["id_str"].isNotNull())
                 .groupBy(F.col("rt")["id_str"].alias("id_str"))
                 .agg(F.max(F.col("rt")["user"]["id"]).alias("author_id"),
