@@ -129,9 +129,12 @@ def typed_rows(bound: DataFrame, lexicon: Lexicon, keep: list[str] | None = None
     """Typed scoring of bound posts: required fields, defaults, window, score."""
     p = F.col("post")
     user = p["user"]
-    rows = bound.where(p.isNotNull()).select(
+    # Dates are parsed once here; the required-field filter below reads the results.
+    dated = compute_once(bound.where(p.isNotNull()), _created=feed_timestamp(p["created_at"]),
+                         _user_created=feed_timestamp(user["created_at"]))
+    rows = dated.select(
         *(keep or []),
-        feed_timestamp(p["created_at"]).alias("created_at"),
+        F.col("_created").alias("created_at"),
         p["id"].alias("id"), p["id_str"].alias("id_str"), p["text"].alias("text"),
         p["quote_count"].alias("quote_count"), p["reply_count"].alias("reply_count"),
         p["retweet_count"].alias("retweet_count"), p["favorite_count"].alias("favorite_count"),
@@ -139,7 +142,7 @@ def typed_rows(bound: DataFrame, lexicon: Lexicon, keep: list[str] | None = None
         p["extended_tweet"].alias("extended_tweet"),
         F.when(user.isNotNull(), F.struct(
             user["id"].alias("id"), user["name"].alias("name"), user["screen_name"].alias("screen_name"),
-            feed_timestamp(user["created_at"]).alias("created_at"), user["verified"].alias("verified"),
+            F.col("_user_created").alias("created_at"), user["verified"].alias("verified"),
             user["followers_count"].alias("followers_count"), user["friends_count"].alias("friends_count"),
             user["favourites_count"].alias("favourites_count"), user["statuses_count"].alias("statuses_count"),
             user["lang"].alias("lang"))).alias("user"),
