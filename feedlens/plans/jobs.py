@@ -18,6 +18,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedlens.functions.dates import feed_timestamp
 from feedlens.functions.jsontext import top_level_keys
@@ -62,6 +63,20 @@ def _without(fields: list[dict[str, Any]], name: str) -> list[dict[str, Any]]:
     return [f for f in fields if f["name"] != name]
 
 
+def _with_scored_text(schema: T.StructType) -> T.StructType:
+    """``schema`` with ``extended_tweet.full_text`` present: the scorer reads
+    it whether or not the field list projects it."""
+    fields = list(schema.fields)
+    for i, f in enumerate(fields):
+        if f.name == "extended_tweet" and isinstance(f.dataType, T.StructType):
+            if "full_text" not in f.dataType.fieldNames():
+                inner = T.StructType(list(f.dataType.fields) + [T.StructField("full_text", T.StringType())])
+                fields[i] = T.StructField(f.name, inner, f.nullable)
+            return T.StructType(fields)
+    extended = T.StructType([T.StructField("full_text", T.StringType())])
+    return T.StructType(fields + [T.StructField("extended_tweet", extended)])
+
+
 def parse_with_fields(messages: DataFrame, fields: list[dict[str, Any]], text_col: str = "value") -> DataFrame:
     """Add ``keys`` and ``post`` parsed with a run-time field list.
 
@@ -73,6 +88,7 @@ def parse_with_fields(messages: DataFrame, fields: list[dict[str, Any]], text_co
     for extra in ORIGINALITY_FIELDS.fields:
         if extra.name not in schema.fieldNames():
             schema = schema.add(extra)
+    schema = _with_scored_text(schema)
     text = F.col(text_col)
     return compute_once(messages, keys=top_level_keys(text), post=F.from_json(text, schema, JSON_OPTIONS))
 
@@ -87,12 +103,12 @@ def schema_rows(parsed: DataFrame, lexicon: Lexicon, fields: list[dict[str, Any]
     objects = parsed.where(F.col("keys").isNotNull())
     originals = objects.where(original_ok(F.col("post")))
     dated = originals.where(~unparseable_dates("post", _without(fields, SCORE_FIELD)))
-    projected = project_schema(dated, "post", _without(fields, SCORE_FIELD), keep=keep)
-    scored = neutral_on_failure(score_sentiment(projected, F.col("extended_tweet")["full_text"], lexicon))
+    scored = score_sentiment(dated, F.col("post")["extended_tweet"]["full_text"], lexicon, out=SCORE_FIELD)
+    projected = project_schema(scored, "post", _without(fields, SCORE_FIELD), keep=(keep or []) + [SCORE_FIELD])
     names = [f["name"] for f in fields]
     if SCORE_FIELD not in names:
         names.append(SCORE_FIELD)
-    return scored.select(*(keep or []), *names)
+    return neutral_on_failure(projected, SCORE_FIELD).select(*(keep or []), *names)
 
 
 def schema_job(messages: DataFrame, lexicon: Lexicon, fields: list[dict[str, Any]] = SCORED_TABLE_FIELDS,

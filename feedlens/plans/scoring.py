@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedlens.plans.common import job_table, load_keywords, load_lexicon, log, report_metrics
 from feedlens.plans.jobs import ingest_job, parse_with_fields, schema_job, schema_rows, typed_job
-from feedlens.schemas import SCORED_SCHEMA, SCORED_TABLE_FIELDS
+from feedlens.schemas import SCORED_SCHEMA, SCORED_TABLE_FIELDS, load_field_list
 from feedlens.sources import tables
 from feedlens.sources.messages import decode_messages
 from feedlens.sources.sinks import append_existing, append_or_create, create_table, publish_raw
@@ -42,12 +42,23 @@ def ingest_feed_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger
 
 
-def score_posts_schema_driven(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_field_list(spark: SparkSession, path: str) -> list:
+    """A run-time field list (JSON array of ``{name, type, fields?}``) read
+    from a file on any storage Spark can read."""
+    return load_field_list(spark.read.text(path, wholetext=True).first()[0])
+
+
+def score_posts_schema_driven(spark: SparkSession, tables_dir: str, schema_file: str | None = None) -> DataFrame:
     """Schema-driven scoring of the topic into a scored table created on
-    first use; malformed payloads are counted and dropped."""
+    first use; malformed payloads are counted and dropped.
+
+    ``schema_file`` holds the field list to parse and project with; by
+    default the scored table's own layout is used.
+    """
+    fields = read_field_list(spark, schema_file) if schema_file else SCORED_TABLE_FIELDS
     messages = decode_messages(tables.topic_messages(spark, tables_dir))
     seen = Observation("schema_job")
-    rows = schema_job(messages, load_lexicon(spark, tables_dir), SCORED_TABLE_FIELDS, observation=seen)
+    rows = schema_job(messages, load_lexicon(spark, tables_dir), fields, observation=seen)
     name, location = job_table(spark, "scored_schema")
     append_or_create(rows, name, location)
     report_metrics(seen, "score_posts_schema_driven")

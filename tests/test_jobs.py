@@ -70,3 +70,22 @@ def test_typed_job_matches_model(spark, scale):
     got = typed_job(msgs, Lexicon.from_table(tables.lexicon(spark, folder)), window=None).collect()
     missing, extra = diff(expected, got)
     assert not missing and not extra, (missing, extra)
+
+
+def test_schema_job_takes_its_field_list_at_run_time(spark, tmp_path):
+    import json
+
+    from feedlens.plans.scoring import score_posts_schema_driven
+    from feedlens.schemas import SCORED_TABLE_FIELDS
+
+    folder = data_dir("odd")
+    narrow = [f for f in SCORED_TABLE_FIELDS if f["name"] in ("created_at", "id_str", "sentiment", "user")]
+    narrow = [dict(f, fields=[g for g in f["fields"] if g["name"] in ("id", "created_at")]) if f["name"] == "user"
+              else f for f in narrow]
+    path = tmp_path / "fields.json"
+    path.write_text(json.dumps(narrow))
+    out = score_posts_schema_driven(spark, folder, str(path))
+    assert out.columns == ["created_at", "id_str", "sentiment", "user"]
+    assert [f.name for f in out.schema["user"].dataType.fields] == ["id", "created_at"]
+    full = score_posts_schema_driven(spark, folder)
+    assert out.count() == full.count()
