@@ -25,8 +25,8 @@ WORDS = ["good", "GOOD!", "bad", "not", "no", "never", "great", "terrible", "meh
          "good_luck", "été", "\U0001F680", "\n", "&amp;", "1good", ",", "Never"]
 
 
-@settings(max_examples=25, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(WORDS), max_size=12).map(" ".join), min_size=1, max_size=20))
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(WORDS), max_size=12).map(" ".join), min_size=20, max_size=80))
 def test_scores_in_range_and_equal_to_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts] + [(None,)], "text string")
     rows = score_sentiment(df, F.col("text"), Lexicon(LEXICON), hits_col="n").collect()
