@@ -8,6 +8,7 @@
   labels; the fitted pipeline is saved for scoring jobs.
 * :func:`fit_lexicon_weights` - word weights re-estimated from the labels
   as smoothed log-odds, in the lexicon's integer range.
+* :func:`score_with_classifier` - a saved classifier used as the scorer.
 
 Everything runs as Spark jobs over the label and feed tables; only the
 fitted model's coefficients live on the driver, as Spark ML keeps them.
@@ -18,6 +19,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,3 +170,27 @@ def fit_lexicon_weights(spark: SparkSession, tables_dir: str, min_posts: int = 3
     fitted = used.withColumn("weight", weight).join(current, "word", "left")
     return fitted.select("word", "weight", "current_weight", "n_positive", "n_negative", "n_neutral")
 
+
+
+# ----------------------------------------------------------------- scoring with the classifier
+
+def score_with_classifier(df: DataFrame, text_col: str, model: PipelineModel, out: str = "sentiment") -> DataFrame:
+    """Score ``text_col`` with a fitted polarity pipeline instead of the lexicon.
+
+    ``score`` is P(positive) - P(negative), in [-1, 1]; ``magnitude`` is
+    1 - P(neutral).  Rows with null text get a null ``out``.  The pipeline
+    runs as ordinary Spark ML stages, so scoring stays in the JVM and needs
+    no shuffle.
+    """
+    labels = list(next(s for s in model.stages if hasattr(s, "labels")).labels)
+    # The pipeline reads ``text`` and indexes ``label``; scoring supplies a placeholder label.
+    packed = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_row"),
+                       F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.lit(labels[0]).alias("label"))
+    probs = vector_to_array(F.col("probability"))
+
+    def p(name: str) -> F.Column:
+        return probs[labels.index(name)] if name in labels else F.lit(0.0)
+
+    score = F.struct((p("positive") - p("negative")).alias("score"), (F.lit(1.0) - p("neutral")).alias("magnitude"))
+    scored = model.transform(packed)
+    return scored.select("_row.*", F.when(F.col("_row")[text_col].isNotNull(), score).alias(out))

@@ -48,3 +48,25 @@ def test_fitted_weights_match_a_brute_force_count(spark):
         assert fitted[word].weight == expected, word
         assert (fitted[word].n_positive, fitted[word].n_negative, fitted[word].n_neutral) == (
             c["positive"], c["negative"], c["neutral"])
+
+
+def test_saved_classifier_scores_texts(spark, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    from feedlens.operators.scoring import Lexicon
+    from feedlens.sources import tables
+
+    folder = data_dir("sf0.1")
+    examples = learning.labelled_examples(spark, folder)
+    model = learning.polarity_pipeline(Lexicon.from_table(tables.lexicon(spark, folder))).fit(examples)
+    model.write().save(str(tmp_path / "model"))
+    loaded = PipelineModel.load(str(tmp_path / "model"))
+    # Made-up texts.
+    texts = spark.createDataFrame([(1, "great gains, love it"), (2, "terrible scam, total loss"), (3, None)],
+                                  "k int, full_text string")
+    rows = {r.k: r for r in learning.score_with_classifier(texts, "full_text", loaded).collect()}
+    assert rows[1].sentiment.score > 0 > rows[2].sentiment.score
+    assert rows[3].sentiment is None
+    assert all(-1 <= r.sentiment.score <= 1 and 0 <= r.sentiment.magnitude <= 1 for r in rows.values()
+               if r.sentiment is not None)
+    assert learning.score_with_classifier(texts, "full_text", loaded).columns == ["k", "full_text", "sentiment"]
