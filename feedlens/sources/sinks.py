@@ -24,22 +24,45 @@ class TableMissingError(RuntimeError):
     """The target table of an append-only job does not exist."""
 
 
-def create_table(spark: SparkSession, name: str, location: str, schema: T.StructType = SCORED_SCHEMA) -> None:
-    """Create an empty Parquet table at ``location`` unless ``name`` exists."""
-    if not spark.catalog.tableExists(name):
+def create_table(spark: SparkSession, name: str, location: str, schema: T.StructType = SCORED_SCHEMA,
+                 buckets: int | None = None, bucket_col: str = "id_str") -> None:
+    """Create an empty Parquet table at ``location`` unless ``name`` exists.
+
+    With ``buckets`` the table is bucketed and sorted by ``bucket_col``: the
+    merges, purges and deduplication by post identity then read it already
+    clustered and shuffle only their (smaller) other side.
+    """
+    if spark.catalog.tableExists(name):
+        return
+    if buckets:
+        empty = spark.createDataFrame([], schema)
+        (empty.write.bucketBy(buckets, bucket_col).sortBy(bucket_col)
+         .option("path", location).saveAsTable(name))
+    else:
         spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
 
 
+def table_buckets(spark: SparkSession, name: str) -> tuple[int, list[str]] | None:
+    """``(number of buckets, bucket columns)`` of a catalog table, or None."""
+    info = {r["col_name"]: r["data_type"] for r in
+            spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(
+                F.col("col_name").isin("Num Buckets", "Bucket Columns")).collect()}
+    if "Num Buckets" not in info:
+        return None
+    cols = [c.strip().strip("`") for c in info["Bucket Columns"].strip("[]").split(",") if c.strip()]
+    return int(info["Num Buckets"]), cols
+
+
 def _in_table_order(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     cols = [f.name for f in spark.table(name).schema.fields]
     return df.select(*cols)
 
 
-def append_or_create(df: DataFrame, name: str, location: str) -> None:
+def append_or_create(df: DataFrame, name: str, location: str, buckets: int | None = None) -> None:
     """Append ``df`` to table ``name``, creating it at ``location`` if missing."""
     spark = df.sparkSession
     if not spark.catalog.tableExists(name):
-        create_table(spark, name, location, df.schema)
+        create_table(spark, name, location, df.schema, buckets)
     _in_table_order(spark, df, name).write.insertInto(name)
 
 
@@ -57,10 +80,19 @@ def replace_table(spark: SparkSession, name: str, df: DataFrame, versions_dir: s
     The new contents are written completely to a fresh version folder and
     only then does the table point at it - one metadata change - so a failed
     write leaves the table as it was.  ``df`` may read from the table itself.
-    Returns the new location.
+    A bucketed table keeps its bucketing.  Returns the new location.
     """
-    location = f"{versions_dir.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
-    _in_table_order(spark, df, name).write.mode("errorifexists").parquet(location)
+    version = f"v{uuid.uuid4().hex[:12]}"
+    location = f"{versions_dir.rstrip('/')}/{version}"
+    rows = _in_table_order(spark, df, name)
+    spec = table_buckets(spark, name)
+    if spec:
+        staging = f"{name}_{version}"
+        (rows.write.bucketBy(spec[0], *spec[1]).sortBy(*spec[1])
+         .option("path", location).saveAsTable(staging))
+        spark.sql(f"DROP TABLE {staging}")
+    else:
+        rows.write.mode("errorifexists").parquet(location)
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
     spark.catalog.refreshTable(name)
     return location

@@ -135,3 +135,33 @@ def test_read_archive_matches_written_schema(spark):
 
     archive_by_day(tables.scored_posts(spark, data_dir("odd")), path)
     assert read_archive(spark, path).columns == SCORED_COLUMNS + ["day"]
+
+
+def test_bucketed_table_keeps_buckets_and_merges_without_shuffling_it(spark):
+    from feedlens.sources.sinks import table_buckets
+
+    folder = data_dir("odd")
+    name = "bucketed_target"
+    root = _scratch()
+    create_table(spark, name, os.path.join(root, "t"), buckets=4)
+    append_existing(tables.scored_posts(spark, folder), name)
+    assert table_buckets(spark, name) == (4, ["id_str"])
+    before = bag(spark.table(name).collect())
+    maintenance.dedupe_scored(spark, name, os.path.join(root, "versions"))
+    assert table_buckets(spark, name) == (4, ["id_str"])
+    after = spark.table(name).collect()
+    assert bag(after) <= before
+    ids = spark.createDataFrame([("x",)], "id_str string")
+    joined = spark.table(name).join(ids.repartition(3), "id_str", "left_anti")
+    joined.createOrReplaceTempView("bucketed_merge")
+    with_no_broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = spark.sql("EXPLAIN FORMATTED SELECT * FROM bucketed_merge").collect()[0][0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", with_no_broadcast)
+    tree = plan.split("\n\n")[0]
+    # Only the small side is exchanged; the bucketed table is scanned in place.
+    assert tree.count("Exchange") >= 1
+    scan_branch = tree.split("SortMergeJoin")[1].split("Exchange")[0]
+    assert "Scan parquet spark_catalog.default.bucketed_target" in scan_branch
