@@ -15,7 +15,7 @@ from feedlens.plans.jobs import ingest_job, schema_job, typed_job
 from feedlens.plans.topic_reports import PROCESSING_OUTCOMES, tag_outcomes
 from feedlens.schemas import SCORED_COLUMNS, SCORED_TABLE_FIELDS
 from feedlens.sources.sinks import TableMissingError
-from feedlens.streaming.runner import log_progress, run_until_caught_up
+from feedlens.streaming.runner import run_until_caught_up
 
 LEDGER_SCHEMA = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("value", T.StringType())])
 
@@ -23,7 +23,7 @@ LEDGER_SCHEMA = T.StructType([T.StructField("line_id", T.LongType()), T.StructFi
 # ----------------------------------------------------------------- ingest
 
 def start_ingest(lines: DataFrame, keywords: KeywordSet, ledger: str, checkpoint: str,
-                 languages: Sequence[str] = ("en",)):
+                 languages: Sequence[str] = ("en",), interval: str | None = None):
     """Accepted feed lines ``(line_id, value)`` into a Parquet ledger folder.
 
     The file sink records each committed micro-batch in its log, so readers
@@ -32,44 +32,36 @@ def start_ingest(lines: DataFrame, keywords: KeywordSet, ledger: str, checkpoint
     accepted = ingest_job(lines, keywords, languages, observation="ingest_lines").observe(
         "ingest_accepted", F.count(F.lit(1)).alias("accepted"))
     writer = accepted.writeStream.format("parquet").option("path", ledger)
-    return run_until_caught_up(writer, checkpoint)
+    return run_until_caught_up(writer, checkpoint, interval)
 
 
-def start_publish(spark: SparkSession, ledger: str, topic: str, checkpoint: str):
+def start_publish(spark: SparkSession, ledger: str, topic: str, checkpoint: str, interval: str | None = None):
     """Republish ledger payloads unchanged to the topic folder of text files."""
     payloads = spark.readStream.schema(LEDGER_SCHEMA).parquet(ledger).select("value")
     writer = payloads.writeStream.format("text").option("path", topic)
-    return run_until_caught_up(writer, checkpoint)
+    return run_until_caught_up(writer, checkpoint, interval)
 
 
 # ----------------------------------------------------------------- scoring
 
 def start_schema_scoring(messages: DataFrame, lexicon: Lexicon, table: str, location: str, checkpoint: str,
-                         text_col: str = "value"):
+                         text_col: str = "value", interval: str | None = None):
     """Schema-driven scoring appended to ``table`` (created at ``location``
     on first use); malformed payloads are counted in the query progress."""
     rows = schema_job(messages, lexicon, SCORED_TABLE_FIELDS, text_col=text_col, observation="schema_messages")
     rows = rows.observe("schema_rows", F.count(F.lit(1)).alias("rows"))
     writer = rows.select(*SCORED_COLUMNS).writeStream.format("parquet").option("path", location)
-    return _to_table(writer, table, checkpoint)
-
-
-def _to_table(writer, table: str, checkpoint: str):
-    """Append every micro-batch to a catalog table (a bounded catch-up run)."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).toTable(table)
-    query.awaitTermination()
-    log_progress(query)
-    return query
+    return run_until_caught_up(writer, checkpoint, interval, table=table)
 
 
 def start_typed_scoring(spark: SparkSession, messages: DataFrame, lexicon: Lexicon, table: str,
-                        checkpoint: str, text_col: str = "value"):
+                        checkpoint: str, text_col: str = "value", interval: str | None = None):
     """Typed scoring appended to an existing ``table``; never creates it."""
     if not spark.catalog.tableExists(table):
         raise TableMissingError(f"table {table} does not exist; this job never creates it")
     rows = typed_job(messages, lexicon, text_col=text_col, observation="typed_messages")
     writer = rows.select(*SCORED_COLUMNS).writeStream.format("parquet")
-    return _to_table(writer, table, checkpoint)
+    return run_until_caught_up(writer, checkpoint, interval, table=table)
 
 
 # ----------------------------------------------------------------- loss accounting
@@ -85,7 +77,8 @@ def stacked_totals(wide: DataFrame) -> DataFrame:
     return wide.selectExpr(f"stack({len(PROCESSING_OUTCOMES)}, {parts}) as (outcome, n)")
 
 
-def start_outcome_counts(messages: DataFrame, keywords: KeywordSet, totals_path: str, checkpoint: str):
+def start_outcome_counts(messages: DataFrame, keywords: KeywordSet, totals_path: str, checkpoint: str,
+                         interval: str | None = None):
     """Keep per-outcome totals up to date as batches arrive.
 
     The totals live in the query's state (so they survive restarts); each
@@ -96,7 +89,7 @@ def start_outcome_counts(messages: DataFrame, keywords: KeywordSet, totals_path:
         stacked_totals(batch).write.mode("overwrite").parquet(totals_path)
 
     writer = outcome_totals(messages, keywords).writeStream.outputMode("complete").foreachBatch(write_totals)
-    return run_until_caught_up(writer, checkpoint)
+    return run_until_caught_up(writer, checkpoint, interval)
 
 
 # ----------------------------------------------------------------- live summaries
@@ -112,7 +105,7 @@ def minute_summary(rows: DataFrame, watermark: str = "10 minutes", duration: str
 
 
 def start_minute_summary(messages: DataFrame, lexicon: Lexicon, summary_path: str, checkpoint: str,
-                         watermark: str = "10 minutes", text_col: str = "value"):
+                         watermark: str = "10 minutes", text_col: str = "value", interval: str | None = None):
     """Typed rows summarised per one-minute window; each window is appended
     once, when the watermark passes its end, and never revised.
 
@@ -122,7 +115,7 @@ def start_minute_summary(messages: DataFrame, lexicon: Lexicon, summary_path: st
     rows = typed_job(messages, lexicon, text_col=text_col, window=None)
     writer = minute_summary(rows, watermark).writeStream.outputMode("append").format("parquet") \
         .option("path", f"{summary_path}/emitted")
-    return run_until_caught_up(writer, checkpoint)
+    return run_until_caught_up(writer, checkpoint, interval)
 
 
 def close_open_windows(spark: SparkSession, rows: DataFrame, summary_path: str) -> None:
