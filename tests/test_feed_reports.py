@@ -387,3 +387,19 @@ def test_keyword_share_of_voice_and_shift(spark, scale):
                         r.avg_score - prev[1].avg_score if prev else None))
             prev = (d, r)
     check(exp, feed_reports.keyword_sentiment_shift(spark, f))
+
+
+def test_thread_resolution_on_built_links(spark, tmp_path):
+    # Made-up reply links: a chain of depth 12, a two-node cycle, a self-loop,
+    # a chain into the cycle, a reply to a missing post and a root.
+    links = [("c0", None)] + [(f"c{i}", f"c{i - 1}") for i in range(1, 13)]
+    links += [("x", "y"), ("y", "x"), ("s", "s"), ("z", "x"), ("m", "gone")]
+    df = spark.createDataFrame(links, "id_str string, parent string")
+    got = {r.id_str: (r.root_id_str, r.depth) for r in
+           threads.resolve_roots(spark, df, str(tmp_path / "work")).collect()}
+    assert got["c12"] == ("c0", 12) and got["c1"] == ("c0", 1)
+    assert all(got[f"c{i}"] == ("c0", i) for i in range(1, 13))
+    assert got["x"] == (None, None) and got["y"] == (None, None) and got["s"] == (None, None)
+    assert got["z"] == (None, None)
+    assert got["m"] == ("gone", 1)
+    assert "c0" not in got
