@@ -89,3 +89,20 @@ def test_schema_job_takes_its_field_list_at_run_time(spark, tmp_path):
     assert [f.name for f in out.schema["user"].dataType.fields] == ["id", "created_at"]
     full = score_posts_schema_driven(spark, folder)
     assert out.count() == full.count()
+
+
+def test_ingest_batch_writes_ledger_and_topic(spark):
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    from feedlens.plans.scoring import ingest_feed_batch
+
+    folder = data_dir("sf0.01")
+    ledger = ingest_feed_batch(spark, folder)
+    paths = {f.rsplit("/", 2)[0] for f in ledger.inputFiles()}
+    assert len(paths) == 1
+    topic = spark.read.text(paths.pop() + "/topic")
+    assert Counter(r.value for r in topic.collect()) == Counter(r.value for r in ledger.collect())
+    sizes = topic.groupBy(F.input_file_name()).count().collect()
+    assert max(r["count"] for r in sizes) <= 500
