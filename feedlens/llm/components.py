@@ -25,7 +25,9 @@ def components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     spark, folder = links.sparkSession, new_run_dir(links.sparkSession, "components")
-    state, before, step = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other")).where("node <> other"), None, 0
+    state = materialize(links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other")).where("node <> other"),
+                        f"{folder}/links")
+    before, step = None, 0
     while True:
         both = state.unionByName(state.select(F.col("other").alias("node"), F.col("node").alias("other")))
         larger = (both.join(_least_neighbour(both), "node").where("other > node")
