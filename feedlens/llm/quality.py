@@ -94,7 +94,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
-def fit(index: np.ndarray, offsets: np.ndarray, grade: np.ndarray, rounds: int = 200, step: float = 0.1,
+def fit(index: np.ndarray, offsets: np.ndarray, grade: np.ndarray, rounds: int = 200, step: float = 0.3,
         sparsity: float = 3e-4, least_texts: int = 15) -> GradeModel:
     """Maximum likelihood with an absolute-value penalty, which leaves chance words without weight.
 
