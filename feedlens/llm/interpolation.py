@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.bytetext import LOWER, mix, pieces, prefix_hash, raw, span_hash, words
 from feedlens.sources.tables import table_path
-from feedlens.workspace import materialize, new_run_dir
+from feedlens.workspace import new_run_dir
 
 BATCH_BYTES = 8 << 20
 LEVELS = 32
 TOTALS = -1
 _END, _START = np.uint64(0x5DEECE66D), np.uint64(0xB5297A4D)
-_REPLY = "batch long, owner long, counts binary, distinct_words long, train_tokens long"
+_REPLY = "batch long, owner long, size long, counts binary, distinct_words long, train_tokens long"
 _COUNTED = "_row long, held_out boolean, word_counts binary, pair_counts binary, cells binary, distinct_words long, train_tokens long"
 
 
@@ -51,6 +51,18 @@ def tokens(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return tuple(np.concatenate(x) for x in zip(*every))
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers as compressed bytes.  Like bytes lie together, so what sorted hashes share takes no room."""
+    return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), "zstd", asbytes=True) if len(values) else b""
+
+
+def unpack(packed: bytes, size: int, kind: type) -> np.ndarray:
+    """The ``size`` numbers that ``pack`` was given."""
+    width = np.dtype(kind).itemsize
+    plain = np.frombuffer(pa.decompress(packed, size * width, "zstd", asbytes=True), np.uint8) if size else np.zeros(0, np.uint8)
+    return np.ascontiguousarray(plain.reshape(width, size).T).view(kind).ravel() if size else np.zeros(0, kind)
+
+
 def _level(counts: np.ndarray) -> np.ndarray:
     """Bucket of a context that was seen so often."""
     return np.minimum(np.frexp(counts.astype(np.float64))[1], LEVELS - 1)
@@ -92,12 +104,14 @@ def _counted(docs: DataFrame) -> DataFrame:
         cuts = np.searchsorted(keys, np.arange(1, batches, dtype=np.uint64) * (np.uint64(2**64 - 1) // owners))
         parts = list(zip(np.split(keys, cuts), np.split(counts, cuts)))
         return pa.table({"batch": pa.array([table.column("batch")[0].as_py()] * batches, pa.int64()), "owner": pa.array(range(batches), pa.int64()),
-                         "keys": pa.array([k.tobytes() for k, _ in parts], pa.binary()),
-                         "counts": pa.array([c.tobytes() for _, c in parts], pa.binary())})
+                         "size": pa.array([len(k) for k, _ in parts], pa.int64()),
+                         "keys": pa.array([pack(k) for k, _ in parts], pa.binary()),
+                         "counts": pa.array([pack(c) for _, c in parts], pa.binary())})
 
     def answer(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k, np.uint64) for k in table.column("keys").to_pylist()]
-        counts = np.concatenate([np.frombuffer(c, np.uint32) for c in table.column("counts").to_pylist()])
+        sizes = table.column("size").to_pylist()
+        keys = [unpack(k, n, np.uint64) for k, n in zip(table.column("keys").to_pylist(), sizes)]
+        counts = np.concatenate([unpack(c, n, np.uint32) for c, n in zip(table.column("counts").to_pylist(), sizes)])
         distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
         sums = np.bincount(place, counts, len(distinct)).astype(np.uint32)
         is_word = (distinct & np.uint64(1)) == 0
@@ -105,7 +119,8 @@ def _counted(docs: DataFrame) -> DataFrame:
         rows = len(keys)
         return pa.table({"batch": pa.array([*table.column("batch").to_pylist(), TOTALS], pa.int64()),
                          "owner": pa.array(table.column("owner").to_pylist() + [table.column("owner")[0].as_py()], pa.int64()),
-                         "counts": pa.array([b.tobytes() for b in back] + [b""], pa.binary()),
+                         "size": pa.array([*sizes, 0], pa.int64()),
+                         "counts": pa.array([pack(b) for b in back] + [b""], pa.binary()),
                          "distinct_words": pa.array([0] * rows + [int(np.sum(is_word & (sums > 0)))], pa.int64()),
                          "train_tokens": pa.array([0] * rows + [int(sums[is_word].sum(dtype=np.int64))], pa.int64())})
 
@@ -117,7 +132,7 @@ def _counted(docs: DataFrame) -> DataFrame:
         own, pairs, row = tokens(table.column("text"))
         keys = np.unique(np.concatenate((own, pairs)))
         replies = replies.sort_by("owner")
-        counts = np.frombuffer(b"".join(replies.column("counts").to_pylist()), np.uint32)
+        counts = np.concatenate([unpack(c, n, np.uint32) for c, n in zip(*(replies.column(c).to_pylist() for c in ("counts", "size")))])
         word, pair = counts[np.searchsorted(keys, own)], counts[np.searchsorted(keys, pairs)]
         ends = np.cumsum(np.bincount(row, minlength=table.num_rows))
         held_out = table.column("held_out").to_numpy()
@@ -136,7 +151,7 @@ def _counted(docs: DataFrame) -> DataFrame:
                          "distinct_words": pa.array([None] * table.num_rows, pa.int64()),
                          "train_tokens": pa.array([None] * table.num_rows, pa.int64())})
 
-    requests = dealt.groupBy("batch").applyInArrow(ask, "batch long, owner long, keys binary, counts binary")
+    requests = dealt.groupBy("batch").applyInArrow(ask, "batch long, owner long, size long, keys binary, counts binary")
     replies = requests.groupBy("owner").applyInArrow(answer, _REPLY)
     return dealt.groupBy("batch").cogroup(replies.groupBy("batch")).applyInArrow(look_up, _COUNTED)
 
@@ -152,17 +167,19 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     flagged = docs.select(F.xxhash64("doc_id", "text").alias("_row"), "doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    counted = materialize(_counted(flagged.select("_row", "text", "held_out")), new_run_dir(spark, "ngrams"))
+    folder = new_run_dir(spark, "ngrams")
+    _counted(flagged.select("_row", "text", "held_out")).write.option("compression", "zstd").parquet(folder)
+    counted = spark.read.parquet(folder)
     total, distinct = counted.where("_row is null").agg(F.coalesce(F.sum("train_tokens"), F.lit(0)),
                                                         F.coalesce(F.sum("distinct_words"), F.lit(0))).first()
 
-    def unpack(batches):
+    def list_cells(batches):
         for batch in batches:
             for cells in batch.column(0).to_pylist():
                 cell, times = np.frombuffer(cells, np.int64).reshape(2, -1)
                 yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(times)], ["cell", "times"])
 
-    cells = (counted.select("cells").where("cells is not null").mapInArrow(unpack, "cell long, times long")
+    cells = (counted.select("cells").where("cells is not null").mapInArrow(list_cells, "cell long, times long")
              .groupBy("cell").agg(F.sum("times").alias("times")).toPandas())
     weights = learn_weights(cells["cell"].to_numpy(np.int64), cells["times"].to_numpy(np.float64), total, distinct)
     base = np.log10(total + 0.5 * (distinct + 1))
