@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.bytetext import LOWER, mix, pieces, prefix_hash, raw, span_hash, words
+from feedlens.llm.exchange import by_owner, deal, pack, unpack
 from feedlens.sources.tables import table_path
 from feedlens.workspace import new_run_dir
 
@@ -51,18 +52,6 @@ def tokens(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return tuple(np.concatenate(x) for x in zip(*every))
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Whole numbers as compressed bytes.  Like bytes lie together, so what sorted hashes share takes no room."""
-    return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), "zstd", asbytes=True) if len(values) else b""
-
-
-def unpack(packed: bytes, size: int, kind: type) -> np.ndarray:
-    """The ``size`` numbers that ``pack`` was given."""
-    width = np.dtype(kind).itemsize
-    plain = np.frombuffer(pa.decompress(packed, size * width, "zstd", asbytes=True), np.uint8) if size else np.zeros(0, np.uint8)
-    return np.ascontiguousarray(plain.reshape(width, size).T).view(kind).ravel() if size else np.zeros(0, kind)
-
-
 def _level(counts: np.ndarray) -> np.ndarray:
     """Bucket of a context that was seen so often."""
     return np.minimum(np.frexp(counts.astype(np.float64))[1], LEVELS - 1)
@@ -91,22 +80,19 @@ def learn_weights(cells: np.ndarray, times: np.ndarray, total: int, distinct: in
 
 def _counted(docs: DataFrame) -> DataFrame:
     """Each document's token counts in the training texts, with rows of totals and of held-out cells beside them."""
-    total = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    batches = int(total // BATCH_BYTES + 1)
-    owners = np.uint64(batches)
-    dealt = docs.withColumn("batch", F.pmod(F.col("_row"), F.lit(batches)))
+    dealt, batches = deal(docs, F.col("_row"), BATCH_BYTES)
 
     def ask(table: pa.Table) -> pa.Table:
         own, pairs, row = tokens(table.column("text"))
         training = ~table.column("held_out").to_numpy()[row]
         keys, place = np.unique(np.concatenate((own, pairs)), return_inverse=True)
         counts = np.bincount(place, np.concatenate((training, training)), len(keys)).astype(np.uint32)
-        cuts = np.searchsorted(keys, np.arange(1, batches, dtype=np.uint64) * (np.uint64(2**64 - 1) // owners))
-        parts = list(zip(np.split(keys, cuts), np.split(counts, cuts)))
-        return pa.table({"batch": pa.array([table.column("batch")[0].as_py()] * batches, pa.int64()), "owner": pa.array(range(batches), pa.int64()),
-                         "size": pa.array([len(k) for k, _ in parts], pa.int64()),
-                         "keys": pa.array([pack(k) for k, _ in parts], pa.binary()),
-                         "counts": pa.array([pack(c) for _, c in parts], pa.binary())})
+        parts = [(o, keys[a:b], counts[a:b]) for o, a, b in by_owner(keys, batches)]
+        return pa.table({"batch": pa.array([table.column("batch")[0].as_py()] * len(parts), pa.int64()),
+                         "owner": pa.array([o for o, _, _ in parts], pa.int64()),
+                         "size": pa.array([len(k) for _, k, _ in parts], pa.int64()),
+                         "keys": pa.array([pack(k) for _, k, _ in parts], pa.binary()),
+                         "counts": pa.array([pack(c) for _, _, c in parts], pa.binary())})
 
     def answer(table: pa.Table) -> pa.Table:
         sizes = table.column("size").to_pylist()
