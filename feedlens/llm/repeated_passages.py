@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm.bytetext import pieces, prefix_hash, raw, span_hash
+from feedlens.llm.bytetext import mix, pieces, prefix_hash, raw, span_hash
 from feedlens.llm.exchange import by_owner, deal, pack, unpack
 from feedlens.llm.text_fingerprints import sliding_min
 from feedlens.sources.tables import table_path
@@ -50,7 +50,7 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tup
         starts = np.arange(sizes.sum()) + np.repeat(edges[:-1] - np.cumsum(sizes) + sizes, sizes)
         if not len(starts):
             continue
-        value = least[starts]
+        value = mix(least[starts])  # least hashes are small; owners have even ranges
         new = np.concatenate(([True], (value[1:] != value[:-1]) | (starts[1:] != starts[:-1] + 1)))
         place = np.arange(len(starts))
         new |= (place - np.maximum.accumulate(np.where(new, place, 0))) % reach == 0
