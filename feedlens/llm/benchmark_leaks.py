@@ -83,7 +83,11 @@ def _dense(passage: np.ndarray, term: np.ndarray, weight: np.ndarray, space: np.
     out = np.zeros((rows, space.shape[1]), np.float32)
     if len(passage):
         begins = np.flatnonzero(np.concatenate(([True], np.diff(passage) != 0)))
-        out[passage[begins]] = np.add.reduceat(space[term] * weight[:, None].astype(np.float32), begins, axis=0)
+        sizes, weight = np.diff(np.append(begins, len(passage))), weight.astype(np.float32)
+        # One term of every passage at a time: no passage has more terms than words.
+        for k in range(sizes.max()):
+            at = begins[sizes > k] + k
+            out[passage[at]] += space[term[at]] * weight[at, None]
     return out
 
 
