@@ -78,13 +78,12 @@ def remove_repeated_blocks(docs: DataFrame, removed_lines: str | None = None) ->
                 .agg(F.collect_list(F.struct("line", "lines", "block")).alias("found")))
     lines = F.split("text", "\n", -1)
     texts = (keyed.alias("d").join(suspects.alias("s"), _same_document("d", "s")).select("d._id", "d._key", lines.alias("all"), "found")
-             .dropDuplicates(["_id", "_key"])
              .select("_id", "_key", "all", F.explode("found").alias("f"))
              .select("_id", "_key", "f.*", F.array_join(F.slice("all", F.col("f.line") + 1, F.col("f.lines")), "\n").alias("bytes")))
     place = F.struct("_id", "_key", "line")
     firsts = texts.groupBy("block", "bytes").agg(F.min(place).alias("first"))
     later = (texts.join(firsts, ["block", "bytes"]).where(~place.eqNullSafe(F.col("first")))
-             .groupBy("_id", "_key").agg(F.flatten(F.collect_list(F.sequence("line", F.col("line") + F.col("lines") - 1))).alias("gone")))
+             .groupBy("_id", "_key").agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("line", F.col("line") + F.col("lines") - 1)))).alias("gone")))
     text = F.when(F.col("l.gone").isNull(), F.col("d.text")).otherwise(
         F.array_join(F.filter(F.split("d.text", "\n", -1), lambda x, i: ~F.array_contains("l.gone", i.cast("long"))), "\n"))
     out = (docs.withColumns({"_id": F.col("doc_id"), "_key": F.xxhash64("doc_id", "text")}).alias("d")
