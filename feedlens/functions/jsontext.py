@@ -1,9 +1,8 @@
 """Tests on raw JSON text that a typed parse cannot answer.
 
 ``from_json`` cannot tell an absent key from an explicit null, and it turns
-broken text into a struct of nulls.  ``json_object_keys`` validates the whole
-document and lists its top-level keys, which answers both questions with one
-tokenising pass and no materialised values.
+broken text into a struct of nulls.  The top-level keys of a valid object answer
+both questions.
 """
 
 from __future__ import annotations
@@ -13,8 +12,17 @@ from pyspark.sql import functions as F
 
 
 def top_level_keys(text: Column | str) -> Column:
-    """Top-level keys of a JSON object; null for anything that is not one."""
-    return F.json_object_keys(F.col(text) if isinstance(text, str) else text)
+    """Top-level keys of a JSON object; null for anything that is not one.
+
+    Spark's JSON functions overlook text after the value and take single quotes
+    for double ones.  Inside brackets, text after the object breaks the array;
+    text with an apostrophe must also pass the parser that knows double quotes only.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    quoted = ~F.contains(text, F.lit("'")) | F.try_parse_json(text).isNotNull()
+    closed = F.regexp_like(F.right(text, F.lit(20)), F.lit(r"\}\s*$"))
+    return F.when(closed & alone & quoted, F.json_object_keys(text))
 
 
 def has_key(keys: Column, key: str) -> Column:

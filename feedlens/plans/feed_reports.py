@@ -8,7 +8,7 @@ before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.dates import feed_timestamp, utc_day, utc_hour, utc_minute
@@ -89,8 +89,7 @@ def id_consistency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     value = F.when(digits, F.expr("try_cast(id_str as bigint)"))
     consistent = F.coalesce(digits & (value == F.col("id")), F.lit(False))
     return (ids.where(F.col("id").isNotNull() & F.col("id_str").isNotNull() & ~consistent)
-            .select("line_id", "id_str", "id", F.expr("try_subtract(id, try_cast(id_str as bigint))")
-                    .alias("diff")))
+            .select("line_id", "id_str", "id", F.try_subtract(F.col("id"), value).alias("diff")))
 
 
 # ----------------------------------------------------------------- gate accounting
@@ -134,13 +133,13 @@ def _tagged_posts(spark: SparkSession, tables_dir: str, *fields: str) -> DataFra
 
 
 def approx_distinct_authors_by_keyword_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct authors per keyword and UTC day (HyperLogLog++
-    with 1% relative standard deviation, near-exact for small counts)."""
+    """Approximate distinct authors per keyword and UTC day (a HyperLogLog
+    sketch of 2**14 cells, under 1% relative standard deviation, exact for small counts)."""
     tagged = _tagged_posts(spark, tables_dir, "user.id")
     per_kw = tagged.select(utc_day("received_at").alias("day"), F.explode("matched").alias("keyword"),
                            F.col("post")["user"]["id"].alias("user_id"))
     return per_kw.groupBy("day", "keyword").agg(
-        F.approx_count_distinct("user_id", 0.01).alias("n_authors"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", 14)).alias("n_authors"))
 
 
 def keyword_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,10 +225,16 @@ def lexicon_hit_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- links, tags, languages
 
+def _host(url: Column) -> Column:
+    """Host of a URL in lower case, without user and port; '' if it has none."""
+    authority = F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://([^/?#\\]*)", 1)
+    return F.lower(F.regexp_replace(authority, r"^.*@|:[0-9]*$", ""))
+
+
 def url_domain_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines linking to each host per UTC day (own links, each host once per line)."""
     posts = _posts(spark, tables_dir, "entities.urls", "extended_tweet.entities.urls")
-    hosts = F.transform(expanded_urls(F.col("post")), lambda u: F.lower(F.try_parse_url(u, F.lit("HOST"))))
+    hosts = F.transform(expanded_urls(F.col("post")), _host)
     distinct_hosts = F.array_distinct(F.filter(hosts, lambda h: h.isNotNull() & (h != "")))
     per_host = posts.select(utc_day("received_at").alias("day"), F.explode(distinct_hosts).alias("host"))
     return per_host.groupBy("day", "host").agg(F.count(F.lit(1)).alias("n_lines"))

@@ -147,14 +147,14 @@ def train_polarity_classifier(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # ----------------------------------------------------------------- lexicon fitting
 
-def fit_lexicon_weights(spark: SparkSession, tables_dir: str, min_posts: int = 3,
-                        smoothing: float = 1.0, scale: float = 2.0) -> DataFrame:
+def fit_lexicon_weights(spark: SparkSession, tables_dir: str, shrink: float = 10.0, scale: float = 2.0) -> DataFrame:
     """Word weights for the lexicon scorer learned from labelled posts.
 
-    For every word used by at least ``min_posts`` labelled posts, the weight
-    is the smoothed log-odds of a positive over a negative label among the
-    posts using it, times ``scale``, rounded and clipped to [-5, 5].  Words
-    already in the lexicon carry their current weight beside the new one.
+    The weight compares how often positive and negative posts use a word: the
+    logarithm of the ratio of both rates, times ``scale``, rounded and clipped to
+    [-5, 5].  ``shrink`` posts that use the word without regard to the label are
+    added to its counts, so that a few posts give little weight.  Words already
+    in the lexicon carry their current weight beside the new one.
     """
     examples = labelled_examples(spark, tables_dir)
     words = examples.select("label", F.explode(F.array_distinct(tokens(F.col("text")))).alias("word"))
@@ -162,12 +162,14 @@ def fit_lexicon_weights(spark: SparkSession, tables_dir: str, min_posts: int = 3
         F.count_if(F.col("label") == "positive").alias("n_positive"),
         F.count_if(F.col("label") == "negative").alias("n_negative"),
         F.count_if(F.col("label") == "neutral").alias("n_neutral"))
-    used = counts.where(F.col("n_positive") + F.col("n_negative") + F.col("n_neutral") >= min_posts)
-    log_odds = F.log((F.col("n_positive") + smoothing) / (F.col("n_negative") + smoothing))
+    positive, negative = examples.agg(F.count_if(F.col("label") == "positive"), F.count_if(F.col("label") == "negative")).first()
+    share = positive / max(1, positive + negative)
+    log_odds = (F.log((F.col("n_positive") + shrink * share) / positive) - F.log((F.col("n_negative") + shrink * (1 - share)) / negative)
+                if positive and negative else F.lit(0.0))
     weight = F.greatest(F.lit(-5), F.least(F.lit(5), F.round(log_odds * scale).cast("int")))
     current = tables.lexicon(spark, tables_dir).select(F.lower(F.trim("word")).alias("word"),
                                                          F.col("weight").alias("current_weight"))
-    fitted = used.withColumn("weight", weight).join(current, "word", "left")
+    fitted = counts.withColumn("weight", weight).join(current, "word", "left")
     return fitted.select("word", "weight", "current_weight", "n_positive", "n_negative", "n_neutral")
 
 

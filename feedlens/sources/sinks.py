@@ -103,9 +103,9 @@ def write_text(df: DataFrame, path: str, value_col: str = "value", mode: str = "
     df.select(F.col(value_col).alias("value")).write.mode(mode).text(path)
 
 
-def publish_raw(df: DataFrame, path: str, value_col: str = "value", max_per_file: int | None = 500) -> None:
-    """Publish payloads unchanged to a topic folder in files of at most
-    ``max_per_file`` messages (the broker's batch size)."""
+def publish_raw(df: DataFrame, path: str, value_col: str = "value", max_per_file: int | None = None) -> None:
+    """Publish payloads unchanged to a topic folder, one file a task, or files of at
+    most ``max_per_file`` messages for a reader that needs small ones."""
     writer = df.select(F.col(value_col).alias("value")).write.mode("append")
     if max_per_file:
         writer = writer.option("maxRecordsPerFile", max_per_file)

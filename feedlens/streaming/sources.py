@@ -12,14 +12,15 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger:
     """Files of table ``name`` under ``folder``, read as a stream with the
     table's declared schema.
 
-    ``file_pattern`` selects the table's files when the folder holds other
-    tables too (default ``<name>.parquet``; pass ``"*"`` for a folder of one
-    table's part files).
+    The table is ``<name>.parquet``, one file or a folder of part files.
+    ``file_pattern`` instead selects files right under ``folder`` (``"*"``: all).
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    pattern = file_pattern or f"{name}.parquet"
-    if pattern != "*":
-        reader = reader.option("pathGlobFilter", pattern)
+    if file_pattern is None:
+        # Spark takes a plain path for a folder; a pattern may match a single file as well.
+        folder = f"{folder.rstrip('/')}/{name}.{{parquet}}"
+    elif file_pattern != "*":
+        reader = reader.option("pathGlobFilter", file_pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)

@@ -40,12 +40,12 @@ def test_fitted_weights_match_a_brute_force_count(spark):
     for label, text in examples.values():
         for w in set(pm.toks(text)):
             counts[w][label] += 1
+    labels = Counter(label for label, _ in examples.values())
+    share = labels["positive"] / (labels["positive"] + labels["negative"])
+    assert set(fitted) == set(counts)
     for word, c in counts.items():
-        if sum(c.values()) < 3:
-            assert word not in fitted
-            continue
-        expected = max(-5, min(5, round(2.0 * math.log((c["positive"] + 1) / (c["negative"] + 1)))))
-        assert fitted[word].weight == expected, word
+        odds = math.log((c["positive"] + 10 * share) / labels["positive"]) - math.log((c["negative"] + 10 * (1 - share)) / labels["negative"])
+        assert fitted[word].weight == max(-5, min(5, round(2.0 * odds))), word
         assert (fitted[word].n_positive, fitted[word].n_negative, fitted[word].n_neutral) == (
             c["positive"], c["negative"], c["neutral"])
 

@@ -120,7 +120,7 @@ def test_named_operators_of_the_inventory(spark):
     assert sum(r.n_posts for r in by_day) == scored.where(F.col("created_at").isNotNull()).count()
 
     out = os.path.join(tempfile.mkdtemp(), "topic")
-    publish_raw(spark.range(1200).select(F.col("id").cast("string").alias("value")).coalesce(1), out)
+    publish_raw(spark.range(1200).select(F.col("id").cast("string").alias("value")).coalesce(1), out, max_per_file=500)
     assert len([f for f in os.listdir(out) if f.startswith("part-")]) == 3
 
     ts = spark.createDataFrame([("2026-03-02 10:00:05",)], "s string").select(F.to_timestamp("s").alias("t"))
