@@ -10,14 +10,14 @@ The scorer follows the lexicon-based method of Taboada et al. (2011),
   ``magnitude = sum(|w|) / 5``;
 * no hits gives ``{0, 0}``; null text gives a null struct.
 
-The small-lexicon form inlines the word list as a map literal, so scoring is
+The word list is a literal (see :mod:`feedlens.functions.lookup`), so scoring is
 a narrow projection evaluated inside the executors' JVM with no shuffle and
 no Python worker.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,24 +29,12 @@ NEGATORS = ("not", "no", "never")
 WEIGHT_SCALE = 5.0
 
 
-def lexicon_map(entries: Iterable[tuple[str, int]]) -> Column:
-    """A map literal word -> weight from (word, weight) pairs."""
-    pairs = sorted((str(w), int(v)) for w, v in entries)
-    if not pairs:
-        return F.create_map().cast("map<string,int>")
-    return F.map_from_arrays(F.array(*[F.lit(w) for w, _ in pairs]),
-                             F.array(*[F.lit(v) for _, v in pairs]))
-
-
-def signed_hits(token_array: Column, lexmap: Column) -> Column:
+def signed_hits(token_array: Column, weight_of: Callable[[Column], Column]) -> Column:
     """Weights of the hits among ``token_array``, negated after a negator."""
     negators = F.array(*[F.lit(n) for n in NEGATORS])
     weights = F.transform(
         token_array,
-        lambda t, i: F.when(F.array_contains(negators, F.get(token_array, i - 1)),
-                            -F.try_element_at(lexmap, t))
-        .otherwise(F.try_element_at(lexmap, t)),
-    )
+        lambda t, i: F.when(F.array_contains(negators, F.get(token_array, i - 1)), -1).otherwise(1) * weight_of(t))
     return F.filter(weights, lambda w: w.isNotNull())
 
 

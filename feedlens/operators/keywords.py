@@ -7,89 +7,58 @@ tokens, in any order.  The post's tokens come from its long text (else its
 short text), its expanded links and the same fields of the posts it
 retweets or quotes.
 
-Two plans compute the same answer:
-
-* **inline** (the usual case): the keyword list is small configuration.  Its
-  size is checked, it is collected once, and matching becomes one narrow
-  projection with the list as a literal - no shuffle.
-* **join**: beyond ``INLINE_KEYWORD_LIMIT`` keywords the list is never
-  collected.  The distinct match texts are tokenised, their tokens joined to
-  keyword tokens, and a (text, keyword) pair matches when all of the
-  keyword's tokens joined; the keyword lists are joined back on the text.
-  Matching depends on the text alone, so repeated posts are matched once.
-
-:meth:`KeywordSet.from_terms` checks the size and picks the plan;
-:func:`track_keywords` runs whichever was picked.
+The keyword list is configuration, which doesn't grow with the posts.  It is read
+once and becomes a literal that holds each keyword under its first token, so a
+post is only compared with keywords that begin with one of its tokens, and
+matching is a narrow projection at every size of the list.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.functions.lookup import word_lookup
 from feedlens.functions.text import keyword_of, tokens
 from feedlens.operators.parse import embedded, expanded_urls, post_text
 from feedlens.operators.staging import compute_once
 
-INLINE_KEYWORD_LIMIT = 2000
-
 # Post fields the match reads (for narrowing the post parse).
 MATCH_FIELDS = ["text", "extended_tweet", "entities.urls", "retweeted_status", "quoted_status"]
 
 
-def keyword_table(tracked_terms: DataFrame) -> DataFrame:
-    """Distinct keywords of the active phrases, with their token arrays."""
-    kw = (tracked_terms.where(F.col("active"))
-          .select(keyword_of("phrase").alias("keyword"))
-          .where(F.col("keyword") != "")
-          .distinct())
-    return kw.select("keyword", F.split("keyword", " ").alias("tokens"))
-
-
 @dataclass(frozen=True)
 class KeywordSet:
-    """The tracked keywords: a checked, collected list (inline plan) or, past
-    the size limit, the keyword table itself (join plan)."""
+    """The tracked keywords, ascending: tokens joined by one space."""
 
-    keywords: tuple[tuple[str, tuple[str, ...]], ...]
-    table: DataFrame | None = None
+    keywords: tuple[str, ...]
 
     @classmethod
-    def from_terms(cls, tracked_terms: DataFrame, limit: int = INLINE_KEYWORD_LIMIT) -> "KeywordSet":
-        """Collect at most ``limit + 1`` keywords; more than ``limit`` selects
-        the join plan and nothing is collected."""
-        table = keyword_table(tracked_terms)
-        rows = table.limit(limit + 1).collect()
-        if len(rows) > limit:
-            return cls((), table)
-        rows = sorted(rows, key=lambda r: r["keyword"])
-        return cls(tuple((r["keyword"], tuple(r["tokens"])) for r in rows))
-
-    @property
-    def inline(self) -> bool:
-        return self.table is None
+    def from_terms(cls, tracked_terms: DataFrame) -> "KeywordSet":
+        """The distinct keywords of the active phrases."""
+        found = (tracked_terms.where(F.col("active"))
+                 .select(keyword_of("phrase").alias("keyword"))
+                 .where(F.col("keyword") != "")
+                 .distinct())
+        return cls(tuple(sorted(r["keyword"] for r in found.collect())))
 
     @property
     def names(self) -> list[str]:
-        if not self.inline:
-            raise ValueError("keyword list too large to collect")
-        return [k for k, _ in self.keywords]
-
-    def literal(self) -> Column:
-        if not self.keywords:
-            return F.array().cast("array<struct<keyword:string,tokens:array<string>>>")
-        return F.array(*[
-            F.struct(F.lit(k).alias("keyword"), F.array(*[F.lit(t) for t in toks]).alias("tokens"))
-            for k, toks in self.keywords
-        ])
+        return list(self.keywords)
 
     def matched(self, post_tokens: Column) -> Column:
-        """Keywords (ascending) all of whose tokens occur in ``post_tokens``."""
-        hits = F.filter(self.literal(),
-                        lambda k: F.forall(k["tokens"], lambda t: F.array_contains(post_tokens, t)))
-        return F.transform(hits, lambda k: k["keyword"])
+        """Keywords (ascending) all of whose tokens occur in ``post_tokens``,
+        which are distinct; none for null."""
+        by_first = defaultdict(list)
+        for keyword in self.keywords:
+            by_first[keyword.split(" ")[0]].append(keyword)
+        starting = word_lookup(by_first, "array<string>")
+        candidates = F.flatten(F.filter(F.transform(post_tokens, starting), lambda found: found.isNotNull()))
+        hits = F.filter(candidates, lambda k: F.forall(F.split(k, " "), lambda t: F.array_contains(post_tokens, t)))
+        return F.coalesce(F.array_sort(hits), F.array().cast("array<string>"))
 
 
 def match_text(post: Column, retweeted: Column, quoted: Column) -> Column:
@@ -103,13 +72,6 @@ def match_text(post: Column, retweeted: Column, quoted: Column) -> Column:
     return F.array_join(parts, " ")
 
 
-def with_match_text(posts: DataFrame, post_col: str = "post") -> DataFrame:
-    """Add ``match_text``: the post's text, links and embedded posts' text and links."""
-    p = F.col(post_col)
-    staged = compute_once(posts, _rt=embedded(p["retweeted_status"]), _qt=embedded(p["quoted_status"]))
-    return compute_once(staged, match_text=match_text(p, F.col("_rt"), F.col("_qt"))).drop("_rt", "_qt")
-
-
 def with_match_tokens(posts: DataFrame, post_col: str = "post") -> DataFrame:
     """Add ``match_tokens`` (distinct tokens matched against keywords)."""
     p = F.col(post_col)
@@ -121,50 +83,12 @@ def with_match_tokens(posts: DataFrame, post_col: str = "post") -> DataFrame:
 def track_keywords(posts: DataFrame, keywords: KeywordSet, post_col: str = "post",
                    keep_unmatched: bool = False) -> DataFrame:
     """Add ``matched`` (ascending keywords); drop posts with none unless asked."""
-    if not keywords.inline:
-        return _track_by_join(posts, keywords.table, post_col, keep_unmatched)
     staged = with_match_tokens(posts, post_col)
     out = compute_once(staged, matched=keywords.matched(F.col("match_tokens"))).drop("match_tokens")
     return out if keep_unmatched else out.where(F.size("matched") > 0)
 
 
-def _track_by_join(posts: DataFrame, keyword_rows: DataFrame, post_col: str, keep_unmatched: bool) -> DataFrame:
-    staged = with_match_text(posts, post_col)
-    texts = staged.select("match_text").where(F.col("match_text").isNotNull()).distinct()
-    matched = match_texts_by_join(texts, keyword_rows)
-    joined = staged.join(matched, "match_text", "left").drop("match_text")
-    out = joined.withColumn("matched", F.coalesce(F.col("matched"), F.array().cast("array<string>")))
-    return out if keep_unmatched else out.where(F.size("matched") > 0)
-
-
-def match_texts_by_join(texts: DataFrame, keyword_rows: DataFrame) -> DataFrame:
-    """``(match_text, matched)`` for distinct texts matching at least one keyword."""
-    toks = texts.select("match_text", F.explode(F.array_distinct(tokens(F.col("match_text")))).alias("token"))
-    kw_tokens = keyword_rows.select("keyword", F.explode(F.array_distinct("tokens")).alias("token"))
-    kw_sizes = keyword_rows.select("keyword", F.size(F.array_distinct("tokens")).alias("n_needed"))
-    pairs = (toks.join(kw_tokens, "token")
-             .groupBy("match_text", "keyword").agg(F.count(F.lit(1)).alias("n_found"))
-             .join(kw_sizes, "keyword")
-             .where(F.col("n_found") == F.col("n_needed")))
-    return pairs.groupBy("match_text").agg(F.array_sort(F.collect_list("keyword")).alias("matched"))
-
-
 def keywords_in_text(df: DataFrame, text: Column, keywords: KeywordSet, out: str = "matched") -> DataFrame:
     """Add ``out``: the keywords (ascending) whose tokens all occur in ``text``."""
-    staged = compute_once(df, _kw_text=text)
-    if keywords.inline:
-        toks = compute_once(staged, _kw_tokens=F.array_distinct(tokens(F.col("_kw_text"))))
-        return compute_once(toks, **{out: keywords.matched(F.col("_kw_tokens"))}).drop("_kw_text", "_kw_tokens")
-    texts = (staged.select(F.col("_kw_text").alias("match_text"))
-             .where(F.col("match_text").isNotNull()).distinct())
-    matched = match_texts_by_join(texts, keywords.table).withColumnRenamed("match_text", "_kw_text")
-    joined = staged.join(matched, "_kw_text", "left").drop("_kw_text")
-    found = F.coalesce(F.col("matched"), F.array().cast("array<string>"))
-    return joined.withColumn("_kw_found", found).drop("matched").withColumnRenamed("_kw_found", out)
-
-
-def match_by_join(posts: DataFrame, key: str, keywords: DataFrame, post_col: str = "post") -> DataFrame:
-    """``(key, matched)`` for posts matching at least one keyword, by the join plan."""
-    staged = with_match_text(posts.select(key, post_col), post_col)
-    texts = staged.select("match_text").where(F.col("match_text").isNotNull()).distinct()
-    return staged.join(match_texts_by_join(texts, keywords), "match_text").select(key, "matched")
+    staged = compute_once(df, _kw_tokens=F.array_distinct(tokens(text)))
+    return compute_once(staged, **{out: keywords.matched(F.col("_kw_tokens"))}).drop("_kw_tokens")

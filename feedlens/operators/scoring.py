@@ -1,10 +1,8 @@
 """Sentiment scoring operators.
 
 * :func:`score_sentiment` - lexicon scoring (see :mod:`feedlens.functions.sentiment`).
-  A lexicon of checked, bounded size is collected once and inlined as a map
-  literal; the scoring is then a narrow projection.  Larger lexicons go
-  through :func:`score_by_join`, which scores each distinct text with a join
-  and joins the scores back, so no lexicon is ever held whole by one task.
+  A lexicon is configuration, which doesn't grow with the posts: it is read once
+  and becomes a literal, and scoring is a narrow projection at every size.
 * :func:`neutral_on_failure` / :func:`drop_on_failure` - what a job does with
   a row whose text could not be scored (a null ``sentiment``).
 * :func:`score_with_model` - a user-supplied model behind an iterator pandas
@@ -22,12 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.functions.sentiment import NEGATORS, WEIGHT_SCALE, lexicon_map, score_struct, signed_hits, sum_of
+from feedlens.functions.lookup import word_lookup
+from feedlens.functions.sentiment import NEGATORS, WEIGHT_SCALE, score_struct, signed_hits, sum_of
 from feedlens.functions.text import tokens
 from feedlens.operators.staging import compute_once
 
-INLINE_LEXICON_LIMIT = 5000
-
 SENTIMENT_TYPE = T.StructType([
     T.StructField("score", T.DoubleType()),
     T.StructField("magnitude", T.DoubleType()),
@@ -36,36 +33,19 @@ SENTIMENT_TYPE = T.StructType([
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Word weights: a collected list small enough to inline, or, past the
-    size limit, the ``(word, weight)`` table itself for the join plan."""
+    """Word weights; a word listed more than once has the greatest."""
 
     entries: tuple[tuple[str, int], ...]
-    table: DataFrame | None = None
 
     @classmethod
-    def from_table(cls, table: DataFrame, limit: int = INLINE_LEXICON_LIMIT) -> "Lexicon":
-        """Collect at most ``limit + 1`` words; more than ``limit`` selects
-        the join plan and nothing is collected."""
+    def from_table(cls, table: DataFrame) -> "Lexicon":
+        """Read a ``(word, weight)`` table; rows with a null are left out."""
         words = table.select(F.lower(F.trim("word")).alias("word"), "weight").where(
             F.col("word").isNotNull() & F.col("weight").isNotNull())
-        rows = words.limit(limit + 1).collect()
-        if len(rows) > limit:
-            return cls((), words)
-        return cls(tuple(sorted((r["word"], int(r["weight"])) for r in rows)))
-
-    @property
-    def inline(self) -> bool:
-        return self.table is None
-
-    def as_map(self) -> Column:
-        if not self.inline:
-            raise ValueError("lexicon too large to inline")
-        return lexicon_map(self.entries)
+        return cls(tuple(sorted((r["word"], int(r["weight"])) for r in words.collect())))
 
     def as_dict(self) -> dict[str, int]:
-        if not self.inline:
-            raise ValueError("lexicon too large to collect")
-        return dict(self.entries)
+        return dict(sorted(self.entries))
 
 
 def score_sentiment(df: DataFrame, text: Column, lexicon: Lexicon, out: str = "sentiment",
@@ -73,14 +53,10 @@ def score_sentiment(df: DataFrame, text: Column, lexicon: Lexicon, out: str = "s
     """Add ``out`` = ``{score, magnitude}`` of ``text``; null text gives null.
 
     With ``hits_col`` the number of lexicon hits is added as well (null for
-    null text).  A lexicon past the inline limit is applied with
-    :func:`score_by_join`.
+    null text).
     """
-    if not lexicon.inline:
-        staged = compute_once(df, _sent_text=text)
-        return score_by_join(staged, "_sent_text", lexicon.table, out, hits_col).drop("_sent_text")
     staged = compute_once(df, _sent_tokens=tokens(text))
-    staged = compute_once(staged, _sent_hits=signed_hits(F.col("_sent_tokens"), lexicon.as_map()))
+    staged = compute_once(staged, _sent_hits=signed_hits(F.col("_sent_tokens"), word_lookup(lexicon.as_dict(), "int")))
     hits = F.col("_sent_hits")
     n = F.size(hits)
     result = F.when(F.col("_sent_tokens").isNotNull(), score_struct(sum_of(hits), sum_of(hits, True), n))
@@ -90,39 +66,6 @@ def score_sentiment(df: DataFrame, text: Column, lexicon: Lexicon, out: str = "s
     return staged.drop("_sent_tokens", "_sent_hits")
 
 
-def score_by_join(df: DataFrame, text_col: str, lexicon: DataFrame, out: str = "sentiment",
-                  hits_col: str | None = None) -> DataFrame:
-    """Lexicon scoring for lexicons too large to inline.
-
-    Each distinct text is tokenised with positions, joined to the lexicon
-    (Spark picks broadcast or shuffle by the lexicon's size), aggregated, and
-    the scores are joined back on the text.  Equal texts are scored once,
-    which also absorbs a hot text repeated by a bot.
-    """
-    words = lexicon.select(F.lower(F.trim("word")).alias("token"), F.col("weight").cast("bigint").alias("weight"))
-    texts = df.select(F.col(text_col).alias("_text")).where(F.col("_text").isNotNull()).distinct()
-    toks = texts.select("_text", tokens(F.col("_text")).alias("_toks"))
-    exploded = toks.select("_text", F.posexplode("_toks").alias("pos", "token"),
-                           F.get(F.col("_toks"), F.col("pos") - 1).alias("prev"))
-    negators = F.array(*[F.lit(n) for n in NEGATORS])
-    hits = exploded.join(words, "token").select(
-        "_text",
-        F.when(F.array_contains(negators, F.col("prev")), -F.col("weight")).otherwise(F.col("weight")).alias("w"))
-    sums = hits.groupBy("_text").agg(F.sum("w").alias("_total"), F.sum(F.abs("w")).alias("_abs"),
-                                     F.count("*").alias("_n"))
-    scored = texts.join(sums, "_text", "left").select(
-        "_text",
-        score_struct(F.coalesce("_total", F.lit(0)), F.coalesce("_abs", F.lit(0)),
-                     F.coalesce("_n", F.lit(0))).alias(out),
-        F.coalesce("_n", F.lit(0)).cast("bigint").alias("_hits"))
-    joined = df.join(scored, df[text_col].eqNullSafe(scored["_text"]), "left")
-    if hits_col:
-        joined = joined.withColumnRenamed("_hits", hits_col)
-    else:
-        joined = joined.drop("_hits")
-    return joined.drop("_text")
-
-
 def neutral_on_failure(df: DataFrame, col: str = "sentiment") -> DataFrame:
     """A row whose text could not be scored keeps its place with ``{0, 0}``."""
     zero = F.struct(F.lit(0.0).alias("score"), F.lit(0.0).alias("magnitude"))

@@ -16,6 +16,8 @@ fitted model's coefficients live on the driver, as Spark ML keeps them.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, SQLTransformer, StringIndexer, VectorAssembler
@@ -23,6 +25,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.functions.lookup import word_table
 from feedlens.functions.sentiment import NEGATORS
 from feedlens.functions.text import TOKEN_PATTERN, tokens
 from feedlens.operators.parse import feed_posts
@@ -54,17 +57,18 @@ def majority_labels(labels: DataFrame) -> DataFrame:
 
 
 def post_texts(lines: DataFrame) -> DataFrame:
-    """``(id_str, text)``: long text of top-level feed posts, one per post."""
-    posts = feed_posts(lines)
+    """``(id_str, text)``: long text of top-level feed posts, one row a delivery."""
     p = F.col("post")
-    return (posts.where(p["id_str"].isNotNull() & p["extended_tweet"]["full_text"].isNotNull())
-            .groupBy(p["id_str"].alias("id_str"))
-            .agg(F.max(p["extended_tweet"]["full_text"]).alias("text")))
+    texts = feed_posts(lines, fields=["id_str", "extended_tweet"]).select(
+        p["id_str"].alias("id_str"), p["extended_tweet"]["full_text"].alias("text"))
+    return texts.where(F.col("id_str").isNotNull() & F.col("text").isNotNull())
 
 
 def labelled_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = majority_labels(tables.sentiment_labels(spark, tables_dir))
-    return labels.join(post_texts(tables.feed_lines(spark, tables_dir)), "id_str")
+    labelled = post_texts(tables.feed_lines(spark, tables_dir)).join(labels, "id_str")
+    # Few posts have labels, so redelivered texts are folded after the join.
+    return labelled.groupBy("id_str", "label").agg(F.max("text").alias("text"))
 
 
 def polarity(score: F.Column) -> F.Column:
@@ -88,13 +92,12 @@ def _sql_literal(text: str) -> str:
 def lexicon_feature_stage(lexicon: Lexicon, text_col: str = "text") -> SQLTransformer:
     """An ML stage adding lexicon features (summed weight, positive and
     negative hit counts) computed by the same rules as the scorer.  The
-    lexicon is written into the stage, so it must be within the inline limit."""
-    if not lexicon.inline:
-        raise ValueError("lexicon features need a lexicon within the inline limit")
-    pairs = ", ".join(f"{_sql_literal(w)}, {int(v)}" for w, v in lexicon.entries) or "'', 0"
+    lexicon is written into the stage."""
+    maps = word_table(lexicon.as_dict())
+    table = f"from_json({_sql_literal(json.dumps(maps))}, 'array<map<string,int>>')"
     negators = ", ".join(_sql_literal(n) for n in NEGATORS)
     weights = (f"filter(transform(_toks, (t, i) -> IF(i > 0 AND array_contains(array({negators}), "
-               f"get(_toks, i - 1)), -1, 1) * try_element_at(map({pairs}), t)), x -> x IS NOT NULL)")
+               f"get(_toks, i - 1)), -1, 1) * try_element_at(get({table}, cast(crc32(t) % {len(maps)} AS int)), t)), x -> x IS NOT NULL)")
     statement = (
         "SELECT *, cast(aggregate(_w, 0, (a, x) -> a + x) AS double) AS lex_sum, "
         "cast(size(filter(_w, x -> x > 0)) AS double) AS lex_pos, "

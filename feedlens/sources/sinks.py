@@ -10,6 +10,7 @@ then repoint the table, so readers never see a half-written table.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +75,35 @@ def append_existing(df: DataFrame, name: str) -> None:
     _in_table_order(spark, df, name).write.insertInto(name)
 
 
+def batch_appender(spark: SparkSession, name: str, checkpoint: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that appends each micro-batch to table ``name`` once.
+
+    A batch is written to a folder of its own below the table's, named for the
+    stream and the batch, so a batch that is repeated after a failure takes the
+    place of its first attempt.  Rows written in any other way stay as they are.
+    The table is set to read the folders below its own; that rules out bucketed
+    and partitioned tables.
+    """
+    if any(c.isBucket or c.isPartition for c in spark.catalog.listColumns(name)):
+        raise ValueError(f"table {name} is bucketed or partitioned; streams append to plain tables only")
+    spark.sql(f"ALTER TABLE {name} SET SERDEPROPERTIES ('recursiveFileLookup' = 'true')")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        # Spark keeps the stream's id, which outlasts restarts, in its checkpoint.
+        stream = spark.read.json(f"{checkpoint}/metadata").first()["id"]
+        folder = f"{table_location(spark, name)}/stream-{stream}/{batch_id}"
+        _in_table_order(spark, batch, name).write.mode("overwrite").parquet(folder)
+        spark.catalog.refreshTable(name)
+
+    return append
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that holds a catalog table's files."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location").collect()
+    return described[-1]["data_type"].rstrip("/")
+
+
 def replace_table(spark: SparkSession, name: str, df: DataFrame, versions_dir: str) -> str:
     """Replace the contents of table ``name`` with ``df``.
 

@@ -14,7 +14,7 @@ from feedlens.operators.scoring import Lexicon
 from feedlens.plans.jobs import ingest_job, schema_job, typed_job
 from feedlens.plans.topic_reports import PROCESSING_OUTCOMES, tag_outcomes
 from feedlens.schemas import SCORED_COLUMNS, SCORED_TABLE_FIELDS
-from feedlens.sources.sinks import TableMissingError
+from feedlens.sources.sinks import TableMissingError, batch_appender, create_table
 from feedlens.streaming.runner import run_until_caught_up
 
 LEDGER_SCHEMA = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("value", T.StringType())])
@@ -50,8 +50,11 @@ def start_schema_scoring(messages: DataFrame, lexicon: Lexicon, table: str, loca
     on first use); malformed payloads are counted in the query progress."""
     rows = schema_job(messages, lexicon, SCORED_TABLE_FIELDS, text_col=text_col, observation="schema_messages")
     rows = rows.observe("schema_rows", F.count(F.lit(1)).alias("rows"))
-    writer = rows.select(*SCORED_COLUMNS).writeStream.format("parquet").option("path", location)
-    return run_until_caught_up(writer, checkpoint, interval, table=table)
+    rows = rows.select(*SCORED_COLUMNS)
+    spark = rows.sparkSession
+    create_table(spark, table, location, rows.schema)
+    writer = rows.writeStream.foreachBatch(batch_appender(spark, table, checkpoint))
+    return run_until_caught_up(writer, checkpoint, interval)
 
 
 def start_typed_scoring(spark: SparkSession, messages: DataFrame, lexicon: Lexicon, table: str,
@@ -60,8 +63,8 @@ def start_typed_scoring(spark: SparkSession, messages: DataFrame, lexicon: Lexic
     if not spark.catalog.tableExists(table):
         raise TableMissingError(f"table {table} does not exist; this job never creates it")
     rows = typed_job(messages, lexicon, text_col=text_col, observation="typed_messages")
-    writer = rows.select(*SCORED_COLUMNS).writeStream.format("parquet")
-    return run_until_caught_up(writer, checkpoint, interval, table=table)
+    writer = rows.select(*SCORED_COLUMNS).writeStream.foreachBatch(batch_appender(spark, table, checkpoint))
+    return run_until_caught_up(writer, checkpoint, interval)
 
 
 # ----------------------------------------------------------------- loss accounting

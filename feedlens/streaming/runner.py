@@ -9,19 +9,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 log = logging.getLogger("feedlens")
 
 
-def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, interval: str | None = None,
-                        table: str | None = None) -> StreamingQuery:
+def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Start a streaming query with its checkpoint.
 
     Without ``interval`` it processes everything available now and stops (a
     bounded catch-up run, for backfills, schedules and tests) and returns the
     finished query.  With ``interval`` (e.g. ``"30 seconds"``) it keeps
     running with a micro-batch every interval and the running query is
-    returned.  ``table`` appends to a catalog table instead of a path sink.
+    returned.
     """
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    query = writer.toTable(table) if table else writer.start()
+    query = writer.start()
     if not interval:
         query.awaitTermination()
         log_progress(query)

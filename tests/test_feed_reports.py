@@ -403,3 +403,15 @@ def test_thread_resolution_on_built_links(spark, tmp_path):
     assert got["z"] == (None, None)
     assert got["m"] == ("gone", 1)
     assert "c0" not in got
+
+
+def test_cycles_add_one_round_of_thread_resolution(spark, tmp_path):
+    # Made-up reply links: a long run of finished replies and one cycle.
+    links = [("root", None)] + [(f"r{i}", "root") for i in range(500)] + [("x", "y"), ("y", "x")]
+    df = spark.createDataFrame(links, "id_str string, parent string")
+    rows = threads.resolve_roots(spark, df, str(tmp_path / "work")).collect()
+    assert len(rows) == 502 and sum(r.root_id_str is None for r in rows) == 2
+    rounds = sorted(p.name for p in (tmp_path / "work").glob("round-*"))
+    assert rounds == ["round-0", "round-1"]
+    # Finished replies are written once.
+    assert not list((tmp_path / "work" / "round-1").glob("done=true"))

@@ -1,51 +1,45 @@
-"""Operators whose scale-out plans must agree with their inline plans, and
-the user-model hook."""
+"""Keyword matching and lexicon scoring at any size of their lists, and the
+user-model hook."""
 
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from feedlens.operators.keywords import KeywordSet, keyword_table, match_by_join, track_keywords
+from feedlens.operators.keywords import KeywordSet, keywords_in_text, track_keywords
 from feedlens.operators.parse import feed_posts
-from feedlens.operators.scoring import Lexicon, LexiconModel, score_by_join, score_sentiment, score_with_model
+from feedlens.operators.scoring import Lexicon, LexiconModel, score_sentiment, score_with_model
 from feedlens.sources import tables
 from tests.conftest import data_dir
 from tests.helpers import bag
 
 
-def test_keyword_join_plan_matches_inline_plan(spark):
+def test_long_unused_lists_change_no_result(spark):
+    """Thousands of words and keywords that no post has: same rows, no shuffle."""
     folder = data_dir("sf0.01")
     posts = feed_posts(tables.feed_lines(spark, folder))
-    terms = tables.tracked_terms(spark, folder)
-    inline = track_keywords(posts, KeywordSet.from_terms(terms)).select("line_id", "matched")
-    joined = match_by_join(posts, "line_id", keyword_table(terms))
-    assert bag(inline.collect()) == bag(joined.collect())
-
-
-def test_lexicon_join_plan_matches_inline_plan(spark):
-    folder = data_dir("sf0.01")
-    posts = feed_posts(tables.feed_lines(spark, folder)).select(
-        "line_id", F.col("post")["extended_tweet"]["full_text"].alias("text"))
-    lexicon = tables.lexicon(spark, folder)
-    inline = score_sentiment(posts, F.col("text"), Lexicon.from_table(lexicon), hits_col="n").select(
-        "line_id", "sentiment", "n")
-    joined = score_by_join(posts, "text", lexicon, hits_col="n").select("line_id", "sentiment", "n")
-    assert bag(inline.collect()) == bag(joined.collect())
-
+    terms, words = tables.tracked_terms(spark, folder), tables.lexicon(spark, folder)
+    more_terms = terms.select("phrase", "active").unionByName(
+        spark.range(2100).select(F.concat(F.lit("unused"), "id").alias("phrase"), F.lit(True).alias("active")))
+    more_words = words.select("word", "weight").unionByName(
+        spark.range(6000).select(F.concat(F.lit("unused"), "id").alias("word"), F.lit(3).alias("weight")))
+    text = F.col("post")["extended_tweet"]["full_text"]
+    results = []
+    for t, w in [(terms, words), (more_terms, more_words)]:
+        tracked = track_keywords(posts, KeywordSet.from_terms(t), keep_unmatched=True)
+        scored = score_sentiment(tracked, text, Lexicon.from_table(w), hits_col="n")
+        assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+        results.append(bag(scored.select("line_id", "matched", "sentiment", "n").collect()))
+    assert results[0] == results[1]
 
-def test_inline_limits_are_enforced(spark):
-    import pytest
 
-    terms = spark.createDataFrame([(i, f"word{i}", True) for i in range(5)], "term_id long, phrase string, active boolean")
-    keywords = KeywordSet.from_terms(terms, limit=3)
-    assert not keywords.inline and keywords.keywords == ()
-    with pytest.raises(ValueError):
-        keywords.names
-    lex = spark.createDataFrame([(f"w{i}", 1) for i in range(5)], "word string, weight int")
-    lexicon = Lexicon.from_table(lex, limit=3)
-    assert not lexicon.inline
-    with pytest.raises(ValueError):
-        lexicon.as_map()
+def test_keywords_match_as_sets_of_tokens(spark):
+    terms = spark.createDataFrame([("New York", True), ("york", True), ("new new", True), ("old", False), ("#", True)],
+                                  "phrase string, active boolean")
+    texts = spark.createDataFrame([("York is new",), ("york york",), ("New!",), ("old",), ("",), (None,)], "text string")
+    rows = keywords_in_text(texts, F.col("text"), KeywordSet.from_terms(terms)).collect()
+    assert {r.text: r.matched for r in rows} == {
+        "York is new": ["new new", "new york", "york"], "york york": ["york"], "New!": ["new new"],
+        "old": [], "": [], None: []}
 
 
 class FlakyModel:
@@ -142,28 +136,3 @@ def test_kafka_records_map_to_the_message_envelope(spark):
     assert rows[0].message_id == "topic-a/3/17" and rows[0].payload == bytearray(b'{"a": 1}')
     assert [tuple(a) for a in rows[0].attributes] == [("origin", "ingest")]
     assert rows[1].payload == bytearray(b"") and rows[1].attributes == []
-
-
-def test_large_configuration_switches_to_join_plans(spark):
-    """Past the size limits nothing is collected and the join plans give the
-    same rows as the inline ones."""
-    from feedlens.operators.keywords import keywords_in_text
-
-    folder = data_dir("odd")
-    posts = feed_posts(tables.feed_lines(spark, folder))
-    terms, lexicon = tables.tracked_terms(spark, folder), tables.lexicon(spark, folder)
-    small_kw, large_kw = KeywordSet.from_terms(terms), KeywordSet.from_terms(terms, limit=2)
-    assert small_kw.inline and not large_kw.inline
-    a = track_keywords(posts, small_kw, keep_unmatched=True).select("line_id", "matched")
-    b = track_keywords(posts, large_kw, keep_unmatched=True).select("line_id", "matched")
-    assert bag(a.collect()) == bag(b.collect())
-    scored = tables.scored_posts(spark, folder)
-    c = keywords_in_text(scored, F.col("text"), small_kw).select("id_str", "text", "matched")
-    d = keywords_in_text(scored, F.col("text"), large_kw).select("id_str", "text", "matched")
-    assert bag(c.collect()) == bag(d.collect())
-    small_lex, large_lex = Lexicon.from_table(lexicon), Lexicon.from_table(lexicon, limit=5)
-    assert small_lex.inline and not large_lex.inline
-    text = F.col("post")["extended_tweet"]["full_text"]
-    e = score_sentiment(posts, text, small_lex, hits_col="n").select("line_id", "sentiment", "n")
-    f = score_sentiment(posts, text, large_lex, hits_col="n").select("line_id", "sentiment", "n")
-    assert bag(e.collect()) == bag(f.collect())
