@@ -310,10 +310,12 @@ def duplicate_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame
     """Posts delivered more than once, with the spread of their arrivals."""
     p = F.col("post")
     rows = _posts(spark, tables_dir, "id_str").where(p["id_str"].isNotNull())
-    grouped = rows.groupBy(p["id_str"].alias("id_str")).agg(
+    # Hashes stand for the lines, so that no text is shuffled.
+    hashed = rows.select(p["id_str"].alias("id_str"), "received_at", F.sha2("data", 256).alias("line_hash"))
+    grouped = hashed.groupBy("id_str").agg(
         F.count(F.lit(1)).alias("n_lines"), F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
-        (F.min("data") == F.max("data")).alias("identical"))
+        (F.min("line_hash") == F.max("line_hash")).alias("identical"))
     return grouped.where(F.col("n_lines") >= 2)
 
 

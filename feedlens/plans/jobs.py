@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from feedlens.functions.dates import feed_timestamp
 from feedlens.functions.jsontext import top_level_keys
 from feedlens.operators.filters import extended_ok, language_ok, original_ok
-from feedlens.operators.keywords import KeywordSet, track_keywords
+from feedlens.operators.keywords import MATCH_FIELDS, KeywordSet, track_keywords
 from feedlens.operators.parse import parse_lines
 from feedlens.operators.records import fill_defaults, project_schema, shape_rows, unparseable_dates
 from feedlens.operators.staging import compute_once
@@ -43,7 +43,7 @@ def ingest_selection(lines: DataFrame, keywords: KeywordSet, languages: Sequence
     Cheap tests (language, extended-text key) run before tokenising for the
     keyword match.
     """
-    posts = parse_lines(lines, text_col).where(F.col("kind") == "post")
+    posts = parse_lines(lines, text_col, MATCH_FIELDS + ["lang"]).where(F.col("kind") == "post")
     gated = posts.where(language_ok(F.col("post")["lang"], languages) & extended_ok(F.col("keys")))
     return track_keywords(gated, keywords)
 

@@ -40,12 +40,19 @@ def one_per_identity(rows: DataFrame, prefer: Column | None = None) -> DataFrame
     return chosen.unionByName(rows.where(F.col("id_str").isNull()).select(*SCORED_COLUMNS))
 
 
+def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows whose ``id_str`` is not in ``ids``; those with a null one stay out of the
+    join, where they would all meet in one task."""
+    known = rows.where(F.col("id_str").isNotNull()).join(ids, "id_str", "left_anti")
+    return known.select(*SCORED_COLUMNS).unionByName(rows.where(F.col("id_str").isNull()).select(*SCORED_COLUMNS))
+
+
 def merged_by_identity(target: DataFrame, source: DataFrame) -> DataFrame:
     """Target rows whose identity the source does not hold, plus the source
     reduced to one row per identity (null identities kept as they are)."""
     incoming = one_per_identity(source.select(*SCORED_COLUMNS))
     ids = source.where(F.col("id_str").isNotNull()).select("id_str").distinct()
-    kept = target.join(ids, "id_str", "left_anti").select(*SCORED_COLUMNS)
+    kept = without_ids(target, ids)
     return kept.unionByName(incoming)
 
 
@@ -68,7 +75,7 @@ def dedupe_scored(spark: SparkSession, table: str, versions_dir: str) -> DataFra
 
 def deleted_ids(lines: DataFrame) -> DataFrame:
     """Distinct post ids named by delete notices in raw feed lines."""
-    notices = parse_lines(lines).where(F.col("kind") == "delete")
+    notices = parse_lines(lines, fields=["delete"]).where(F.col("kind") == "delete")
     return (notices.select(F.col("post")["delete"]["status"]["id_str"].alias("id_str"))
             .where(F.col("id_str").isNotNull()).distinct())
 
@@ -76,8 +83,7 @@ def deleted_ids(lines: DataFrame) -> DataFrame:
 def purge_deleted(spark: SparkSession, table: str, deleted: DataFrame, versions_dir: str) -> DataFrame:
     """Rewrite ``table`` without the posts in ``deleted`` (exact ``id_str``
     match; rows with a null ``id_str`` stay)."""
-    kept = spark.table(table).join(deleted.select("id_str"), "id_str", "left_anti").select(*SCORED_COLUMNS)
-    replace_table(spark, table, kept, versions_dir)
+    replace_table(spark, table, without_ids(spark.table(table), deleted.select("id_str")), versions_dir)
     return spark.table(table)
 
 
