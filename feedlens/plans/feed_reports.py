@@ -21,7 +21,7 @@ from feedlens.operators.scoring import score_sentiment
 from feedlens.operators.staging import compute_once
 from feedlens.plans.common import load_keywords, load_lexicon
 from feedlens.plans.jobs import schema_rows
-from feedlens.schemas import SCORED_TABLE_FIELDS
+from feedlens.schemas import ORIGINALITY_FIELDS
 from feedlens.sources import tables
 
 
@@ -173,11 +173,14 @@ def daily_keyword_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     Feed posts pass the ingest gate, then the schema-driven job's rules; a
     post counts once per keyword it matches, on the UTC day of its post time.
     """
-    lines = tables.feed_lines(spark, tables_dir)
-    posts = parse_lines(lines).where(F.col("kind") == "post")
+    # The two dates decide whether a post is kept; nothing else of the table's layout is read.
+    dates = [{"name": "created_at", "type": "TIMESTAMP"},
+             {"name": "user", "type": "RECORD", "fields": [{"name": "created_at", "type": "TIMESTAMP"}]}]
+    read = MATCH_FIELDS + ["lang", "created_at", "user.created_at"] + ORIGINALITY_FIELDS.fieldNames()
+    posts = parse_lines(tables.feed_lines(spark, tables_dir), fields=read).where(F.col("kind") == "post")
     gated = posts.where(language_ok(F.col("post")["lang"]) & extended_ok(F.col("keys")))
     tagged = track_keywords(gated, load_keywords(spark, tables_dir))
-    rows = schema_rows(tagged, load_lexicon(spark, tables_dir), SCORED_TABLE_FIELDS, keep=["matched"])
+    rows = schema_rows(tagged, load_lexicon(spark, tables_dir), dates, keep=["matched"])
     dated = rows.where(F.col("created_at").isNotNull())
     per_kw = dated.select(utc_day("created_at").alias("day"), F.explode("matched").alias("keyword"), "sentiment")
     return summarize_sentiment(per_kw, ["day", "keyword"])

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.plans.common import job_table, load_keywords, load_lexicon
-from feedlens.plans.maintenance import typed_rows_from_topic
 from feedlens.schemas import SCORED_SCHEMA
 from feedlens.sources.messages import decode_messages, read_text_stream
 from feedlens.sources.sinks import create_table
@@ -77,11 +76,13 @@ def outcome_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sentiment_by_minute_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live per-minute sentiment of the typed job's rows, each window
     appended once when a ten-minute watermark closes it; at the end of the
-    replay the still-open windows are closed from the same rows."""
+    replay the still-open windows are closed from the same stored rows."""
     run = new_run_dir(spark, "minute_stream")
     lexicon = load_lexicon(spark, tables_dir)
     messages = decode_messages(table_stream(spark, tables_dir, "topic_messages"))
-    summary = f"{run}/summary"
-    jobs.start_minute_summary(messages, lexicon, summary, f"{run}/checkpoint")
-    jobs.close_open_windows(spark, typed_rows_from_topic(spark, tables_dir), summary)
+    scored, summary = f"{run}/scored", f"{run}/summary"
+    jobs.start_scored_times(messages, lexicon, scored, f"{run}/checkpoints/scored")
+    rows = spark.read.parquet(scored)
+    jobs.start_row_summary(spark.readStream.schema(rows.schema).parquet(scored), summary, f"{run}/checkpoints/summary")
+    jobs.close_open_windows(spark, rows, summary)
     return jobs.read_minute_summary(spark, summary)

@@ -115,7 +115,21 @@ def start_minute_summary(messages: DataFrame, lexicon: Lexicon, summary_path: st
     The stream writes ``<summary_path>/emitted`` through the file sink; read
     the summary with :func:`read_minute_summary`.
     """
-    rows = typed_job(messages, lexicon, text_col=text_col, window=None)
+    return start_row_summary(typed_job(messages, lexicon, text_col=text_col, window=None), summary_path, checkpoint,
+                             watermark, interval)
+
+
+def start_scored_times(messages: DataFrame, lexicon: Lexicon, path: str, checkpoint: str, text_col: str = "value",
+                       interval: str | None = None):
+    """Time and sentiment of each typed row into a Parquet folder, for
+    summaries that read them more than once."""
+    rows = typed_job(messages, lexicon, text_col=text_col, window=None).select("created_at", "sentiment")
+    return run_until_caught_up(rows.writeStream.format("parquet").option("path", path), checkpoint, interval)
+
+
+def start_row_summary(rows: DataFrame, summary_path: str, checkpoint: str, watermark: str = "10 minutes",
+                      interval: str | None = None):
+    """:func:`start_minute_summary` for rows that are already scored."""
     writer = minute_summary(rows, watermark).writeStream.outputMode("append").format("parquet") \
         .option("path", f"{summary_path}/emitted")
     return run_until_caught_up(writer, checkpoint, interval)
