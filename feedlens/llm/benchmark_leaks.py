@@ -2,17 +2,18 @@
 
 Texts are read as passages of 32 words, one every 16.  Words weigh by the root
 of their count in the passage and by their rarity in all documents.  A
-randomised singular value decomposition of the benchmark's passages gives a
-latent space; document passages are folded into it and compared with the items
-by cosine.  A passage whose words that occur in the benchmark can't reach the
-least cosine is passed over, which loses nothing.
+randomised singular value decomposition of at most ``RANK`` passages of the
+benchmark gives a latent space, which so holds each of them whole; document
+passages are folded into it and compared with the items by cosine.  A passage
+whose words that occur in the benchmark can't reach the least cosine is passed
+over, which loses nothing.
 
 Close passages are then read: an item is found if the longest common
 subsequence of words covers enough of it, or somewhat less if its last words,
 which hold the answer, stand there as well.
 
 The benchmark is a query set: it is taken in blocks of bounded size, each
-compared with all documents.
+compared with all documents in one pass.
 """
 
 from __future__ import annotations
@@ -37,15 +38,25 @@ FREQUENCY_BITS = 16
 _SHIFT = np.uint64(64 - FREQUENCY_BITS)
 
 
+class Space(NamedTuple):
+    """A latent space of at most ``RANK`` passages, with their coordinates and items.
+
+    ``term_of`` gives the term for each word of the vocabulary, -1 if the passages lack it.
+    """
+
+    term_of: np.ndarray
+    directions: np.ndarray
+    passages: np.ndarray
+    item_of: np.ndarray
+
+
 class Items(NamedTuple):
     """One block of the benchmark, ready for searching."""
 
     ids: list
     hashes: list[list[int]]
     vocabulary: np.ndarray
-    space: np.ndarray
-    passages: np.ndarray
-    item_of: np.ndarray
+    spaces: list[Space]
 
 
 def _hashed(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -123,16 +134,22 @@ def prepare(benchmark: DataFrame, rarity: np.ndarray) -> Items | None:
     hashes, row = np.concatenate([h for _, _, h, _ in found]), np.concatenate([r + at for at, _, _, r in found])
     place = np.arange(len(row)) - np.searchsorted(row, row)
     _, passage = np.unique(row * (1 << 32) + place // (2 * STEP), return_inverse=True)
-    vocabulary, term = np.unique(hashes, return_inverse=True)
-    p, t, w = _weighted(passage, term, rarity[(hashes >> _SHIFT).astype(np.int64)], len(vocabulary))
-    begins = np.flatnonzero(np.concatenate(([True], np.diff(p) != 0)))
-    sparse = [(a.tolist(), b.tolist()) for a, b in zip(np.split(t, begins[1:]), np.split(w.astype(np.float64), begins[1:]))]
-    frame = benchmark.sparkSession.createDataFrame(sparse, "term array<int>, weight array<double>")
-    space = latent_space(frame, len(vocabulary))
-    coordinates = _dense(p, t, w, space, len(begins))
-    coordinates /= np.maximum(np.sqrt(np.add.reduceat(w * w, begins)), 1e-9)[:, None]
-    item_of = row[np.unique(passage, return_index=True)[1]]
-    return Items([i for i, _ in rows], [hashes[row == k].tolist() for k in range(len(rows))], vocabulary, space, coordinates.astype(np.float32), item_of)
+    vocabulary, word = np.unique(hashes, return_inverse=True)
+    weight, item_of = rarity[(hashes >> _SHIFT).astype(np.int64)], row[np.unique(passage, return_index=True)[1]]
+    spaces = []
+    for a in range(0, len(item_of), RANK):
+        inside = (passage >= a) & (passage < a + RANK)
+        terms, term = np.unique(word[inside], return_inverse=True)
+        p, t, w = _weighted(passage[inside] - a, term, weight[inside], len(terms))
+        begins = np.flatnonzero(np.concatenate(([True], np.diff(p) != 0)))
+        sparse = [(x.tolist(), y.tolist()) for x, y in zip(np.split(t, begins[1:]), np.split(w.astype(np.float64), begins[1:]))]
+        directions = latent_space(benchmark.sparkSession.createDataFrame(sparse, "term array<int>, weight array<double>"), len(terms))
+        coordinates = _dense(p, t, w, directions, len(begins))
+        coordinates /= np.maximum(np.sqrt(np.add.reduceat(w * w, begins)), 1e-9)[:, None]
+        term_of = np.full(len(vocabulary), -1, np.int32)
+        term_of[terms] = np.arange(len(terms))
+        spaces.append(Space(term_of, directions, coordinates.astype(np.float32), item_of[a : a + RANK]))
+    return Items([i for i, _ in rows], [hashes[row == k].tolist() for k in range(len(rows))], vocabulary, spaces)
 
 
 def covered(item: list[int], text: list[int]) -> float:
@@ -161,38 +178,43 @@ def _search(hashes: np.ndarray, row: np.ndarray, rarity: np.ndarray, items: Item
     table[(items.vocabulary & np.uint64((1 << 20) - 1)).astype(np.int64)] = 1
     weight = rarity[(hashes >> _SHIFT).astype(np.int64)]
     known = np.flatnonzero(table[(hashes & np.uint64((1 << 20) - 1)).astype(np.int64)])
-    term = np.minimum(np.searchsorted(items.vocabulary, hashes[known]), len(items.vocabulary) - 1)
-    right = items.vocabulary[term] == hashes[known]
-    known, term = known[right], term[right]
+    word = np.minimum(np.searchsorted(items.vocabulary, hashes[known]), len(items.vocabulary) - 1)
+    right = items.vocabulary[word] == hashes[known]
+    known, word = known[right], word[right]
     first = np.searchsorted(row, row[np.flatnonzero(np.concatenate(([True], np.diff(row) != 0)))])
     place = np.arange(len(row)) - np.repeat(first, np.diff(np.append(first, len(row))))
     begins = np.flatnonzero(place % STEP == 0)
     block = np.cumsum(place % STEP == 0) - 1
-    square = np.append(np.add.reduceat(weight * weight, begins), 0)
-    inside = np.append(np.bincount(block[known], weight[known] ** 2, len(begins)), 0)
     joined = np.append(row[begins[1:]] == row[begins[:-1]], False)
-    whole, part = (x[:-1] + np.where(joined, x[1:], 0) for x in (square, inside))
-    close = np.flatnonzero(part >= LEAST_COSINE**2 * whole)
-    number = np.full(len(begins) + 1, -1)
-    number[close] = np.arange(len(close))
-    # A word is in the passage that begins with its block and in the one before.
-    own, before = number[block[known]], np.where((block[known] > 0) & np.append(False, joined)[block[known]], number[block[known] - 1], -1)
-    passage, term, at = np.concatenate((own, before)), np.concatenate((term, term)), np.concatenate((known, known))
-    used = passage >= 0
-    p, t, w = _weighted(passage[used], term[used], weight[at[used]], len(items.vocabulary))
+
+    def by_passage(square: np.ndarray) -> np.ndarray:
+        return square + np.where(joined, np.append(square[1:], 0), 0)
+
+    whole = by_passage(np.add.reduceat(weight * weight, begins))
     found: dict[tuple[int, int], float] = {}
-    for a in range(0, len(close), 4096):
-        x, y = np.searchsorted(p, (a, a + 4096))
-        some = close[a : a + 4096]
-        cosine = _dense(p[x:y] - a, t[x:y], w[x:y], items.space, len(some)) @ items.passages.T / np.sqrt(np.maximum(whole[some], 1e-9))[:, None]
-        for hit, match in zip(*np.nonzero(cosine >= LEAST_COSINE)):
-            item = int(items.item_of[match])
-            text, begin, words_of = int(row[begins[some[hit]]]), begins[some[hit]], items.hashes[item]
-            low, high = np.searchsorted(row, (text, text + 1))
-            near = hashes[max(low, begin - len(words_of)) : min(high, begin + 2 * STEP + len(words_of))].tolist()
-            share = covered(words_of, near)
-            if share >= COVERED or share >= COVERED_WITH_ANSWER and _has_answer(words_of, near):
-                found[text, item] = max(share, found.get((text, item), 0.0))
+    for space in items.spaces:
+        term = space.term_of[word]
+        at, term = known[term >= 0], term[term >= 0]
+        close = np.flatnonzero(by_passage(np.bincount(block[at], weight[at] ** 2, len(begins))) >= LEAST_COSINE**2 * whole)
+        number = np.full(len(begins) + 1, -1)
+        number[close] = np.arange(len(close))
+        # A word is in the passage that begins with its block and in the one before.
+        own, before = number[block[at]], np.where((block[at] > 0) & np.append(False, joined)[block[at]], number[block[at] - 1], -1)
+        passage, term, at = np.concatenate((own, before)), np.concatenate((term, term)), np.concatenate((at, at))
+        used = passage >= 0
+        p, t, w = _weighted(passage[used], term[used], weight[at[used]], len(space.directions))
+        for a in range(0, len(close), 4096):
+            x, y = np.searchsorted(p, (a, a + 4096))
+            some = close[a : a + 4096]
+            cosine = _dense(p[x:y] - a, t[x:y], w[x:y], space.directions, len(some)) @ space.passages.T / np.sqrt(np.maximum(whole[some], 1e-9))[:, None]
+            for hit, match in zip(*np.nonzero(cosine >= LEAST_COSINE)):
+                item = int(space.item_of[match])
+                text, begin, words_of = int(row[begins[some[hit]]]), begins[some[hit]], items.hashes[item]
+                low, high = np.searchsorted(row, (text, text + 1))
+                near = hashes[max(low, begin - len(words_of)) : min(high, begin + 2 * STEP + len(words_of))].tolist()
+                share = covered(words_of, near)
+                if share >= COVERED or share >= COVERED_WITH_ANSWER and _has_answer(words_of, near):
+                    found[text, item] = max(share, found.get((text, item), 0.0))
     return found
 
 

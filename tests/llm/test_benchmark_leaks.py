@@ -48,6 +48,15 @@ def test_exact_and_reworded_items_are_found(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(range(300)) - {i for i, _ in found}
 
 
+def test_exact_copies_are_found_in_a_large_benchmark(spark):
+    rng = random.Random(3)
+    prose = lambda n: ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n)]
+    items = [prose(rng.choice([20, 32, 60])) for _ in range(1500)]
+    docs = spark.createDataFrame([(k, " ".join(prose(50) + t + prose(50))) for k, t in enumerate(items)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.covered) for r in find_leaks(docs, benchmark).collect()} == {(k, k, 1.0) for k in range(len(items))}
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None)], [(1, ""), (1, "a b c d e"), (1, "a b c d e"), (None, "a b c d e")]])
 def test_odd_tables(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
