@@ -1,13 +1,14 @@
 """Removing blocks of lines that repeat across documents.
 
-A text is cut into blocks of lines where a rolling hash of the last two line
-hashes says so, so that an inserted line moves only the cuts beside it.  A line
-of ``LONG_LINE_WORDS`` words or more is a block of its own.  Blocks of several
-lines, and long lines, that occur more than once stay only where they come
-first, by ``doc_id`` and then by place, after their bytes have been compared.
-
-Only hashes of all blocks are grouped; texts of blocks move where a hash
-repeats.
+A block is two neighbouring lines with the blank ones between them, or one line
+of ``LONG_LINE_WORDS`` words or more.  Blocks overlap, so a repeated passage of
+several lines is found from its first line to its last, wherever it stands.
+Blocks that occur more than once stay only where they come first, by ``doc_id``
+and then by place.  The first place of any line therefore stays, and so does a
+short line that is repeated without its neighbours.
+
+Only hashes of all blocks are grouped; where one repeats, SHA-256 digests of the
+blocks' bytes tell whether they are the same.
 """
 
 from __future__ import annotations
@@ -19,11 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm.bytetext import mix, pieces, prefix_hash, raw, span_hash, words
+from feedlens.llm.bytetext import pieces, prefix_hash, raw, span_hash, words
 from feedlens.sources.tables import table_path
 
 LONG_LINE_WORDS = 50
-CUT_ONE_IN = 2
 
 
 def line_blocks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -34,17 +34,13 @@ def line_blocks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]
     row = np.sort(np.concatenate((np.arange(len(offsets) - 1), np.searchsorted(offsets, breaks, "right") - 1)), kind="stable")
     ends = np.sort(np.concatenate((offsets[1:], breaks)), kind="stable")
     prefix = prefix_hash(data)
-    hashes = span_hash(prefix, starts, ends)
     total = np.concatenate(([0], np.cumsum(np.bincount(words(data, offsets)[0], minlength=len(data)))))
-    long = total[ends] - total[starts] >= LONG_LINE_WORDS
-    first = np.concatenate(([True], row[1:] != row[:-1]))
-    cut_after = mix(hashes + np.uint64(3) * np.where(first, 0, np.roll(hashes, 1))) % np.uint64(CUT_ONE_IN) == 0
-    begins = np.flatnonzero(first | long | np.roll(long | cut_after, 1))
-    lines = np.diff(np.append(begins, len(row)))
-    stops = ends[begins + lines - 1]
-    wanted = ((lines > 1) | long[begins]) & (total[stops] > total[starts[begins]])
-    place = np.arange(len(row)) - np.flatnonzero(first)[np.cumsum(first) - 1]
-    return row[begins][wanted], place[begins][wanted], lines[wanted], span_hash(prefix, starts[begins], stops)[wanted]
+    size = total[ends] - total[starts]
+    long, filled = np.flatnonzero(size >= LONG_LINE_WORDS), np.flatnonzero(size)
+    beside = row[filled[1:]] == row[filled[:-1]]
+    begin, end = np.concatenate((long, filled[:-1][beside])), np.concatenate((long, filled[1:][beside]))
+    place = begin - np.searchsorted(row, row[begin])
+    return row[begin], place, end - begin + 1, span_hash(prefix, starts[begin], ends[end])
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
@@ -79,11 +75,14 @@ def remove_repeated_blocks(docs: DataFrame, removed_lines: str | None = None) ->
     lines = F.split("text", "\n", -1)
     texts = (keyed.alias("d").join(suspects.alias("s"), _same_document("d", "s")).select("d._id", "d._key", lines.alias("all"), "found")
              .select("_id", "_key", "all", F.explode("found").alias("f"))
-             .select("_id", "_key", "f.*", F.array_join(F.slice("all", F.col("f.line") + 1, F.col("f.lines")), "\n").alias("bytes")))
+             .select("_id", "_key", "f.*", F.unhex(F.sha2(F.array_join(F.slice("all", F.col("f.line") + 1, F.col("f.lines")), "\n"), 256)).alias("digest")))
     place = F.struct("_id", "_key", "line")
-    firsts = texts.groupBy("block", "bytes").agg(F.min(place).alias("first"))
-    later = (texts.join(firsts, ["block", "bytes"]).where(~place.eqNullSafe(F.col("first")))
-             .groupBy("_id", "_key").agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("line", F.col("line") + F.col("lines") - 1)))).alias("gone")))
+    firsts = texts.groupBy("block", "lines", "digest").agg(F.min(place).alias("first"))
+    # A block that overlaps its own first place, as in three equal lines, leaves that place whole.
+    at_first = F.col("_key").eqNullSafe(F.col("first._key")) & F.col("_id").eqNullSafe(F.col("first._id"))
+    begin = F.greatest("line", F.when(at_first, F.col("first.line") + F.col("lines")))
+    later = (texts.join(firsts, ["block", "lines", "digest"]).where(~place.eqNullSafe(F.col("first")))
+             .groupBy("_id", "_key").agg(F.array_distinct(F.flatten(F.collect_list(F.sequence(begin, F.col("line") + F.col("lines") - 1)))).alias("gone")))
     text = F.when(F.col("l.gone").isNull(), F.col("d.text")).otherwise(
         F.array_join(F.filter(F.split("d.text", "\n", -1), lambda x, i: ~F.array_contains("l.gone", i.cast("long"))), "\n"))
     out = (docs.withColumns({"_id": F.col("doc_id"), "_key": F.xxhash64("doc_id", "text")}).alias("d")

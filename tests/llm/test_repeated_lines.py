@@ -10,17 +10,19 @@ import pyarrow as pa
 
 
 def brute(rows):
-    """Keep the first place of each block, given the cuts of each text alone."""
-    cuts, seen = {}, {}
+    """Keep the first place of each long line and of each two neighbouring lines."""
+    blocks, seen = {}, {}
     for i, text in rows:
-        _, line, lines, _ = line_blocks(*raw(pa.array([text])))
-        all_lines = (text or "").split("\n")
-        cuts[i, text] = [(a, n, "\n".join(all_lines[a : a + n])) for a, n in zip(line.tolist(), lines.tolist())]
-        for a, _, block in cuts[i, text]:
-            seen[block] = min(seen.get(block, (i, a)), (i, a))
+        lines = (text or "").split("\n")
+        filled = [k for k, x in enumerate(lines) if x.split()]
+        blocks[i] = [(a, b, "\n".join(lines[a : b + 1])) for a, b in zip(filled, filled[1:])]
+        blocks[i] += [(k, k, lines[k]) for k in filled if len(lines[k].split()) >= 50]
+        for a, b, block in blocks[i]:
+            seen[block] = min(seen.get(block, (i, a, b)), (i, a, b))
     out = {}
     for i, text in rows:
-        gone = {k for a, n, block in cuts[i, text] if seen[block] != (i, a) for k in range(a, a + n)}
+        gone = {k for a, b, block in blocks[i] if seen[block] != (i, a, b) for k in range(a, b + 1)
+                if not (seen[block][0] == i and k <= seen[block][2])}
         out[i] = text if text is None else "\n".join(x for k, x in enumerate(text.split("\n")) if k not in gone)
     return out
 
@@ -41,6 +43,21 @@ def test_later_blocks_go(spark):
     assert sum(passage[3] in (t or "") for t in found.values()) < 6
 
 
+def test_passages_of_short_lines_go_whole(spark):
+    rng = random.Random(8)
+    line = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+    passages = [[line(25), line(27)], [line(10), line(27), "", line(35)], [line(8) for _ in range(9)]]
+    own = [[line(rng.randrange(1, 20)) for _ in range(6)] for _ in range(90)]
+    docs = spark.createDataFrame([(i, "\n".join(x[:3] + passages[i % 3] + x[3:])) for i, x in enumerate(own)], "doc_id long, text string")
+    found = {r.doc_id: r.text.split("\n") for r in remove_repeated_blocks(docs).collect()}
+    assert found == {i: x[:3] + (passages[i] if i < 3 else []) + x[3:] for i, x in enumerate(own)}
+
+
+def test_equal_lines_keep_their_first_place(spark):
+    docs = spark.createDataFrame([(1, "la\nla\nla\nla\nend")], "doc_id long, text string")
+    assert remove_repeated_blocks(docs).first().text == "la\nla\nend"
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None)], [(1, "a\nb\nc\nd"), (1, "a\nb\nc\nd"), (None, "a\nb\nc\nd")]])
 def test_odd_tables_keep_their_rows(spark, rows):
     assert remove_repeated_blocks(spark.createDataFrame(rows, "doc_id long, text string")).count() == len(rows)
