@@ -44,6 +44,7 @@ class Kind(NamedTuple):
     """How one kind is found.
 
     hint: characters without which no match is possible.
+    needs: where there are none, an expression that every confirmed match holds.
     joints: single separators to turn into one control character first.
     """
 
@@ -53,6 +54,7 @@ class Kind(NamedTuple):
     pattern: str
     score: float
     context: str
+    needs: str = ""
 
 
 BASE_KINDS = (
@@ -60,13 +62,15 @@ BASE_KINDS = (
          r"(?:\G|(?<![A-Za-z0-9._%+\x02-]))[A-Za-z0-9._%+\x02-]++@[A-Za-z0-9-]++\x02[A-Za-z0-9\x02-]++",
          0.9, "mail|contact|write"),
     Kind("ip", ".", None, r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", 0.6, "ip|host|server|address"),
-    Kind("card", "", r"(?<=[0-9])[ -](?=[0-9])", r"[0-9][0-9\x02]++", 0.8, "card|visa|pay|credit"),
+    Kind("card", "", r"(?<=[0-9])[ -](?=[0-9])", r"[0-9][0-9\x02]++", 0.8, "card|visa|pay|credit",
+         r"(?:[0-9][ -]?){13}[0-9]"),
     Kind("phone", "+", None, r"\+[0-9][ ().0-9-]+[0-9]", 0.7, "phone|tel|call|mobile|fax"),
 )
 ADDED_KINDS = (
-    Kind("iban", "", None, r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])", 0.9, "iban|bank|account"),
+    Kind("iban", "", None, r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])", 0.9, "iban|bank|account",
+         "[A-Z]{2}[0-9]{2}"),
     Kind("local_phone", "", None, r"(?<![0-9+.(-])(?<![0-9)] )\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])", 0.2,
-         "phone|tel|call|mobile|fax"),
+         "phone|tel|call|mobile|fax", "[0-9]{3}"),
 )
 KINDS = BASE_KINDS + ADDED_KINDS
 
@@ -75,7 +79,7 @@ def _parts(text: Column, kind: Kind) -> Column:
     """The text split around the kind's matches: every second part is a match."""
     joined = F.regexp_replace(text, kind.joints, JOINT) if kind.joints else text
     fenced = F.regexp_replace(joined, f"({kind.pattern})", f"{FENCE}$1{FENCE}")
-    possible = text.contains(kind.hint) if kind.hint else text.rlike("[0-9]{3}")
+    possible = text.contains(kind.hint) if kind.hint else text.rlike(kind.needs)
     return F.when(possible, F.split(fenced, FENCE, -1))
 
 
