@@ -21,7 +21,7 @@ def top_level_keys(text: Column | str) -> Column:
     text = F.col(text) if isinstance(text, str) else text
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     quoted = ~F.contains(text, F.lit("'")) | F.try_parse_json(text).isNotNull()
-    closed = F.regexp_like(F.right(text, F.lit(20)), F.lit(r"\}\s*$"))
+    closed = F.endswith(F.rtrim(text, F.lit(" \t\r\n")), F.lit("}"))
     return F.when(closed & alone & quoted, F.json_object_keys(text))
 
 

@@ -30,3 +30,9 @@ def test_streams_read_single_files_and_folders(spark, sf001, tmp_path):
                  .option("checkpointLocation", f"{tmp_path}/checkpoint-{k}").start())
         query.awaitTermination()
         assert spark.table(f"read_{k}").count() == table.count()
+
+
+def test_blanks_after_an_object_do_not_matter(spark):
+    cases = ['{"a": 1}' + " " * 50, '{"a": 1}' + "\r\n\t " * 20, '{"a": 1}' + " " * 50 + "x"]
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate(cases)], "i int, t string").select("i", top_level_keys("t").alias("k")).collect()
+    assert {r.i: r.k for r in rows} == {0: ["a"], 1: ["a"], 2: None}
