@@ -2,8 +2,8 @@
 
 Backfills often arrive as folders of exported posts rather than as a feed.
 Each file is read whole (``wholetext``), so a document spanning many lines
-stays one row.  Files are laid out one per folder ``<key>=<value>`` so the
-key comes back from the path through partition discovery.
+stays one row.  A file's name gives its post's line, read from the path in
+tasks, so folders can hold any number of posts.
 """
 
 from __future__ import annotations
@@ -18,6 +18,6 @@ def read_post_files(spark: SparkSession, path: str, multiline: bool = True) -> D
 
 
 def read_post_documents_by_line(spark: SparkSession, path: str) -> DataFrame:
-    """``(line_id, value)`` for a folder laid out as ``line_id=<id>/<file>``."""
-    docs = read_post_files(spark, path, multiline=True)
-    return docs.select(F.col("line_id").cast("bigint").alias("line_id"), "value")
+    """``(line_id, value)`` for files named ``<line_id>.json`` in the folders below ``path``."""
+    name = F.regexp_extract(F.col("_metadata.file_name"), r"^(-?[0-9]+)\.json$", 1)
+    return read_post_files(spark, f"{path}/*", multiline=True).select(name.cast("bigint").alias("line_id"), "value")
