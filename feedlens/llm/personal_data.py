@@ -14,7 +14,7 @@ email       host name of two labels or more
 ip          four parts of at most 255
 card        14 to 19 digits with a valid Luhn sum
 phone       international form, 10 to 15 digits
-iban        valid mod-97 sum
+iban        its country's length and a valid mod-97 sum
 local_phone national form, accepted only where a nearby word speaks of phones
 ==========  ==========================================================
 
@@ -40,6 +40,16 @@ CONTEXT_CHARS, CONTEXT_BONUS, ACCEPT_SCORE = 40, 0.4, 0.5
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 
 
+#: Countries by the length of their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU"}
+_IBAN = "|".join(f"(?:{c.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, c in IBAN_COUNTRIES.items())
+
+
 class Kind(NamedTuple):
     """How one kind is found.
 
@@ -67,7 +77,7 @@ BASE_KINDS = (
     Kind("phone", "+", None, r"\+[0-9][ ().0-9-]+[0-9]", 0.7, "phone|tel|call|mobile|fax"),
 )
 ADDED_KINDS = (
-    Kind("iban", "", None, r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])", 0.9, "iban|bank|account",
+    Kind("iban", "", None, rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})(?![A-Za-z0-9])", 0.9, "iban|bank|account",
          "[A-Z]{2}[0-9]{2}"),
     Kind("local_phone", "", None, r"(?<![0-9+.(-])(?<![0-9)] )\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])", 0.2,
          "phone|tel|call|mobile|fax", "[0-9]{3}"),
@@ -121,6 +131,17 @@ def _confirmed(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def _before(parts: Column, i: Column) -> Column:
+    """The last characters before part ``i``, through earlier matches where the gap is short.
+
+    A match has two characters or more, so no more parts than characters, and one, can reach into them.
+    """
+    tail = lambda p: F.right(p, F.lit(CONTEXT_CHARS))
+    reach = F.least(i, F.lit(CONTEXT_CHARS + 1))
+    near = F.array_join(F.transform(F.slice(parts, i - reach + 1, reach), tail), "")
+    return F.when(F.length(parts[i - 1]) >= CONTEXT_CHARS, tail(parts[i - 1])).otherwise(tail(near))
+
+
 def _found(place: int, kind: Kind) -> Column:
     """Confirmed matches of one kind with their places and scores."""
     parts, starts = F.col(f"_parts_{kind.name}"), F.col(f"_starts_{kind.name}")
@@ -128,7 +149,7 @@ def _found(place: int, kind: Kind) -> Column:
     proposed = F.transform(odd, lambda i: F.struct(
         starts[i].alias("start"), F.lit(place).alias("place"), (starts[i] + F.length(parts[i])).alias("end"),
         parts[i].alias("text"), F.regexp_replace(parts[i], "[^0-9]", "").alias("digits"),
-        (F.lit(kind.score) + F.when(F.lower(F.right(parts[i - 1], F.lit(CONTEXT_CHARS))).rlike(kind.context),
+        (F.lit(kind.score) + F.when(F.lower(_before(parts, i)).rlike(kind.context),
                                     CONTEXT_BONUS).otherwise(0.0)).alias("score")))
     kept = F.filter(proposed, lambda m: _confirmed(kind.name, m) & (m["score"] >= ACCEPT_SCORE))
     return F.coalesce(F.transform(kept, lambda m: F.struct(
