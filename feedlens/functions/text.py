@@ -29,3 +29,10 @@ _BLANK = r"(?U)^[\s\x{1c}-\x{1f}]*$"
 def blank(text: Column) -> Column:
     """True for empty or white-space-only text (null stays null)."""
     return F.regexp_like(text, F.lit(_BLANK))
+
+
+def whole_number(text: Column) -> Column:
+    """The whole number that ``text`` spells, 0 for blank text; null for any other
+    text and for numbers beyond 64 bits."""
+    return F.when(F.regexp_like(text, F.lit(r"^\s*$")), F.lit(0).cast("bigint")).when(
+        F.regexp_like(text, F.lit(r"^\s*[+-]?[0-9]+\s*$")), text.try_cast("bigint"))

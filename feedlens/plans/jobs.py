@@ -14,6 +14,8 @@ functions serve batch DataFrames and streaming ones.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
@@ -22,10 +24,11 @@ from pyspark.sql import types as T
 
 from feedlens.functions.dates import feed_timestamp
 from feedlens.functions.jsontext import top_level_keys
+from feedlens.functions.text import whole_number
 from feedlens.operators.filters import extended_ok, language_ok, original_ok
 from feedlens.operators.keywords import MATCH_FIELDS, KeywordSet, track_keywords
 from feedlens.operators.parse import parse_lines
-from feedlens.operators.records import fill_defaults, project_schema, shape_rows, unparseable_dates
+from feedlens.operators.records import POST_COUNTERS, USER_COUNTERS, fill_defaults, project_schema, shape_rows, unparseable_dates
 from feedlens.operators.staging import compute_once
 from feedlens.operators.scoring import Lexicon, drop_on_failure, neutral_on_failure, score_sentiment
 from feedlens.operators.windows import assign_window
@@ -132,12 +135,22 @@ def bind_typed(messages: DataFrame, text_col: str = "value") -> DataFrame:
     """Add ``post``: the payload bound to the fixed post schema (null on failure).
 
     A payload that is not a JSON object, or has a value of the wrong type
-    for a declared field, binds to null.
+    for a declared field, binds to null.  A counter may be given as text: it is
+    the whole number that the text spells, 0 if blank, and any other text is a
+    wrong type.
     """
     raw = F.from_json(F.col(text_col), TYPED_POST_SCHEMA, JSON_OPTIONS)
-    staged = compute_once(messages, post=raw)
-    ok = F.col("post").isNotNull() & F.col("post")["_corrupt_record"].isNull()
-    return staged.withColumn("post", F.when(ok, F.col("post").dropFields("_corrupt_record")))
+    p = F.col("post")
+    counters = [p[c] for c in POST_COUNTERS] + [p["user"][c] for c in USER_COUNTERS]
+    readable = reduce(and_, [c.isNull() | whole_number(c).isNotNull() for c in counters])
+    bound = p.dropFields("_corrupt_record")
+    for c in POST_COUNTERS:
+        bound = bound.withField(c, whole_number(p[c]))
+    user = p["user"]
+    for c in USER_COUNTERS:
+        user = user.withField(c, whole_number(p["user"][c]))
+    ok = p.isNotNull() & p["_corrupt_record"].isNull() & readable
+    return compute_once(compute_once(messages, post=raw), post=F.when(ok, bound.withField("user", user)))
 
 
 def typed_rows(bound: DataFrame, lexicon: Lexicon, keep: list[str] | None = None,

@@ -218,20 +218,30 @@ FEED_POST_SCHEMA = T.StructType([
     T.StructField("limit", T.StructType([T.StructField("track", T.LongType())])),
 ])
 
+# Counters are read as raw text, since some senders quote them.
+_COUNTER_NAMES = {"quote_count", "reply_count", "retweet_count", "favorite_count",
+                  "followers_count", "friends_count", "favourites_count", "statuses_count"}
+
+
+def counters_as_text(schema: T.StructType) -> T.StructType:
+    """``schema`` with the post's or author's counters declared as text."""
+    return T.StructType([T.StructField(f.name, T.StringType() if f.name in _COUNTER_NAMES else f.dataType) for f in schema.fields])
+
+
 # The fixed post binding of the typed job.  Unknown keys are ignored; a value
-# of the wrong type (a counter given as text) marks the record corrupt.
+# of the wrong type (text for ``verified``) marks the record corrupt.
 TYPED_POST_SCHEMA = T.StructType([
     T.StructField("created_at", T.StringType()),
     T.StructField("id", T.LongType()),
     T.StructField("id_str", T.StringType()),
     T.StructField("text", T.StringType()),
-    T.StructField("quote_count", T.LongType()),
-    T.StructField("reply_count", T.LongType()),
-    T.StructField("retweet_count", T.LongType()),
-    T.StructField("favorite_count", T.LongType()),
+    T.StructField("quote_count", T.StringType()),
+    T.StructField("reply_count", T.StringType()),
+    T.StructField("retweet_count", T.StringType()),
+    T.StructField("favorite_count", T.StringType()),
     T.StructField("lang", T.StringType()),
     T.StructField("extended_tweet", T.StructType([T.StructField("full_text", T.StringType())])),
-    T.StructField("user", RAW_USER),
+    T.StructField("user", counters_as_text(RAW_USER)),
     T.StructField("_corrupt_record", T.StringType()),
 ])
 

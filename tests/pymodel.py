@@ -143,17 +143,26 @@ def _int_or_none(v):
     return v is None or (isinstance(v, int) and not isinstance(v, bool))
 
 
+def counter(v):
+    """A counter's value: missing is 0, text is the number it spells, blank text 0; else None."""
+    if isinstance(v, str):
+        if not v.strip():
+            return 0
+        return int(v) if re.fullmatch(r"[+-]?[0-9]+", v.strip(), re.ASCII) else None
+    return (v or 0) if _int_or_none(v) else None
+
+
 def typed_row(obj, lex):
     """The typed job's row for one JSON object, or None."""
     if obj is None:
         return None
-    if not all(_int_or_none(obj.get(c)) for c in ("id",) + COUNTERS):
+    if not _int_or_none(obj.get("id")) or any(counter(obj.get(c)) is None for c in COUNTERS):
         return None
     user = obj.get("user")
     ext = obj.get("extended_tweet")
     if not isinstance(user, dict) or not isinstance(ext, dict):
         return None
-    if not all(_int_or_none(user.get(c)) for c in ("id",) + USER_COUNTERS):
+    if not _int_or_none(user.get("id")) or any(counter(user.get(c)) is None for c in USER_COUNTERS):
         return None
     if user.get("verified") is not None and not isinstance(user.get("verified"), bool):
         return None
@@ -162,9 +171,9 @@ def typed_row(obj, lex):
         return None
     s = lexicon_score(full, lex)
     user_row = (user.get("id"), user.get("name"), user.get("screen_name"), ucreated,
-                bool(user.get("verified") or False), *[user.get(c) or 0 for c in USER_COUNTERS], user.get("lang"))
+                bool(user.get("verified") or False), *[counter(user.get(c)) for c in USER_COUNTERS], user.get("lang"))
     return (created, obj.get("id"), obj.get("id_str"), obj.get("text"),
-            *[obj.get(c) or 0 for c in COUNTERS], obj.get("lang"), (full,), (s[0], s[1]), user_row)
+            *[counter(obj.get(c)) for c in COUNTERS], obj.get("lang"), (full,), (s[0], s[1]), user_row)
 
 
 def close(a, b):

@@ -71,8 +71,15 @@ CASES = {
     "exact_ids": variant(id=9007199254740993, id_str="9007199254740993"),
     "has_sentiment": variant(sentiment={"score": 0.9, "magnitude": 9}),
     "string_counter": variant(retweet_count="5"),
+    "blank_counters": variant(quote_count="", favorite_count=" ",
+                              user={**user_without(), "followers_count": " 7\t", "friends_count": ""}),
+    "word_counter": variant(retweet_count="x"),
+    "word_author_counter": variant(user={**user_without(), "statuses_count": "5 posts"}),
+    "broken_counter": variant(retweet_count="5.5"),
 }
 
+TEXT_COUNTERS = {"blank_counters", "word_counter", "word_author_counter", "broken_counter"}
+
 
 @pytest.fixture(scope="module")
 def frames(spark):
@@ -96,7 +103,7 @@ def test_ingest_gate(frames):
     accepted = {r["name"] for r in ingest_job(lines, keywords).join(lines, "line_id").collect()}
     assert accepted == {"complete", "complete_again", "extended_null", "extended_empty", "reply", "empty_markers",
                         "quote", "no_counters", "offset", "bad_date", "no_created_at", "no_user", "big_counter",
-                        "exact_ids", "has_sentiment", "string_counter"}
+                        "exact_ids", "has_sentiment", "string_counter"} | TEXT_COUNTERS
 
 
 def test_schema_driven(frames):
@@ -106,7 +113,7 @@ def test_schema_driven(frames):
     assert [r["name"] for r in rows].count("complete") == 1 and "complete_again" in got
     assert set(got) == {"complete", "complete_again", "no_extended", "extended_null", "extended_empty",
                         "empty_markers", "quote", "no_counters", "offset", "no_created_at", "no_user",
-                        "big_counter", "exact_ids", "has_sentiment", "string_counter", "empty_object"}
+                        "big_counter", "exact_ids", "has_sentiment", "string_counter", "empty_object"} | TEXT_COUNTERS
     assert got["no_extended"]["extended_tweet"] is None and tuple(got["no_extended"]["sentiment"]) == (0.0, 0.0)
     assert got["extended_null"]["extended_tweet"] is None
     assert got["extended_empty"]["extended_tweet"]["full_text"] is None
@@ -127,7 +134,10 @@ def test_typed(frames):
     df, _, lexicon = frames
     got = by_name(typed_job(df, lexicon, keep=["name"]).collect())
     assert set(got) == {"complete", "complete_again", "reply", "empty_markers", "quote", "no_counters", "offset",
-                        "big_counter", "exact_ids", "has_sentiment"}
+                        "big_counter", "exact_ids", "has_sentiment", "string_counter", "blank_counters"}
+    assert got["string_counter"]["retweet_count"] == 5
+    assert got["blank_counters"]["quote_count"] == 0 and got["blank_counters"]["favorite_count"] == 0
+    assert got["blank_counters"]["user"]["followers_count"] == 7 and got["blank_counters"]["user"]["friends_count"] == 0
     assert got["no_counters"]["quote_count"] == 0 and got["no_counters"]["user"]["verified"] is False
     assert got["no_counters"]["user"]["followers_count"] == 0
     assert got["big_counter"]["retweet_count"] == 3_000_000_000
