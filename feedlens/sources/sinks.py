@@ -9,6 +9,8 @@ then repoint the table, so readers never see a half-written table.
 
 from __future__ import annotations
 
+import json
+import re
 import uuid
 from collections.abc import Callable
 
@@ -20,6 +22,8 @@ from feedlens.functions.dates import utc_day
 from feedlens.operators.records import to_epoch_seconds
 from feedlens.schemas import SCORED_SCHEMA
 
+_TAKEN = "feedlens.taken-batches."
+
 
 class TableMissingError(RuntimeError):
     """The target table of an append-only job does not exist."""
@@ -81,6 +85,9 @@ def batch_appender(spark: SparkSession, name: str, checkpoint: str) -> Callable[
     A batch is written to a folder of its own below the table's, named for the
     stream and the batch, so a batch that is repeated after a failure takes the
     place of its first attempt.  Rows written in any other way stay as they are.
+    If the table was rewritten in between (:func:`replace_table`), it holds the
+    first attempt already and the repeated batch is left out.  For rewrites while
+    the stream runs, use :mod:`feedlens.sources.live_tables`.
     The table is set to read the folders below its own; that rules out bucketed
     and partitioned tables.
     """
@@ -91,13 +98,30 @@ def batch_appender(spark: SparkSession, name: str, checkpoint: str) -> Callable[
     def append(batch: DataFrame, batch_id: int) -> None:
         # Spark keeps the stream's id, which outlasts restarts, in its checkpoint.
         stream = spark.read.json(f"{checkpoint}/metadata").first()["id"]
-        folder = f"{table_location(spark, name)}/stream-{stream}/{batch_id}"
+        location = table_location(spark, name)
+        if batch_id <= _taken_batches(spark, name, location).get(stream, -1):
+            return
+        folder = f"{location}/stream-{stream}/{batch_id}"
         _in_table_order(spark, batch, name).write.mode("overwrite").parquet(folder)
         spark.catalog.refreshTable(name)
 
     return append
 
 
+def _taken_batches(spark: SparkSession, name: str, location: str) -> dict[str, int]:
+    """The last batch of each stream that the rewrite at ``location`` took in."""
+    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    return json.loads(properties.get(_TAKEN + location.rsplit("/", 1)[-1], "{}"))
+
+
+def _streamed_batches(spark: SparkSession, name: str) -> dict[str, int]:
+    """The last batch of each stream that table ``name`` holds."""
+    last = _taken_batches(spark, name, table_location(spark, name))
+    for stream, batch in re.findall(r"/stream-([^/]+)/(\d+)/", "\n".join(spark.table(name).inputFiles())):
+        last[stream] = max(last.get(stream, -1), int(batch))
+    return last
+
+
 def table_location(spark: SparkSession, name: str) -> str:
     """The folder that holds a catalog table's files."""
     described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location").collect()
@@ -115,6 +139,9 @@ def replace_table(spark: SparkSession, name: str, df: DataFrame, versions_dir: s
     version = f"v{uuid.uuid4().hex[:12]}"
     location = f"{versions_dir.rstrip('/')}/{version}"
     rows = _in_table_order(spark, df, name)
+    if taken := _streamed_batches(spark, name):
+        # Set before the switch and read only at the new location, so both change at once.
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_TAKEN}{version}' = '{json.dumps(taken)}')")
     spec = table_buckets(spark, name)
     if spec:
         staging = f"{name}_{version}"
