@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.dates import feed_timestamp, utc_day, utc_hour, utc_minute
 from feedlens.functions.jsontext import is_nonempty_object
+from feedlens.functions.text import tokens
 from feedlens.operators.aggregate import counts_by_label, summarize_sentiment, top_k_per_group
 from feedlens.operators.filters import extended_ok, language_ok
 from feedlens.operators.keywords import MATCH_FIELDS, track_keywords
@@ -243,16 +244,41 @@ def url_domain_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_host.groupBy("day", "host").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
+HASHTAG_FIELDS = ["entities.hashtags", "extended_tweet.entities.hashtags"]
+
+
+def hashtags(post: Column) -> Column:
+    """A post's distinct hashtags in lower case, without ``#``."""
+    tags = F.concat(F.coalesce(post["entities"]["hashtags"], F.array()),
+                    F.coalesce(post["extended_tweet"]["entities"]["hashtags"], F.array()))
+    names = F.transform(tags, lambda h: F.replace(F.lower(h["text"]), F.lit("#"), F.lit("")))
+    return F.array_distinct(F.filter(names, lambda h: h.isNotNull() & (h != "")))
+
+
+def suggest_tracked_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtags used together with tracked keywords but covered by none of them.
+
+    ``topic_share`` tells how much of a hashtag's use is on topic.  Posts are
+    counted once, however often the feed repeats them.
+    """
+    keywords = load_keywords(spark, tables_dir)
+    posts = _posts(spark, tables_dir, *MATCH_FIELDS, *HASHTAG_FIELDS, "id_str", "user.id")
+    p = F.col("post")
+    tagged = track_keywords(posts.where(p["id_str"].isNotNull() & (F.size(hashtags(p)) > 0)), keywords, keep_unmatched=True)
+    uses = tagged.select(F.explode(hashtags(p)).alias("hashtag"), p["id_str"].alias("id_str"), p["user"]["id"].alias("user_id"),
+                         (F.size("matched") > 0).alias("on_topic"))
+    counts = uses.groupBy("hashtag").agg(
+        F.count_distinct(F.when(F.col("on_topic"), F.col("id_str"))).alias("n_posts"),
+        F.count_distinct(F.when(F.col("on_topic"), F.col("user_id"))).alias("n_authors"),
+        F.count_distinct("id_str").alias("n_all")).where("n_posts > 0")
+    covered = F.size(keywords.matched(F.array_distinct(tokens("hashtag")))) > 0
+    return counts.where(~covered).select("hashtag", "n_posts", "n_authors", (F.col("n_posts") / F.col("n_all")).alias("topic_share"))
+
+
 def top_hashtags_daily(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most used hashtags per UTC day (lines using them)."""
-    p = F.col("post")
-    tags = F.concat(F.coalesce(p["entities"]["hashtags"], F.array()),
-                    F.coalesce(p["extended_tweet"]["entities"]["hashtags"], F.array()))
-    names = F.transform(tags, lambda h: F.replace(F.lower(h["text"]), F.lit("#"), F.lit("")))
-    distinct_names = F.array_distinct(F.filter(names, lambda h: h.isNotNull() & (h != "")))
-    per_tag = _posts(spark, tables_dir, "entities.hashtags", "extended_tweet.entities.hashtags").select(
-        utc_day("received_at").alias("day"),
-                                               F.explode(distinct_names).alias("hashtag"))
+    per_tag = _posts(spark, tables_dir, *HASHTAG_FIELDS).select(
+        utc_day("received_at").alias("day"), F.explode(hashtags(F.col("post"))).alias("hashtag"))
     counts = per_tag.groupBy("day", "hashtag").agg(F.count(F.lit(1)).alias("n_posts"))
     ranked = top_k_per_group(counts, ["day"], [F.col("n_posts").desc(), F.col("hashtag")], k)
     return ranked.select("day", "rank", "hashtag", "n_posts")

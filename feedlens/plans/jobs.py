@@ -129,6 +129,19 @@ def schema_job(messages: DataFrame, lexicon: Lexicon, fields: list[dict[str, Any
     return schema_rows(parsed, lexicon, fields, keep)
 
 
+def archive_job(lines: DataFrame, lexicon: Lexicon, observation: Observation | str | None = None,
+                keep: list[str] | None = None) -> DataFrame:
+    """Schema-driven scoring of raw feed lines (``data``): all posts, no keyword,
+    language or extended-text gate."""
+    parsed = parse_with_fields(lines, SCORED_TABLE_FIELDS, "data")
+    if observation is not None:
+        parsed = parsed.observe(observation, F.count(F.lit(1)).alias("lines"),
+                                F.count_if(F.col("keys").isNull()).alias("blank_or_broken"))
+    notices = F.array_contains("keys", "delete") | F.array_contains("keys", "limit")
+    posts = parsed.where(~F.coalesce(notices, F.lit(False)))
+    return schema_rows(posts, lexicon, SCORED_TABLE_FIELDS, keep)
+
+
 # ------------------------------------------------------------------ typed
 
 def bind_typed(messages: DataFrame, text_col: str = "value") -> DataFrame:

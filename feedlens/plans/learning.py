@@ -9,6 +9,10 @@
 * :func:`fit_lexicon_weights` - word weights re-estimated from the labels
   as smoothed log-odds, in the lexicon's integer range.
 * :func:`score_with_classifier` - a saved classifier used as the scorer.
+* :func:`score_feed_with_learned_model` - the scorer learned from the words of an
+  archive of labelled posts, for feeds without a lexicon.
+* :func:`lexicon_coverage_gaps` - words that go with a polarity but are missing
+  from the lexicon.
 
 Everything runs as Spark jobs over the label and feed tables; only the
 fitted model's coefficients live on the driver, as Spark ML keeps them.
@@ -20,7 +24,8 @@ import json
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (CountVectorizer, HashingTF, IndexToString, RegexTokenizer, SQLTransformer, StringIndexer,
+                                VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +33,13 @@ from pyspark.sql import functions as F
 from feedlens.functions.lookup import word_table
 from feedlens.functions.sentiment import NEGATORS
 from feedlens.functions.text import TOKEN_PATTERN, tokens
-from feedlens.operators.parse import feed_posts
+from feedlens.operators.filters import language_ok, original_ok
+from feedlens.operators.parse import feed_posts, post_text
 from feedlens.operators.scoring import Lexicon, score_sentiment
-from feedlens.plans.common import load_lexicon
+from feedlens.plans.common import load_lexicon, log
+from feedlens.schemas import ORIGINALITY_FIELDS
 from feedlens.sources import tables
-from feedlens.workspace import new_run_dir
+from feedlens.workspace import materialize, new_run_dir
 
 POLARITIES = ("positive", "negative", "neutral")
 
@@ -199,3 +206,89 @@ def score_with_classifier(df: DataFrame, text_col: str, model: PipelineModel, ou
     score = F.struct((p("positive") - p("negative")).alias("score"), (F.lit(1.0) - p("neutral")).alias("magnitude"))
     scored = model.transform(packed)
     return scored.select("_row.*", F.when(F.col("_row")[text_col].isNotNull(), score).alias(out))
+
+
+# ----------------------------------------------------------------- a scorer without a lexicon
+
+def clean_labels(posts: DataFrame, kinds: tuple[str, ...] = POLARITIES) -> DataFrame:
+    """``text, label`` of English labelled posts whose label, trimmed and lower-cased, is one of ``kinds``."""
+    return (posts.where((F.col("lang") == "en") & F.col("full_text").isNotNull())
+            .select(F.col("full_text").alias("text"), F.lower(F.trim("label")).alias("label"))
+            .where(F.col("label").isin(*kinds)))
+
+
+def wording_pipeline(least_posts: int = 5, regularise: float = 0.001) -> Pipeline:
+    """Words of at least ``least_posts`` posts into a multinomial logistic regression.
+
+    A word right after a negator is a word of its own.
+    """
+    mark = f"regexp_replace(lower(text), '\\\\b({'|'.join(NEGATORS)})[^a-z0-9_]+(?=[a-z0-9_])', '$1 not_')"
+    return Pipeline(stages=[
+        SQLTransformer(statement=f"SELECT *, {mark} AS marked FROM __THIS__"),
+        RegexTokenizer(inputCol="marked", outputCol="words", pattern=TOKEN_PATTERN, gaps=False),
+        CountVectorizer(inputCol="words", outputCol="features", minDF=float(least_posts), binary=True),
+        StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="alphabetAsc"),
+        LogisticRegression(featuresCol="features", labelCol="label_index", family="multinomial",
+                           regParam=regularise, elasticNetParam=0.0, maxIter=60, standardization=False),
+    ])
+
+
+def original_english_texts(lines: DataFrame) -> DataFrame:
+    """``id_str, text`` of original English posts with long text; of repeated posts the first line."""
+    read = ["id_str", "lang", "extended_tweet.full_text", *ORIGINALITY_FIELDS.fieldNames()]
+    p = F.col("post")
+    posts = feed_posts(lines, fields=read).where(language_ok(p["lang"]) & original_ok(p))
+    texts = posts.select(p["id_str"].alias("id_str"), p["extended_tweet"]["full_text"].alias("text"), "line_id")
+    return (texts.where(F.col("id_str").isNotNull() & F.col("text").isNotNull())
+            .groupBy("id_str").agg(F.min_by("text", "line_id").alias("text")))
+
+
+def score_feed_with_learned_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn polarity from the labelled archive, save the model and score the feed's original English posts.
+
+    ``score`` is the chance of positive less that of negative.  The accuracy
+    against raters' majority labels, which take no part in learning, is logged.
+    """
+    path = f"{new_run_dir(spark, 'wording_model')}/model"
+    wording_pipeline().fit(clean_labels(tables.labelled_posts(spark, tables_dir))).write().save(path)
+    model = PipelineModel.load(path)
+    names = model.stages[3].labels
+    posts = original_english_texts(tables.feed_lines(spark, tables_dir)).withColumn("label", F.lit(names[0]))
+    chance = vector_to_array(F.col("probability"))
+    predicted = F.element_at(F.array(*map(F.lit, names)), F.col("prediction").cast("int") + 1)
+    of = {n: chance[names.index(n)] if n in names else F.lit(0.0) for n in POLARITIES}
+    scored = materialize(model.transform(posts).select(
+        "id_str", predicted.alias("predicted"), (of["positive"] - of["negative"]).alias("score")), f"{path}-scores")
+    labels = majority_labels(tables.sentiment_labels(spark, tables_dir))
+    right, judged = scored.join(labels, "id_str").agg(F.count_if(F.col("predicted") == F.col("label")), F.count("*")).first()
+    log.info("score_feed_with_learned_model: right for %d of %d labelled posts; model in %s", right, judged, path)
+    return scored
+
+
+# ----------------------------------------------------------------- lexicon coverage
+
+def lexicon_coverage_gaps(spark: SparkSession, tables_dir: str, least_share: float = 0.001, deviations: float = 3.0) -> DataFrame:
+    """English feed words that lean to positive or negative labels but are missing from the lexicon.
+
+    ``lean`` is the logarithm of the odds that a positive post uses the word over
+    the odds that a negative one does, half a post added to each count (Haldane,
+    1956).  A word is listed if the feed uses it in at least ``least_share`` of its
+    posts and its lean is more than ``deviations`` standard errors away from 0.
+    """
+    p = F.col("post")
+    posts = feed_posts(tables.feed_lines(spark, tables_dir), fields=["id_str", "lang", "text", "extended_tweet.full_text"])
+    texts = posts.where(language_ok(p["lang"]) & p["id_str"].isNotNull()).select(
+        p["id_str"].alias("id_str"), post_text(p).alias("text"), "line_id")
+    feed = materialize(texts.groupBy("id_str").agg(F.min_by("text", "line_id").alias("text")), f"{new_run_dir(spark, 'coverage')}/posts")
+    used = (feed.select(F.explode(F.array_distinct(tokens("text"))).alias("word")).groupBy("word")
+            .agg(F.count("*").alias("n_feed_posts")).where(F.col("n_feed_posts") >= least_share * feed.count()))
+    labelled = clean_labels(tables.labelled_posts(spark, tables_dir), ("positive", "negative"))
+    positive, negative = labelled.agg(F.count_if(F.col("label") == "positive"), F.count_if(F.col("label") == "negative")).first()
+    counted = (labelled.select("label", F.explode(F.array_distinct(tokens("text"))).alias("word")).groupBy("word")
+               .agg(F.count_if(F.col("label") == "positive").alias("n_positive"), F.count_if(F.col("label") == "negative").alias("n_negative")))
+    cells = [F.col("n_positive") + 0.5, positive - F.col("n_positive") + 0.5, F.col("n_negative") + 0.5, negative - F.col("n_negative") + 0.5]
+    lean = F.log(cells[0] / cells[1]) - F.log(cells[2] / cells[3])
+    variance = sum((1 / c for c in cells[1:]), 1 / cells[0])
+    return (used.join(counted, "word").join(tables.lexicon(spark, tables_dir).select("word"), "word", "left_anti")
+            .select("word", "n_feed_posts", "n_positive", "n_negative", lean.alias("lean"), variance.alias("variance"))
+            .where(F.col("lean") * F.col("lean") > deviations**2 * F.col("variance")).drop("variance"))

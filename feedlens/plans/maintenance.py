@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedlens.operators.parse import parse_lines
 from feedlens.plans.common import load_lexicon
-from feedlens.plans.jobs import schema_job, typed_job
+from feedlens.plans.jobs import archive_job, schema_job, typed_job
 from feedlens.schemas import SCORED_COLUMNS, SCORED_TABLE_FIELDS
 from feedlens.sources import tables
 from feedlens.sources.messages import decode_messages
@@ -117,6 +117,23 @@ def upsert_topic_scores(spark: SparkSession, tables_dir: str, table: str, versio
     return upsert_scored(spark, table, typed_rows_from_topic(spark, tables_dir), versions_dir)
 
 
+def backfill_missing(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """Append to ``table`` the archived feed posts that it lacks.
+
+    Identities are compared as exact text.  Of several lines with one identity
+    the first is taken; posts without an identity are all taken.
+    """
+    rows = archive_job(tables.feed_lines(spark, tables_dir), load_lexicon(spark, tables_dir), keep=["line_id"])
+    # A line without an identity is its own key, so that such lines don't meet in one task.
+    key = [F.coalesce("id_str", F.lit("")).alias("_post"),
+           F.when(F.col("id_str").isNull(), F.col("line_id").cast("string")).otherwise("").alias("_line")]
+    stored = spark.table(table).where(F.col("id_str").isNotNull()).select(F.col("id_str").alias("_post"), F.lit("").alias("_line"))
+    missing = rows.select("*", *key).join(stored, ["_post", "_line"], "left_anti")
+    first = missing.groupBy("_post", "_line").agg(F.min_by(_row(), "line_id").alias("_first")).select("_first.*")
+    append_existing(first, table)
+    return spark.table(table)
+
+
 def purge_feed_deletes(spark: SparkSession, tables_dir: str, table: str, versions_dir: str) -> DataFrame:
     """Remove from ``table`` every post a feed delete notice names."""
     return purge_deleted(spark, table, deleted_ids(tables.feed_lines(spark, tables_dir)), versions_dir)

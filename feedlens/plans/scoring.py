@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.plans.common import job_table, load_keywords, load_lexicon, log, report_metrics
-from feedlens.plans.jobs import ingest_job, parse_with_fields, schema_job, schema_rows, typed_job
+from feedlens.plans.jobs import archive_job, ingest_job, schema_job, typed_job
 from feedlens.schemas import SCORED_SCHEMA, SCORED_TABLE_FIELDS, load_field_list
 from feedlens.sources import tables
 from feedlens.sources.messages import decode_messages
@@ -81,14 +81,8 @@ def score_posts_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfill_feed_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the archived raw feed with the schema-driven rules (no keyword,
     language or extended-text gate), creating the table if missing."""
-    lines = tables.feed_lines(spark, tables_dir)
-    parsed = parse_with_fields(lines, SCORED_TABLE_FIELDS, "data")
     seen = Observation("backfill")
-    parsed = parsed.observe(seen, F.count(F.lit(1)).alias("lines"),
-                            F.count_if(F.col("keys").isNull()).alias("blank_or_broken"))
-    notices = F.array_contains("keys", "delete") | F.array_contains("keys", "limit")
-    posts = parsed.where(~F.coalesce(notices, F.lit(False)))
-    rows = schema_rows(posts, load_lexicon(spark, tables_dir), SCORED_TABLE_FIELDS)
+    rows = archive_job(tables.feed_lines(spark, tables_dir), load_lexicon(spark, tables_dir), seen)
     name, location = job_table(spark, "scored_backfill")
     append_or_create(rows, name, location)
     report_metrics(seen, "backfill_feed_archive")

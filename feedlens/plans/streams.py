@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.plans.common import job_table, load_keywords, load_lexicon
+from feedlens.plans.maintenance import backfill_missing
 from feedlens.schemas import SCORED_SCHEMA
 from feedlens.sources.messages import decode_messages, read_text_stream
 from feedlens.sources.sinks import create_table
@@ -69,8 +70,18 @@ def outcome_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-outcome message totals kept up to date while the topic streams in."""
     run = new_run_dir(spark, "outcome_stream")
     messages = decode_messages(table_stream(spark, tables_dir, "topic_messages"))
-    jobs.start_outcome_counts(messages, load_keywords(spark, tables_dir), f"{run}/totals", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/totals")
+    totals, _ = job_table(spark, "outcome_totals")
+    jobs.start_outcome_counts(messages, load_keywords(spark, tables_dir), totals, f"{run}/totals", f"{run}/checkpoint")
+    return spark.table(totals)
+
+
+def fill_live_and_backfill(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """Complete ``table``, which must exist: append the topic's typed rows as a
+    stream, then in batch the archived posts that it still lacks."""
+    run = new_run_dir(spark, "fill_stream")
+    messages = decode_messages(table_stream(spark, tables_dir, "topic_messages"))
+    jobs.start_typed_scoring(spark, messages, load_lexicon(spark, tables_dir), table, f"{run}/checkpoint")
+    return backfill_missing(spark, tables_dir, table)
 
 
 def sentiment_by_minute_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -132,6 +132,14 @@ SENTIMENT_LABELS_SCHEMA = T.StructType([
     T.StructField("labeled_at", T.TimestampType()),
 ])
 
+LABELLED_POSTS_SCHEMA = T.StructType([
+    T.StructField("post_id", T.LongType()),
+    T.StructField("posted_at", T.TimestampType()),
+    T.StructField("lang", T.StringType()),
+    T.StructField("full_text", T.StringType()),
+    T.StructField("label", T.StringType()),
+])
+
 TRACKED_TERMS_SCHEMA = T.StructType([
     T.StructField("term_id", T.LongType()),
     T.StructField("phrase", T.StringType()),
@@ -149,6 +157,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "topic_messages": TOPIC_MESSAGES_SCHEMA,
     "scored_posts": SCORED_SCHEMA,
     "sentiment_labels": SENTIMENT_LABELS_SCHEMA,
+    "labelled_posts": LABELLED_POSTS_SCHEMA,
     "tracked_terms": TRACKED_TERMS_SCHEMA,
     "lexicon": LEXICON_SCHEMA,
 }
@@ -262,9 +271,7 @@ def prune_schema(schema: T.StructType, paths: list[str]) -> T.StructType:
     wanted: dict[str, list[str]] = {}
     for path in paths:
         head, _, rest = path.partition(".")
-        wanted.setdefault(head, [])
-        if rest:
-            wanted[head].append(rest)
+        wanted.setdefault(head, []).append(rest)
     fields = []
     for f in schema.fields:
         if f.name not in wanted:

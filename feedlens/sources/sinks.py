@@ -155,6 +155,13 @@ def replace_table(spark: SparkSession, name: str, df: DataFrame, versions_dir: s
     return location
 
 
+def show_version(spark: SparkSession, view: str, df: DataFrame, versions_dir: str) -> None:
+    """Let ``view`` show ``df``: written completely first, then switched to in one catalog change."""
+    location = f"{versions_dir.rstrip('/')}/v{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(location)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{location}`")
+
+
 def write_text(df: DataFrame, path: str, value_col: str = "value", mode: str = "append") -> None:
     """Publish ``value`` as text files, one message per line."""
     df.select(F.col(value_col).alias("value")).write.mode(mode).text(path)

@@ -32,6 +32,10 @@ def sentiment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sentiment_labels")
 
 
+def labelled_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "labelled_posts")
+
+
 def tracked_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "tracked_terms")
 

@@ -14,7 +14,7 @@ from feedlens.operators.scoring import Lexicon
 from feedlens.plans.jobs import ingest_job, schema_job, typed_job
 from feedlens.plans.topic_reports import PROCESSING_OUTCOMES, tag_outcomes
 from feedlens.schemas import SCORED_COLUMNS, SCORED_TABLE_FIELDS
-from feedlens.sources.sinks import TableMissingError, batch_appender, create_table
+from feedlens.sources.sinks import TableMissingError, batch_appender, create_table, show_version
 from feedlens.streaming.runner import run_until_caught_up
 
 LEDGER_SCHEMA = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("value", T.StringType())])
@@ -80,16 +80,17 @@ def stacked_totals(wide: DataFrame) -> DataFrame:
     return wide.selectExpr(f"stack({len(PROCESSING_OUTCOMES)}, {parts}) as (outcome, n)")
 
 
-def start_outcome_counts(messages: DataFrame, keywords: KeywordSet, totals_path: str, checkpoint: str,
+def start_outcome_counts(messages: DataFrame, keywords: KeywordSet, totals: str, versions_dir: str, checkpoint: str,
                          interval: str | None = None):
-    """Keep per-outcome totals up to date as batches arrive.
+    """Keep per-outcome totals up to date as batches arrive; the view ``totals`` shows them.
 
     The totals live in the query's state (so they survive restarts); each
-    micro-batch overwrites the totals folder with the current figures, which
-    makes a replayed batch harmless.
+    micro-batch writes the current figures to a folder of its own and then
+    switches the view to it, so readers always find whole totals and a replayed
+    batch is harmless.
     """
     def write_totals(batch: DataFrame, batch_id: int) -> None:
-        stacked_totals(batch).write.mode("overwrite").parquet(totals_path)
+        show_version(batch.sparkSession, totals, stacked_totals(batch).coalesce(1), versions_dir)
 
     writer = outcome_totals(messages, keywords).writeStream.outputMode("complete").foreachBatch(write_totals)
     return run_until_caught_up(writer, checkpoint, interval)
