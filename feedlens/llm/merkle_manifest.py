@@ -9,7 +9,9 @@ parent.
 To check documents, a recursive query climbs from the leaves along these links.
 Each step folds what the documents hash to now into the parent's digest and
 appends the siblings that it met.  The 16 leaves of a run have the same way up, so
-they climb as one row.  A document is intact if it arrives at the stored root.
+they climb as one row: their *claims* are the digests of the run that follow from
+each leaf, one for all intact ones.  A document is intact if its claim arrives at
+the stored root.
 """
 
 from __future__ import annotations
@@ -29,15 +31,15 @@ TOP = -1
 _ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
 CLIMB_SQL = """
-WITH RECURSIVE climb (leaves, parent, place, siblings) AS (
-  SELECT leaves, parent, place, '' FROM {runs}
+WITH RECURSIVE climb (run, claims, parent, place, siblings) AS (
+  SELECT node, claims, parent, place, X'' FROM {runs}
   UNION ALL
-  SELECT transform(c.leaves, x -> named_struct('doc_id', x.doc_id, 'leaf', x.leaf, 'own', x.own, 'folded', sha2(concat(
-             array_join(slice(n.children, 1, c.place), ''), x.folded, array_join(slice(n.children, c.place + 2, size(n.children)), '')), 256))),
+  SELECT c.run,
+         transform(c.claims, x -> sha2(concat(array_join(slice(n.children, 1, c.place), ''), x, array_join(slice(n.children, c.place + 2, size(n.children)), '')), 256)),
          n.parent, n.place,
-         concat(c.siblings, array_join(slice(n.children, 1, c.place), ''), array_join(slice(n.children, c.place + 2, size(n.children)), ''))
+         concat(c.siblings, unhex(concat(array_join(slice(n.children, 1, c.place), ''), array_join(slice(n.children, c.place + 2, size(n.children)), ''))))
   FROM climb c JOIN {nodes} n ON n.node = c.parent)
-SELECT leaves, siblings FROM climb WHERE parent IS NULL
+SELECT run, claims, siblings FROM climb WHERE parent IS NULL
 """
 
 
@@ -62,6 +64,11 @@ def _node(tree: Column, level: int, place: Column) -> Column:
     return F.concat_ws(".", tree, F.lit(level), place)
 
 
+def _others(digests: Column, i: Column) -> tuple[Column, Column]:
+    """Those before and after place ``i``, each joined."""
+    return F.array_join(F.slice(digests, 1, i), ""), F.array_join(F.slice(digests, i + 2, FANOUT), "")
+
+
 def _up(level: int, sources: int) -> list[Column]:
     """Link of a node to its parent: in its own tree, or for a source's last node in the top one; null at the root."""
     at = F.floor(F.col("place_in_level") / FANOUT)
@@ -104,17 +111,16 @@ def build(docs: DataFrame, text_now: Column | None = None, folder: str | None =
     met = F.array_sort(F.collect_list(F.struct("rank", "doc_id", "leaf", "now")))
     runs = placed.groupBy("tree", run, "size").agg(met.alias("met")).withColumn("all", F.transform("met", lambda x: x["leaf"]))
 
-    def without(i: Column) -> tuple[Column, Column]:
-        return F.array_join(F.slice("all", 1, i), ""), F.array_join(F.slice("all", i + 2, FANOUT), "")
-
-    def climber(x: Column, i: Column) -> Column:
-        left, right = without(i)
-        folded = F.when(F.col("size") == 1, x["now"]).otherwise(F.sha2(F.concat(left, x["now"], right), 256))
-        return F.struct(x["doc_id"].alias("doc_id"), x["leaf"].alias("leaf"), F.concat(left, right).alias("own"), folded.alias("folded"))
+    def claim(x: Column, i: Column) -> Column:
+        left, right = _others(F.col("all"), i)
+        return F.when(F.col("size") == 1, x["now"]).otherwise(F.sha2(F.concat(left, x["now"], right), 256))
 
     digest = F.when(F.col("size") == 1, F.col("all")[0]).otherwise(F.sha2(F.array_join("all", ""), 256))
-    runs = runs.select("tree", "place_in_level", F.ceil(F.col("size") / FANOUT).alias("left"), digest.alias("digest"), F.transform("met", climber).alias("leaves"))
-    runs = materialize(runs.select("*", *_up(1, many)), f"{folder}/runs")
+    runs = runs.select("tree", "place_in_level", F.ceil(F.col("size") / FANOUT).alias("left"), digest.alias("digest"),
+                       F.transform("met", lambda x: x["doc_id"]).alias("doc_ids"), F.col("all").alias("leaves"), F.transform("met", claim).alias("each"))
+    claims = F.array_distinct("each")
+    runs = runs.withColumn("claims", claims).withColumn("which", F.transform("each", lambda x: F.array_position("claims", x).cast("int"))).drop("each")
+    runs = materialize(runs.select(_node(F.col("tree"), 1, F.col("place_in_level")).alias("node"), "*", *_up(1, many)), f"{folder}/runs")
     first = runs.select("tree", "place_in_level", "left", "digest")
     spark.createDataFrame([], "node string, tree long, place_in_level long, left long, children array<string>, digest string, parent string, place int"
                           ).coalesce(1).write.mode("overwrite").parquet(f"{folder}/nodes/tree_level=0")
@@ -144,12 +150,14 @@ def climb(manifest: Manifest) -> DataFrame:
     before = spark.conf.get(_ROW_LIMIT, None)
     spark.conf.set(_ROW_LIMIT, "-1")
     try:
-        tagged = runs.select(F.transform("leaves", lambda x: x.withField("doc_id", F.struct(F.col("tree"), x["doc_id"]))).alias("leaves"), "parent", "place")
-        arrived = materialize(spark.sql(CLIMB_SQL, runs=tagged, nodes=nodes), new_run_dir(spark, "climb"))
+        arrived = materialize(spark.sql(CLIMB_SQL, runs=runs.select("node", "claims", "parent", "place"), nodes=nodes), new_run_dir(spark, "climb"))
     finally:
         spark.conf.unset(_ROW_LIMIT) if before is None else spark.conf.set(_ROW_LIMIT, before)
-    found = arrived.select("siblings", F.inline("leaves"))
     root = F.lit(manifest.root).cast("string")
-    return (found.join(sources.select("tree", "subroot"), F.col("doc_id.tree") == F.col("tree"))
-            .select("doc_id.doc_id", "leaf", "subroot", root.alias("root"), F.sha2(F.concat("own", "siblings"), 256).alias("proof_sha256"),
-                    F.col("folded").alias("folded_root"), (F.col("folded") == root).alias("verified")))
+    met = (runs.select("node", "tree", "doc_ids", "leaves", "which").join(arrived.withColumnRenamed("run", "node"), "node")
+           .join(sources.select("tree", "subroot"), "tree"))
+    found = met.select("subroot", "siblings", "claims", "leaves", F.posexplode(F.arrays_zip("doc_ids", "which")).alias("i", "x"))
+    folded = F.col("claims")[F.col("x.which") - 1]
+    proof = F.concat(*_others(F.col("leaves"), F.col("i")), F.lower(F.hex("siblings")))
+    return found.select(F.col("x.doc_ids").alias("doc_id"), F.col("leaves")[F.col("i")].alias("leaf"), "subroot", root.alias("root"),
+                        F.sha2(proof, 256).alias("proof_sha256"), folded.alias("folded_root"), (folded == root).alias("verified"))
