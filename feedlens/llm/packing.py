@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,38 +29,64 @@ from feedlens.workspace import new_run_dir
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
-# Words whose ids a task remembers.
-KNOWN_WORDS = 400_000
+# Words whose ids a Python worker remembers.
+KNOWN_WORDS = 1_000_000
+# A word with punctuation behind it, which tokenizers part; apostrophes may start an ending.
+_WORD_AND_MARKS = re.compile(rb"([a-z]+)([!-&(-/:-@\[-`{-~]+)")
+
+
+class WordIds:
+    """Ids of words as bytes, each word tokenized once."""
+
+    def __init__(self, tokenizer_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
+        from tokenizers import Tokenizer
+
+        self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._tokenizer.encode_special_tokens = True
+        self._known: dict[bytes, bytes] = {}
+
+    def _learn(self, words: list[bytes]) -> None:
+        encoded = self._tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        self._known.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(words, encoded))
+
+    def join(self, texts: list[list[bytes]]) -> list[bytes]:
+        """The ids of each text, given as its words."""
+        known = self._known
+        words = set().union(*texts)
+        new = words.difference(known)
+        if len(known) + len(new) > KNOWN_WORDS:
+            known.clear()
+            new = words
+        marked = {w: m.groups() for w in new if (m := _WORD_AND_MARKS.fullmatch(w))}
+        self._learn(list({part for parts in marked.values() for part in parts}.union(new.difference(marked)).difference(known)))
+        known.update((w, known[a] + known[b]) for w, (a, b) in marked.items())
+        return [b"".join(map(known.__getitem__, text)) for text in texts]
+
+
+@cache
+def word_ids(tokenizer_file: str) -> WordIds:
+    """One for each Python worker, which serves many tasks."""
+    return WordIds(tokenizer_file)
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
     """Pieces ``doc_id, start, length, doc_tokens, ids`` of at most ``size`` tokens; each text ends with ``end_id``.
 
     ``ids`` holds unsigned 32-bit numbers, least byte first.  The tokenizer must
-    drop white space and never join what it parts, so that equal words have equal
-    ids and only new ones are tokenized.
+    put texts in lower case, drop white space and part letters from punctuation, so
+    that equal words have equal ids and only new ones are tokenized.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
-        known: dict[bytes, bytes] = {}
-        end = np.uint32(end_id).tobytes()
+        known, end = word_ids(tokenizer_file), np.uint32(end_id).tobytes()
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                texts = [(t or "").encode().split() for t in part.column("text").to_pylist()]
-                new = list({w for words in texts for w in words if w not in known})
-                if len(known) + len(new) > KNOWN_WORDS:
-                    known.clear()
-                    new = list({w for words in texts for w in words})
-                encoded = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-                known.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(new, encoded))
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
+                # Lower case of bytes changes A-Z only.
+                texts = [(t or "").encode().lower().split() for t in part.column("text").to_pylist()]
                 rows, columns = [], ([], [], [], [])
-                for row, words in enumerate(texts):
-                    ids = b"".join(map(known.__getitem__, words)) + end
+                for row, ids in enumerate(known.join(texts)):
+                    ids += end
                     for start in range(0, len(ids), 4 * size):
                         piece = ids[start : start + 4 * size]
                         rows.append(row)
