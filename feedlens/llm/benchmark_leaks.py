@@ -247,8 +247,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that hold a benchmark item; all columns kept.  Rows without an id stay."""
-    leaking = find_leaks(docs, benchmark).select(F.col("doc_id").alias("_leaking")).distinct()
-    return docs.join(leaking, F.col("doc_id") == F.col("_leaking"), "left_anti")
+    leaking = find_leaks(docs, benchmark).select("doc_id").distinct()
+    return docs.alias("d").join(leaking.alias("l"), F.col("d.doc_id") == F.col("l.doc_id"), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,6 +52,17 @@ def tokens(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return tuple(np.concatenate(x) for x in zip(*every))
 
 
+def narrow(counts: np.ndarray) -> bytes:
+    """Counts as bytes, led by the width of each: 4 bytes unless one needs 8."""
+    kind = np.dtype(np.uint32 if counts.max(initial=0) < 1 << 32 else np.uint64)
+    return bytes([kind.itemsize]) + counts.astype(kind).tobytes()
+
+
+def widen(packed: bytes) -> np.ndarray:
+    """The counts that ``narrow`` was given, as floating-point numbers."""
+    return np.frombuffer(packed, {4: np.uint32, 8: np.uint64}[packed[0]], offset=1).astype(np.float64)
+
+
 def _level(counts: np.ndarray) -> np.ndarray:
     """Bucket of a context that was seen so often."""
     return np.minimum(np.frexp(counts.astype(np.float64))[1], LEVELS - 1)
@@ -86,7 +97,7 @@ def _counted(docs: DataFrame) -> DataFrame:
         own, pairs, row = tokens(table.column("text"))
         training = ~table.column("held_out").to_numpy()[row]
         keys, place = np.unique(np.concatenate((own, pairs)), return_inverse=True)
-        counts = np.bincount(place, np.concatenate((training, training)), len(keys)).astype(np.uint32)
+        counts = np.bincount(place, np.concatenate((training, training)), len(keys)).astype(np.int64)
         parts = [(o, keys[a:b], counts[a:b]) for o, a, b in by_owner(keys, batches)]
         return pa.table({"batch": pa.array([table.column("batch")[0].as_py()] * len(parts), pa.int64()),
                          "owner": pa.array([o for o, _, _ in parts], pa.int64()),
@@ -97,9 +108,9 @@ def _counted(docs: DataFrame) -> DataFrame:
     def answer(table: pa.Table) -> pa.Table:
         sizes = table.column("size").to_pylist()
         keys = [unpack(k, n, np.uint64) for k, n in zip(table.column("keys").to_pylist(), sizes)]
-        counts = np.concatenate([unpack(c, n, np.uint32) for c, n in zip(table.column("counts").to_pylist(), sizes)])
+        counts = np.concatenate([unpack(c, n, np.int64) for c, n in zip(table.column("counts").to_pylist(), sizes)])
         distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-        sums = np.bincount(place, counts, len(distinct)).astype(np.uint32)
+        sums = np.bincount(place, counts, len(distinct)).astype(np.int64)
         is_word = (distinct & np.uint64(1)) == 0
         back = np.split(sums[place], np.cumsum([len(k) for k in keys])[:-1])
         rows = len(keys)
@@ -118,7 +129,7 @@ def _counted(docs: DataFrame) -> DataFrame:
         own, pairs, row = tokens(table.column("text"))
         keys = np.unique(np.concatenate((own, pairs)))
         replies = replies.sort_by("owner")
-        counts = np.concatenate([unpack(c, n, np.uint32) for c, n in zip(*(replies.column(c).to_pylist() for c in ("counts", "size")))])
+        counts = np.concatenate([unpack(c, n, np.int64) for c, n in zip(*(replies.column(c).to_pylist() for c in ("counts", "size")))])
         word, pair = counts[np.searchsorted(keys, own)], counts[np.searchsorted(keys, pairs)]
         ends = np.cumsum(np.bincount(row, minlength=table.num_rows))
         held_out = table.column("held_out").to_numpy()
@@ -129,7 +140,7 @@ def _counted(docs: DataFrame) -> DataFrame:
         gone = [np.maximum(x[left].astype(np.int64) - 1, 0) for x in (pair, ahead, word)]
         cells, times = np.unique(_rounded(gone[0]) | _rounded(gone[1]) << 8 | _rounded(gone[2]) << 16 | _level(gone[1]).astype(np.int64) << 24,
                                  return_counts=True)
-        split = lambda x: [p.tobytes() for p in np.split(x, ends[:-1])]
+        split = lambda x: [narrow(p) for p in np.split(x, ends[:-1])]
         nothing = [None] * (table.num_rows - 1)
         return pa.table({"_row": table.column("_row"), "held_out": table.column("held_out"),
                          "word_counts": pa.array(split(word), pa.binary()), "pair_counts": pa.array(split(pair), pa.binary()),
@@ -174,7 +185,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         for batch in batches:
             rows = []
             for word, pair in zip(batch.column("word_counts").to_pylist(), batch.column("pair_counts").to_pylist()):
-                word, pair = np.frombuffer(word, np.uint32).astype(np.float64), np.frombuffer(pair, np.uint32)
+                word, pair = widen(word), widen(pair)
                 ahead = np.concatenate((word[-1:], word[:-1]))
                 mixed = weights[:, _level(ahead)]
                 chance = (mixed[0] * pair / np.maximum(ahead, 1) + mixed[1] * word / max(1, total) + mixed[2] / (distinct + 1))

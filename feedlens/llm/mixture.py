@@ -91,13 +91,15 @@ def mix_sources(docs: DataFrame, weigh=code_point_weights, max_repeats: float =
     size = word_count(F.col("text"))
     sizes = docs.groupBy("source").agg(F.sum(size).alias("source_size"))
     rates = source_targets(weigh(sizes), max_repeats).select(
-        F.col("source").alias("_of_source"),
-        F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0)).alias("_rate"))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(1 << 53))
-    copies = F.floor("_rate") + (draw < F.col("_rate") - F.floor("_rate")).cast("long")
-    return (docs.join(rates, F.col("source").eqNullSafe(F.col("_of_source")))
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies.cast("int"))))
-            .select(*docs.columns))
+        F.col("source").alias("of_source"),
+        F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0)).alias("rate"))
+    # Whole rows are one column, so that no name of theirs can clash.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc.doc_id", "doc.text"), 11) / F.lit(float(1 << 53))
+    copies = F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")
+    return (rows.join(rates, F.col("doc.source").eqNullSafe(F.col("of_source")))
+            .select("doc", F.explode(F.array_repeat(F.lit(1), copies.cast("int"))))
+            .select(*[F.col(f"doc.`{c}`").alias(c) for c in docs.columns]))
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

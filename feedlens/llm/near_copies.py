@@ -168,7 +168,7 @@ def near_copy_groups(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Da
     """``doc_id, fingerprint, component_id``: the smallest ``doc_id`` that links reach, the document's own included.
 
     Texts without words have fingerprint 0 and link like any other.  Rows that
-    share a ``doc_id`` are one document, whose texts link together.  A null id
+    share a ``doc_id`` link each by its own text.  A null id
     keeps its row but never names a group; a group of null ids only has null.
     """
     spark = docs.sparkSession
@@ -186,8 +186,8 @@ def drop_near_copies(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Da
     in a group where no row has one.
     """
     kept = (near_copy_groups(docs, shingle, distance).where("doc_id <=> component_id")
-            .select(F.col("doc_id").alias("_kept_id")).distinct())
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
+            .select("doc_id").distinct())
+    return docs.alias("d").join(kept.alias("k"), F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")), "left_semi")
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

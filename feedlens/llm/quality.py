@@ -39,6 +39,8 @@ _CAPITAL[65:91] = True
 _SYMBOL = ~(_LETTER | _DIGIT | IS_BLANK)
 STEPS = np.array([0.001, 0.01, 0.03, 0.06, 0.1, 0.15, 0.25, 0.4, 0.6, 0.8])
 
+CHANCE = 1e-4
+
 
 class GradeModel(NamedTuple):
     """The features that count, their weights, and the ordered thresholds between grades.
@@ -98,11 +100,17 @@ def fit(index: np.ndarray, offsets: np.ndarray, grade: np.ndarray, rounds: int =
         sparsity: float = 3e-4, least_texts: int = 15) -> GradeModel:
     """Maximum likelihood with an absolute-value penalty, which leaves chance words without weight.
 
-    Features of fewer than ``least_texts`` rated texts have none either: they
-    would only learn the texts by heart.
+    Features of fewer than ``least_texts`` rated texts have none either, since they
+    would only learn the texts by heart, unless all these texts have one grade that
+    is too rare for that to be chance (below ``CHANCE``).
     """
     grades, rows = GRADES, len(grade)
-    common = np.bincount(index, minlength=1 << FEATURE_BITS)[index] >= least_texts
+    uses = np.bincount(index, minlength=1 << FEATURE_BITS)
+    telling = uses >= least_texts
+    for k in range(grades):
+        own = np.bincount(index[np.repeat(grade == k, np.diff(offsets))], minlength=len(uses))
+        telling |= (own == uses) & (uses > 0) & (np.mean(grade == k) ** uses < CHANCE)
+    common = telling[index]
     offsets = np.concatenate(([0], np.cumsum(common)))[offsets]
     used, index = np.unique(index[common], return_inverse=True)
     weights, slope = np.zeros(len(used)), np.full(len(used), 1e-8)

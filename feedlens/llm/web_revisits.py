@@ -23,10 +23,10 @@ RENEWED = ("cache-control", "content-location", "date", "etag", "expires", "vary
 
 
 def canonical_url(url: Column) -> Column:
-    """Host in lower case without ``www.``, no scheme, default port, fragment or closing slash."""
+    """Host in lower case without ``www.``, no scheme, default port or fragment, and no slash at the end of a path without a query."""
     bare = F.regexp_replace(F.trim(url), r"(?i)^[a-z][a-z0-9+.-]*://|#.*$", "")
     host = F.regexp_replace(F.lower(F.regexp_extract(bare, r"^[^/?]*", 0)), r"^www\.|:(80|443)$", "")
-    return F.concat(host, F.regexp_replace(F.regexp_extract(bare, r"^[^/?]*(.*)$", 1), r"/+$", ""))
+    return F.concat(host, F.regexp_replace(F.regexp_extract(bare, r"^[^/?]*(.*)$", 1), r"^([^?]*?)/+$", "$1"))
 
 
 def latest_responses(captures: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:

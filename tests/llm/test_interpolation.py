@@ -2,10 +2,12 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from feedlens.llm import interpolation
+from feedlens.llm.exchange import pack, unpack
 from feedlens.llm.interpolation import score_texts
 
 
@@ -59,3 +61,10 @@ def test_known_followers_are_likelier(spark):
 @pytest.mark.parametrize("rows", [[], [(None, None)], [(1, "a b"), (1, "a b"), (None, "c"), (1, None)]])
 def test_odd_tables(spark, rows):
     assert score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") == 7).count() == len(rows)
+
+
+def test_counts_have_no_upper_limit():
+    for counts in ([0, 7, 2**32 - 1], [5_000_000_000, 1], []):
+        assert interpolation.widen(interpolation.narrow(np.array(counts, np.int64))).tolist() == counts
+    many = np.array([5_000_000_000, 3], np.int64)
+    assert unpack(pack(many), 2, np.int64).tolist() == many.tolist()

@@ -54,3 +54,9 @@ def test_empty_table_and_repeated_rows(spark):
     assert with_copies(spark.createDataFrame([], schema)).count() == 0
     got = with_copies(spark.createDataFrame([(1, "a b", "s"), (1, "a b", "s"), (None, None, None)], schema)).collect()
     assert len(got) == 3 and {r.copies for r in got if r.doc_id == 1} == {1}
+
+
+def test_extra_columns_keep_their_values(spark):
+    schema = "doc_id long, text string, source string, _copy string, _rate string, of_source string, rate string, doc string"
+    docs = spark.createDataFrame([(i, "a b", "s", "p", "q", "r", "t", "u") for i in range(4)], schema)
+    assert sorted(mix_sources(docs).collect()) == sorted(docs.collect())

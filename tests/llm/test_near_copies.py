@@ -86,3 +86,8 @@ def test_thresholds_cost_least():
 def test_empty_tables_and_null_ids(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert near_copy_groups(docs).count() == fingerprints(docs).count() == len(rows)
+
+
+def test_extra_columns_keep_their_values(spark):
+    docs = spark.createDataFrame([(2, "a b c", 7, "x"), (1, "a b c", 8, "y")], "doc_id long, text string, _kept_id int, component_id string")
+    assert [tuple(r) for r in drop_near_copies(docs).collect()] == [(1, "a b c", 8, "y")]

@@ -46,3 +46,15 @@ def test_no_ratings_and_odd_rows(spark, rows):
     assert select_good(docs, fit_grades(docs, none)).count() == len(rows)
     rated = spark.createDataFrame([(1, 0), (2, 2)], "doc_id long, grade int")
     assert grade_texts(docs, fit_grades(docs, rated)).count() == len(rows)
+
+
+def test_a_word_of_few_toxic_texts_counts(spark):
+    rng = random.Random(7)
+    # Made-up ratings: 6 texts of 900 are toxic, all by one word.
+    rows = [(i, " ".join(rng.choice("river stone walks quiet morning garden seven".split()) for _ in range(40)) + (" vermin" if i % 150 == 0 else ""))
+            for i in range(900)]
+    docs = spark.createDataFrame([(i, t, None) for i, t in rows], SCHEMA)
+    model = fit_grades(docs, spark.createDataFrame([(i, 0 if i % 150 == 0 else 2) for i, _ in rows], "doc_id long, grade int"))
+    new = spark.createDataFrame([(1, "morning river vermin stone", None), (2, "morning river quiet stone", None)], SCHEMA)
+    got = {r.doc_id: r.expected_grade for r in grade_texts(new, model).collect()}
+    assert got[1] < 1 < 1.9 < got[2]
