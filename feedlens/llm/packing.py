@@ -14,6 +14,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import cache
@@ -31,8 +32,8 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 # Words whose ids a Python worker remembers.
 KNOWN_WORDS = 1_000_000
-# A word with punctuation behind it, which tokenizers part; apostrophes may start an ending.
-_WORD_AND_MARKS = re.compile(rb"([a-z]+)([!-&(-/:-@\[-`{-~]+)")
+# What tokenizers part within a word of ASCII: letters, single digits, other characters.  Apostrophes may start an ending.
+_PARTS = re.compile(rb"[a-z]+|[0-9]|[^a-z0-9]+")
 
 
 class WordIds:
@@ -46,9 +47,14 @@ class WordIds:
         self._tokenizer.encode_special_tokens = True
         self._known: dict[bytes, bytes] = {}
 
-    def _learn(self, words: list[bytes]) -> None:
-        encoded = self._tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        self._known.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(words, encoded))
+    def _learn(self, words: set[bytes]) -> None:
+        # Lower-case letters of ASCII are ready for the model: nothing to normalise or part.
+        plain = [w for w in words if w.isascii() and w.isalpha()]
+        model = self._tokenizer.model
+        self._known.update([(w, array("I", [t.id for t in model.tokenize(w.decode())]).tobytes()) for w in plain])
+        others = list(words.difference(plain))
+        encoded = self._tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
+        self._known.update([(w, array("I", e.ids).tobytes()) for w, e in zip(others, encoded)])
 
     def join(self, texts: list[list[bytes]]) -> list[bytes]:
         """The ids of each text, given as its words."""
@@ -58,9 +64,9 @@ class WordIds:
         if len(known) + len(new) > KNOWN_WORDS:
             known.clear()
             new = words
-        marked = {w: m.groups() for w in new if (m := _WORD_AND_MARKS.fullmatch(w))}
-        self._learn(list({part for parts in marked.values() for part in parts}.union(new.difference(marked)).difference(known)))
-        known.update((w, known[a] + known[b]) for w, (a, b) in marked.items())
+        parts = {w: _PARTS.findall(w) for w in new if w.isascii() and not w.isalpha() and b"'" not in w}
+        self._learn(set().union(new.difference(parts), *parts.values()).difference(known))
+        known.update([(w, b"".join(map(known.__getitem__, p))) for w, p in parts.items() if len(p) > 1])
         return [b"".join(map(known.__getitem__, text)) for text in texts]
 
 
