@@ -17,10 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.bytetext import pieces, prefix_hash, raw, span_hash, words
+from feedlens.operators.staging import compute_once
 from feedlens.sources.tables import table_path
 
 PASSAGE_WORDS = 50
@@ -80,9 +81,12 @@ def remove_repeated_blocks(docs: DataFrame, removed_lines: str | None = None) ->
     suspects = (blocks.join(repeated, "block").distinct().groupBy("_id", "_key")
                 .agg(F.collect_list(F.struct("line", "lines", "block")).alias("found")))
     lines = F.split("text", "\n", -1)
-    texts = (keyed.alias("d").join(suspects.alias("s"), _same_document("d", "s")).select("d._id", "d._key", lines.alias("all"), "found")
-             .select("_id", "_key", "all", F.explode("found").alias("f"))
-             .select("_id", "_key", "f.*", F.unhex(F.sha2(F.array_join(F.slice("all", F.col("f.line") + 1, F.col("f.lines")), "\n"), 256)).alias("digest")))
+    split = compute_once(keyed.alias("d").join(suspects.alias("s"), _same_document("d", "s")).select("d._id", "d._key", "found", "text"), all=lines)
+
+    def digested(f: Column) -> Column:
+        return f.withField("digest", F.unhex(F.sha2(F.array_join(F.slice("all", f["line"] + 1, f["lines"]), "\n"), 256)))
+
+    texts = split.select("_id", "_key", F.inline(F.transform("found", digested)))
     place = F.struct("_id", "_key", "line")
     firsts = texts.groupBy("block", "lines", "digest").agg(F.min(place).alias("first"))
     # A block that overlaps its own first place, as in three equal lines, leaves that place whole.
