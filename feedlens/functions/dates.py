@@ -50,6 +50,12 @@ def utc_hour(ts: Column | str) -> Column:
     return F.timestamp_micros(_floor_micros(c, _HOUR))
 
 
+def utc_midnight(ts: Column | str) -> Column:
+    """Start of the UTC day of a timestamp, as a timestamp."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_micros(_floor_micros(c, _DAY))
+
+
 def utc_day(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts

@@ -29,13 +29,17 @@ NEGATORS = ("not", "no", "never")
 WEIGHT_SCALE = 5.0
 
 
-def signed_hits(token_array: Column, weight_of: Callable[[Column], Column]) -> Column:
-    """Weights of the hits among ``token_array``, negated after a negator."""
+def signed_weights(token_array: Column, weight_of: Callable[[Column], Column]) -> Column:
+    """Weight of each token, negated after a negator; null for tokens that are no hits."""
     negators = F.array(*[F.lit(n) for n in NEGATORS])
-    weights = F.transform(
+    return F.transform(
         token_array,
         lambda t, i: F.when(F.array_contains(negators, F.get(token_array, i - 1)), -1).otherwise(1) * weight_of(t))
-    return F.filter(weights, lambda w: w.isNotNull())
+
+
+def signed_hits(token_array: Column, weight_of: Callable[[Column], Column]) -> Column:
+    """Weights of the hits among ``token_array``, negated after a negator."""
+    return F.filter(signed_weights(token_array, weight_of), lambda w: w.isNotNull())
 
 
 def score_struct(total: Column, absolute: Column, n_hits: Column) -> Column:

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.functions.lookup import word_lookup
-from feedlens.functions.sentiment import NEGATORS, WEIGHT_SCALE, score_struct, signed_hits, sum_of
+from feedlens.functions.sentiment import NEGATORS, WEIGHT_SCALE, score_struct, signed_hits, signed_weights, sum_of
 from feedlens.functions.text import tokens
+from feedlens.operators.keywords import KeywordSet
 from feedlens.operators.staging import compute_once
 
 SENTIMENT_TYPE = T.StructType([
@@ -66,6 +67,32 @@ def score_sentiment(df: DataFrame, text: Column, lexicon: Lexicon, out: str = "s
     return staged.drop("_sent_tokens", "_sent_hits")
 
 
+def score_toward_keywords(df: DataFrame, text: Column, keywords: KeywordSet, lexicon: Lexicon) -> DataFrame:
+    """One row per tracked keyword that ``text`` names, with the sentiment toward it.
+
+    A lexicon hit speaks of the named keyword nearest to it, counted in tokens, or
+    of each of several equally near.  Adds ``keyword, n_hits, score, magnitude``;
+    rows that name no keyword are left out.  Texts of posts are short: distances
+    are taken from every hit to every place of a keyword.
+    """
+    staged = compute_once(df, _toks=tokens(text))
+    toks = F.col("_toks")
+    named = compute_once(staged, _named=keywords.matched(F.array_distinct(toks))).where(F.size("_named") > 0)
+    weights = signed_weights(toks, word_lookup(lexicon.as_dict(), "int"))
+    places = F.transform("_named", lambda k: F.filter(
+        F.transform(toks, lambda t, i: F.when(F.array_contains(F.split(k, " "), t), i)), lambda i: i.isNotNull()))
+    found = compute_once(named, _places=places, _hits=F.filter(
+        F.transform(weights, lambda w, i: F.struct(w.alias("weight"), i.alias("at"))), lambda h: h["weight"].isNotNull()))
+    away = F.transform("_hits", lambda h: F.struct(h["weight"].alias("weight"), F.transform(
+        F.col("_places"), lambda at: F.array_min(F.transform(at, lambda i: F.abs(i - h["at"])))).alias("away")))
+    rows = compute_once(found, _hits=away).select(*df.columns, "_hits", F.posexplode("_named").alias("_k", "keyword"))
+    own = F.transform(F.filter("_hits", lambda h: F.get(h["away"], F.col("_k")) == F.array_min(h["away"])), lambda h: h["weight"])
+    rows = compute_once(rows, _own=own)
+    mine = F.col("_own")
+    return rows.select(*df.columns, "keyword", F.size(mine).cast("bigint").alias("n_hits"),
+                       F.inline(F.array(score_struct(sum_of(mine), sum_of(mine, True), F.size(mine)))))
+
+
 def neutral_on_failure(df: DataFrame, col: str = "sentiment") -> DataFrame:
     """A row whose text could not be scored keeps its place with ``{0, 0}``."""
     zero = F.struct(F.lit(0.0).alias("score"), F.lit(0.0).alias("magnitude"))

@@ -18,7 +18,7 @@ from feedlens.operators.aggregate import counts_by_label, summarize_sentiment, t
 from feedlens.operators.filters import extended_ok, language_ok
 from feedlens.operators.keywords import MATCH_FIELDS, track_keywords
 from feedlens.operators.parse import (embedded, expanded_urls, feed_posts, parse_lines, post_kind, post_text)
-from feedlens.operators.scoring import score_sentiment
+from feedlens.operators.scoring import score_sentiment, score_toward_keywords
 from feedlens.operators.staging import compute_once
 from feedlens.plans.common import load_keywords, load_lexicon
 from feedlens.plans.jobs import schema_rows
@@ -50,6 +50,16 @@ def lexicon_sentiment_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.col("sentiment")["magnitude"].alias("magnitude"), "n_hits")
 
 
+def sentiment_toward_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each feed post feels about each tracked keyword that its long text names."""
+    p = F.col("post")
+    posts = _posts(spark, tables_dir, "id_str", "extended_tweet.full_text").select(
+        "line_id", p["id_str"].alias("id_str"), p["extended_tweet"]["full_text"].alias("full_text"))
+    toward = score_toward_keywords(posts.where(F.col("full_text").isNotNull()), F.col("full_text"),
+                                   load_keywords(spark, tables_dir), load_lexicon(spark, tables_dir))
+    return toward.drop("full_text")
+
+
 def flatten_feed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One flat typed row per feed post: UTC times, author, kind, best text."""
     p = F.col("post")

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.plans.common import job_table, load_keywords, load_lexicon
 from feedlens.plans.maintenance import backfill_missing
+from feedlens.plans.jobs import typed_job
 from feedlens.schemas import SCORED_SCHEMA
+from feedlens.sources import tables
 from feedlens.sources.messages import decode_messages, read_text_stream
 from feedlens.sources.sinks import create_table
-from feedlens.streaming import jobs
+from feedlens.streaming import jobs, totals
 from feedlens.streaming.sources import table_stream
 from feedlens.workspace import new_run_dir
 
@@ -70,9 +72,9 @@ def outcome_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-outcome message totals kept up to date while the topic streams in."""
     run = new_run_dir(spark, "outcome_stream")
     messages = decode_messages(table_stream(spark, tables_dir, "topic_messages"))
-    totals, _ = job_table(spark, "outcome_totals")
-    jobs.start_outcome_counts(messages, load_keywords(spark, tables_dir), totals, f"{run}/totals", f"{run}/checkpoint")
-    return spark.table(totals)
+    counts, _ = job_table(spark, "outcome_totals")
+    jobs.start_outcome_counts(messages, load_keywords(spark, tables_dir), counts, f"{run}/totals", f"{run}/checkpoint")
+    return spark.table(counts)
 
 
 def fill_live_and_backfill(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -84,6 +86,17 @@ def fill_live_and_backfill(spark: SparkSession, tables_dir: str, table: str) ->
     return backfill_missing(spark, tables_dir, table)
 
 
+def keep_dashboard_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals of the scored table kept in step as the topic's typed rows stream in."""
+    run, keywords = new_run_dir(spark, "dashboard"), load_keywords(spark, tables_dir)
+    view, _ = job_table(spark, "dashboard_totals")
+    totals.create_totals(tables.scored_posts(spark, tables_dir), keywords, view, f"{run}/totals")
+    messages = decode_messages(table_stream(spark, tables_dir, "topic_messages"))
+    rows = typed_job(messages, load_lexicon(spark, tables_dir), window=None)
+    totals.start_totals(rows, keywords, view, f"{run}/totals", f"{run}/checkpoint")
+    return totals.read_totals(spark, view)
+
+
 def sentiment_by_minute_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live per-minute sentiment of the typed job's rows, each window
     appended once when a ten-minute watermark closes it; at the end of the

@@ -25,6 +25,10 @@ from feedlens.schemas import SCORED_SCHEMA
 _TAKEN = "feedlens.taken-batches."
 
 
+# View property that holds the last batch of each stream in the rows shown.
+_SHOWN = "feedlens.shown_batches"
+
+
 class TableMissingError(RuntimeError):
     """The target table of an append-only job does not exist."""
 
@@ -155,11 +159,21 @@ def replace_table(spark: SparkSession, name: str, df: DataFrame, versions_dir: s
     return location
 
 
-def show_version(spark: SparkSession, view: str, df: DataFrame, versions_dir: str) -> None:
-    """Let ``view`` show ``df``: written completely first, then switched to in one catalog change."""
+def show_version(spark: SparkSession, view: str, df: DataFrame, versions_dir: str, batches: dict[str, int] | None = None) -> None:
+    """Let ``view`` show ``df``: written completely first, then switched to in one catalog change.
+
+    ``batches`` names the last batch of each stream that ``df`` includes, for :func:`shown_batches`.
+    """
     location = f"{versions_dir.rstrip('/')}/v{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(location)
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{location}`")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ('{_SHOWN}' = '{json.dumps(batches or {})}') "
+              f"AS SELECT * FROM parquet.`{location}`")
+
+
+def shown_batches(spark: SparkSession, view: str) -> dict[str, int]:
+    """The last batch of each stream that a view of :func:`show_version` includes."""
+    found = spark.sql(f"SHOW TBLPROPERTIES {view}").where(F.col("key") == _SHOWN).collect()
+    return json.loads(found[0]["value"]) if found else {}
 
 
 def write_text(df: DataFrame, path: str, value_col: str = "value", mode: str = "append") -> None:
