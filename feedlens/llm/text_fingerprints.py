@@ -24,7 +24,7 @@ from feedlens.llm.bytetext import char_starts, prefix_hash, raw, span_hash
 from feedlens.sources.tables import table_path
 
 K, S, SKETCH = 20, 9, 64
-PART_BYTES, MOST_PARTS = 32 << 20, 4096
+PART_BYTES = 64 << 20
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -95,8 +95,8 @@ def with_next(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                         F.coalesce("doc_id", F.lit(-(1 << 63))).cast("long").alias("_key"))
     total = keyed.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    parts = int(min(MOST_PARTS, total // PART_BYTES + 1))
-    cuts = keyed.agg(F.percentile_approx("_key", [i / parts for i in range(1, parts)] or [0.5], F.lit(100_000))).first()[0]
+    parts = int(total // PART_BYTES + 1)
+    cuts = keyed.agg(F.percentile_approx("_key", [i / parts for i in range(1, parts)] or [0.5], F.lit(max(100_000, 10 * parts)))).first()[0]
     bounds = np.unique(np.array(cuts if parts > 1 and cuts else [], np.int64))
 
     @F.pandas_udf("int")
@@ -116,7 +116,7 @@ def with_next(docs: DataFrame) -> DataFrame:
                           zip(own, into[place].tolist(), (keys[place] == key).tolist())])
 
     return (keyed.select("doc_id", "text", "_key", F.posexplode(ranges_of("_key")).alias("is_copy", "part"))
-            .repartition(parts, "part").sortWithinPartitions("part", "is_copy", "_key", "text"))
+            .repartitionById(parts, F.col("part")).sortWithinPartitions("part", "is_copy", "_key", "text"))
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
