@@ -12,6 +12,12 @@ Close passages are then read: an item is found if the longest common
 subsequence of words covers enough of it, or somewhat less if its last words,
 which hold the answer, stand there as well.
 
+Whole copies are also found on a path of their own, since a short item is too
+small a part of a long text's passage to come close to it: wherever the rarest
+``RUN`` neighbouring words of an item stand, the words around are compared.
+Items of fewer words are no evidence inside a longer text; they are found only
+where they make up a fair part of it.
+
 The benchmark is a query set: it is taken in blocks of bounded size, each
 compared with all documents in one pass.
 """
@@ -26,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm.bytetext import LOWER, pieces, prefix_hash, raw, span_hash, words
+from feedlens.llm.bytetext import LOWER, mix, pieces, prefix_hash, raw, span_hash, words
 from feedlens.sources.tables import table_path
 
 STEP = 16
@@ -34,6 +40,7 @@ RANK = 256
 LEAST_COSINE = 0.35
 COVERED, COVERED_WITH_ANSWER, ANSWER_WORDS = 0.8, 0.6, 3
 BLOCK_ITEMS = 2000
+RUN = 3
 FREQUENCY_BITS = 16
 _SHIFT = np.uint64(64 - FREQUENCY_BITS)
 
@@ -51,12 +58,19 @@ class Space(NamedTuple):
 
 
 class Items(NamedTuple):
-    """One block of the benchmark, ready for searching."""
+    """One block of the benchmark, ready for searching.
+
+    ``runs`` are sorted hashes of each item's rarest run of words, ``run_of`` the items
+    and ``run_at`` the places of the runs in them.
+    """
 
     ids: list
     hashes: list[list[int]]
     vocabulary: np.ndarray
     spaces: list[Space]
+    runs: np.ndarray
+    run_of: np.ndarray
+    run_at: np.ndarray
 
 
 def _hashed(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -125,6 +139,25 @@ def latent_space(passages: DataFrame, terms: int, rank: int = RANK, rounds: int
     return directions
 
 
+def _run_hash(words_of: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of ``RUN`` words that begin at ``starts``."""
+    total = np.zeros(len(starts), np.uint64)
+    for k in range(RUN):
+        total = mix(total + words_of[starts + k])
+    return total
+
+
+def _rarest_runs(hashes: np.ndarray, row: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, item and place of the rarest run of each item that has one, in order of hashes."""
+    starts = np.flatnonzero(row[: max(0, len(row) - RUN + 1)] == row[RUN - 1 :])
+    rare = sum(weight[starts + k] for k in range(RUN))
+    starts = starts[np.lexsort((-rare, row[starts]))]
+    starts = starts[np.unique(row[starts], return_index=True)[1]]
+    runs = _run_hash(hashes, starts)
+    order = np.argsort(runs)
+    return runs[order], row[starts][order], (starts - np.searchsorted(row, row[starts]))[order]
+
+
 def prepare(benchmark: DataFrame, rarity: np.ndarray) -> Items | None:
     """Make one block of items (``item_id``, ``text``) searchable; None if no item has words."""
     rows = [(r.item_id, r.text) for r in benchmark.select("item_id", "text").where("text is not null").distinct().collect()]
@@ -149,7 +182,8 @@ def prepare(benchmark: DataFrame, rarity: np.ndarray) -> Items | None:
         term_of = np.full(len(vocabulary), -1, np.int32)
         term_of[terms] = np.arange(len(terms))
         spaces.append(Space(term_of, directions, coordinates.astype(np.float32), item_of[a : a + RANK]))
-    return Items([i for i, _ in rows], [hashes[row == k].tolist() for k in range(len(rows))], vocabulary, spaces)
+    return Items([i for i, _ in rows], [hashes[row == k].tolist() for k in range(len(rows))], vocabulary, spaces,
+                 *_rarest_runs(hashes, row, rarity[(hashes >> _SHIFT).astype(np.int64)]))
 
 
 def covered(item: list[int], text: list[int]) -> float:
@@ -170,6 +204,23 @@ def _has_answer(item: list[int], text: list[int]) -> bool:
     return any(text[k : k + len(answer)] == answer for k in range(len(text) - len(answer) + 1))
 
 
+def _whole_copies(hashes: np.ndarray, row: np.ndarray, known: np.ndarray, items: Items) -> dict[tuple[int, int], float]:
+    """Items that stand word for word in the texts of one piece; ``known`` are the places of words that any item has."""
+    starts = known[: max(0, len(known) - RUN + 1)]
+    starts = starts[known[RUN - 1 :] == starts + RUN - 1]
+    runs = _run_hash(hashes, starts)
+    first, last = (np.searchsorted(items.runs, runs, side) for side in ("left", "right"))
+    found = {}
+    for k in np.flatnonzero(first < last):
+        for hit in range(first[k], last[k]):
+            item, begin = int(items.run_of[hit]), starts[k] - items.run_at[hit]
+            words_of = items.hashes[item]
+            end = begin + len(words_of)
+            if begin >= 0 and end <= len(row) and row[begin] == row[end - 1] and hashes[begin:end].tolist() == words_of:
+                found[int(row[begin]), item] = 1.0
+    return found
+
+
 def _search(hashes: np.ndarray, row: np.ndarray, rarity: np.ndarray, items: Items) -> dict[tuple[int, int], float]:
     """Items found in the texts of one piece, with the share of each that is covered."""
     if not len(hashes):
@@ -191,7 +242,7 @@ def _search(hashes: np.ndarray, row: np.ndarray, rarity: np.ndarray, items: Item
         return square + np.where(joined, np.append(square[1:], 0), 0)
 
     whole = by_passage(np.add.reduceat(weight * weight, begins))
-    found: dict[tuple[int, int], float] = {}
+    found = _whole_copies(hashes, row, known, items)
     for space in items.spaces:
         term = space.term_of[word]
         at, term = known[term >= 0], term[term >= 0]

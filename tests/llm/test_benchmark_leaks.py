@@ -57,6 +57,24 @@ def test_exact_copies_are_found_in_a_large_benchmark(spark):
     assert {(r.doc_id, r.item_id, r.covered) for r in find_leaks(docs, benchmark).collect()} == {(k, k, 1.0) for k in range(len(items))}
 
 
+def test_short_items_are_found_inside_long_texts(spark):
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(3))
+    items = [[word() for _ in range(3 + k % 4)] for k in range(80)]
+    texts = []
+    for k, item in enumerate(items):
+        text = [word() for _ in range(5000 if k % 7 else 200_000)]
+        text[k * 30 : k * 30] = item
+        texts.append(text)
+    has = lambda text, item: f" {' '.join(item)} " in text
+    joined = [f" {' '.join(t)} " for t in texts]
+    expected = {(i, k) for i, text in enumerate(joined) for k, item in enumerate(items) if has(text, item)}
+    docs = spark.createDataFrame(list(enumerate(joined)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string")
+    found = find_leaks(docs, benchmark).where("covered = 1").collect()
+    assert len(expected) >= len(items) and expected <= {(r.doc_id, r.item_id) for r in found}
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None)], [(1, ""), (1, "a b c d e"), (1, "a b c d e"), (None, "a b c d e")]])
 def test_odd_tables(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
