@@ -2,21 +2,21 @@
 
 Texts are read as passages of 32 words, one every 16.  Words weigh by the root
 of their count in the passage and by their rarity in all documents.  A
-randomised singular value decomposition of at most ``RANK`` passages of the
-benchmark gives a latent space, which so holds each of them whole; document
-passages are folded into it and compared with the items by cosine.  A passage
-whose words that occur in the benchmark can't reach the least cosine is passed
-over, which loses nothing.
+randomised singular value decomposition of ``PASSAGES`` passages of the benchmark
+gives a latent space of half as many directions, in which words of related passages
+meet; document passages are folded into it and compared with the items by cosine.
+A passage whose words that occur in the benchmark can't reach the least cosine is
+passed over, which loses nothing.
 
 Close passages are then read: an item is found if the longest common
 subsequence of words covers enough of it, or somewhat less if its last words,
 which hold the answer, stand there as well.
 
-Whole copies are also found on a path of their own, since a short item is too
-small a part of a long text's passage to come close to it: wherever the rarest
-``RUN`` neighbouring words of an item stand, the words around are compared.
-Items of fewer words are no evidence inside a longer text; they are found only
-where they make up a fair part of it.
+Copies with few changes are also found on a path of their own, since a short item
+is too small a part of a long text's passage to come close to it: wherever one of an
+item's rarest runs of ``RUN`` words stands, the words around it are read.  Items of
+fewer words are no evidence inside a longer text; they are found only where they make
+up a fair part of it.
 
 The benchmark is a query set: it is taken in blocks of bounded size, each
 compared with all documents in one pass.
@@ -36,17 +36,17 @@ from feedlens.llm.bytetext import LOWER, mix, pieces, prefix_hash, raw, span_has
 from feedlens.sources.tables import table_path
 
 STEP = 16
-RANK = 256
+PASSAGES, RANK = 256, 128
 LEAST_COSINE = 0.35
 COVERED, COVERED_WITH_ANSWER, ANSWER_WORDS = 0.8, 0.6, 3
 BLOCK_ITEMS = 2000
-RUN = 3
+RUN, RUNS = 3, 6
 FREQUENCY_BITS = 16
 _SHIFT = np.uint64(64 - FREQUENCY_BITS)
 
 
 class Space(NamedTuple):
-    """A latent space of at most ``RANK`` passages, with their coordinates and items.
+    """A latent space of at most ``PASSAGES`` passages, with their coordinates and items.
 
     ``term_of`` gives the term for each word of the vocabulary, -1 if the passages lack it.
     """
@@ -60,7 +60,7 @@ class Space(NamedTuple):
 class Items(NamedTuple):
     """One block of the benchmark, ready for searching.
 
-    ``runs`` are sorted hashes of each item's rarest run of words, ``run_of`` the items
+    ``runs`` are sorted hashes of each item's rarest runs of words, ``run_of`` the items
     and ``run_at`` the places of the runs in them.
     """
 
@@ -148,11 +148,11 @@ def _run_hash(words_of: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _rarest_runs(hashes: np.ndarray, row: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, item and place of the rarest run of each item that has one, in order of hashes."""
+    """Hash, item and place of the ``RUNS`` rarest runs of each item, in order of hashes."""
     starts = np.flatnonzero(row[: max(0, len(row) - RUN + 1)] == row[RUN - 1 :])
     rare = sum(weight[starts + k] for k in range(RUN))
     starts = starts[np.lexsort((-rare, row[starts]))]
-    starts = starts[np.unique(row[starts], return_index=True)[1]]
+    starts = starts[np.arange(len(starts)) - np.searchsorted(row[starts], row[starts]) < RUNS]
     runs = _run_hash(hashes, starts)
     order = np.argsort(runs)
     return runs[order], row[starts][order], (starts - np.searchsorted(row, row[starts]))[order]
@@ -170,18 +170,18 @@ def prepare(benchmark: DataFrame, rarity: np.ndarray) -> Items | None:
     vocabulary, word = np.unique(hashes, return_inverse=True)
     weight, item_of = rarity[(hashes >> _SHIFT).astype(np.int64)], row[np.unique(passage, return_index=True)[1]]
     spaces = []
-    for a in range(0, len(item_of), RANK):
-        inside = (passage >= a) & (passage < a + RANK)
+    for a in range(0, len(item_of), PASSAGES):
+        inside = (passage >= a) & (passage < a + PASSAGES)
         terms, term = np.unique(word[inside], return_inverse=True)
         p, t, w = _weighted(passage[inside] - a, term, weight[inside], len(terms))
         begins = np.flatnonzero(np.concatenate(([True], np.diff(p) != 0)))
         sparse = [(x.tolist(), y.tolist()) for x, y in zip(np.split(t, begins[1:]), np.split(w.astype(np.float64), begins[1:]))]
-        directions = latent_space(benchmark.sparkSession.createDataFrame(sparse, "term array<int>, weight array<double>"), len(terms))
+        directions = latent_space(benchmark.sparkSession.createDataFrame(sparse, "term array<int>, weight array<double>"), len(terms), min(RANK, len(begins)))
         coordinates = _dense(p, t, w, directions, len(begins))
-        coordinates /= np.maximum(np.sqrt(np.add.reduceat(w * w, begins)), 1e-9)[:, None]
+        coordinates /= np.maximum(np.linalg.norm(coordinates, axis=1), 1e-9)[:, None]
         term_of = np.full(len(vocabulary), -1, np.int32)
         term_of[terms] = np.arange(len(terms))
-        spaces.append(Space(term_of, directions, coordinates.astype(np.float32), item_of[a : a + RANK]))
+        spaces.append(Space(term_of, directions, coordinates.astype(np.float32), item_of[a : a + PASSAGES]))
     return Items([i for i, _ in rows], [hashes[row == k].tolist() for k in range(len(rows))], vocabulary, spaces,
                  *_rarest_runs(hashes, row, rarity[(hashes >> _SHIFT).astype(np.int64)]))
 
@@ -204,20 +204,25 @@ def _has_answer(item: list[int], text: list[int]) -> bool:
     return any(text[k : k + len(answer)] == answer for k in range(len(text) - len(answer) + 1))
 
 
-def _whole_copies(hashes: np.ndarray, row: np.ndarray, known: np.ndarray, items: Items) -> dict[tuple[int, int], float]:
-    """Items that stand word for word in the texts of one piece; ``known`` are the places of words that any item has."""
+def _at_rare_runs(hashes: np.ndarray, row: np.ndarray, known: np.ndarray, items: Items) -> dict[tuple[int, int], float]:
+    """Items that are covered where one of their rare runs stands; ``known`` are the places of words that any item has."""
     starts = known[: max(0, len(known) - RUN + 1)]
     starts = starts[known[RUN - 1 :] == starts + RUN - 1]
     runs = _run_hash(hashes, starts)
     first, last = (np.searchsorted(items.runs, runs, side) for side in ("left", "right"))
-    found = {}
+    found: dict[tuple[int, int], float] = {}
     for k in np.flatnonzero(first < last):
+        low, high = np.searchsorted(row, (row[starts[k]], row[starts[k]] + 1))
         for hit in range(first[k], last[k]):
-            item, begin = int(items.run_of[hit]), starts[k] - items.run_at[hit]
-            words_of = items.hashes[item]
-            end = begin + len(words_of)
-            if begin >= 0 and end <= len(row) and row[begin] == row[end - 1] and hashes[begin:end].tolist() == words_of:
-                found[int(row[begin]), item] = 1.0
+            key = int(row[starts[k]]), int(items.run_of[hit])
+            if found.get(key) == 1:
+                continue
+            words_of, begin = items.hashes[key[1]], starts[k] - items.run_at[hit]
+            # A few words may have come in or gone before and after the run.
+            slack = int((1 - COVERED) * len(words_of))
+            share = covered(words_of, hashes[max(low, begin - slack) : min(high, begin + len(words_of) + slack)].tolist())
+            if share >= COVERED:
+                found[key] = max(share, found.get(key, 0.0))
     return found
 
 
@@ -242,7 +247,7 @@ def _search(hashes: np.ndarray, row: np.ndarray, rarity: np.ndarray, items: Item
         return square + np.where(joined, np.append(square[1:], 0), 0)
 
     whole = by_passage(np.add.reduceat(weight * weight, begins))
-    found = _whole_copies(hashes, row, known, items)
+    found = _at_rare_runs(hashes, row, known, items)
     for space in items.spaces:
         term = space.term_of[word]
         at, term = known[term >= 0], term[term >= 0]
