@@ -18,6 +18,7 @@ from feedlens.plans.maintenance import one_per_identity
 from feedlens.schemas import SCORED_COLUMNS
 from feedlens.sources import live_tables
 from feedlens.streaming.runner import run_until_caught_up
+from feedlens.workspace import materialize
 
 
 def with_day(rows: DataFrame) -> DataFrame:
@@ -49,13 +50,15 @@ def maintain(spark: SparkSession, table: str, deleted: DataFrame) -> dict[str, i
     n = F.count(F.lit(1)).alias("n")
 
     def clean(present: DataFrame, folder: str) -> DataFrame:
+        # Kept, since both joins need them and they may come from parsing a whole feed.
+        gone = materialize(deleted, f"{folder}/deleted")
         tagged = present.withColumn("reason", unusable(present))
         bad = tagged.where("reason is not null").observe(seen["bad"], n)
-        named = bad.where("id_str is not null").join(deleted, "id_str", "left_anti").select(*bad.columns)
+        named = bad.where("id_str is not null").join(gone, "id_str", "left_anti").select(*bad.columns)
         # Rows without an identity stay out of the join, where all would meet in one task.
         (named.unionByName(tagged.where("id_str is null")).observe(seen["bad_left"], n)
          .write.parquet(f"{folder}/quarantine"))
-        good = tagged.observe(seen["read"], n).where("reason is null").join(deleted, "id_str", "left_anti")
+        good = tagged.observe(seen["read"], n).where("reason is null").join(gone, "id_str", "left_anti")
         latest = one_per_identity(good.observe(seen["good_left"], n), F.struct("created_at"))
         return with_day(latest).observe(seen["kept"], n)
 

@@ -82,6 +82,21 @@ def test_one_run_cleans_the_table_and_a_second_changes_nothing(spark, tmp_path,
     assert "PartitionFilters: [isnotnull(day" in spark.sql("EXPLAIN SELECT * FROM one_kept_day").collect()[0][0]
 
 
+def test_delete_notices_are_read_once_a_run(spark, tmp_path):
+    old = tables.scored_posts(spark, data_dir("sf0.01"))
+    bad = old.limit(3).withColumn("sentiment", F.struct(F.lit(2.0).alias("score"), F.lit(1.0).alias("magnitude")))
+    upkeep.create_scored(spark, "kept_reading_once", str(tmp_path), old.unionByName(bad))
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(id_str):
+        reads.add(1)
+        return id_str
+
+    some = spark.createDataFrame([(old.where("id_str is not null").first().id_str,)], "id_str string")
+    upkeep.maintain(spark, "kept_reading_once", some.select(F.udf(read)("id_str").alias("id_str")))
+    assert reads.value == 1
+
+
 def test_upkeep_runs_while_the_stream_appends(spark, tmp_path):
     folder = data_dir("sf0.01")
     old, lexicon = tables.scored_posts(spark, folder), Lexicon.from_table(tables.lexicon(spark, folder))
